@@ -76,6 +76,7 @@ def load_files(
     run_id: str | None = None,
     files: DataFrame | None = None,
     use_ledger: bool = True,
+    audit: bool = True,
 ) -> LoadReport:
     """Loads Bronze files into Silver and returns the run's report.
 
@@ -83,7 +84,8 @@ def load_files(
     otherwise every listed file absent from the ledger is loaded. ``use_ledger=False`` loads every
     listed file, as a first run with no ledger does. With no new files, Silver and the ledger stay
     unchanged. An empty listing or a malformed Bronze file fails the run; the run's audit row is
-    appended in every case.
+    appended in every case. ``audit=False`` skips the record counts and per-file quality table,
+    which a replay of many small runs does not need; the audit row then holds only file counts.
     """
     run_id = run_id or run_id_for(run_ts)
     report = LoadReport(run_id=run_id, run_ts=run_ts)
@@ -92,8 +94,9 @@ def load_files(
     try:
         listing = require_files(bronze.listing())
         ledger = lake.read_ledger()
-        report.counts["files_known"] = ledger.select("source_file").distinct().count()
-        report.counts["files_found"] = listing.count()
+        if audit:
+            report.counts["files_known"] = ledger.select("source_file").distinct().count()
+            report.counts["files_found"] = listing.count()
         if files is not None:
             candidates = listing.join(files.select("source_file").distinct(), "source_file", "left_semi")
         else:
@@ -103,30 +106,36 @@ def load_files(
         report.new_files = todo
         report.counts["files_new"] = todo.count()
         existing = lake.read_silver()
-        report.counts["rows_existing"] = existing.count()
+        if audit:
+            report.counts["rows_existing"] = existing.count()
         if report.counts["files_new"] == 0:
-            report.counts.update(rows_extracted=0, rows_valid=0, rows_final=report.counts["rows_existing"])
+            if audit:
+                report.counts.update(rows_extracted=0, rows_valid=0, rows_final=report.counts["rows_existing"])
             _append_summary(lake, report, started, started_at, None)
             return report
 
-        raw = with_validity(typed_quotes(bronze.records(todo))).persist(StorageLevel.MEMORY_AND_DISK)
-        quality = quality_counts_of_typed(raw, todo)
-        quality_rows = quality.withColumn("run_id", F.lit(run_id)).persist(StorageLevel.MEMORY_AND_DISK)
-        totals = quality_rows.agg(F.sum("total_records").alias("t"), F.sum("valid_records").alias("v")).first()
-        report.counts["rows_extracted"] = int(totals["t"] or 0)
-        report.counts["rows_valid"] = int(totals["v"] or 0)
+        raw = with_validity(typed_quotes(bronze.records(todo)))
+        if audit:
+            raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
+            quality_rows = quality_counts_of_typed(raw, todo).withColumn("run_id", F.lit(run_id))
+            quality_rows = quality_rows.persist(StorageLevel.MEMORY_AND_DISK)
+            totals = quality_rows.agg(F.sum("total_records").alias("t"), F.sum("valid_records").alias("v")).first()
+            report.counts["rows_extracted"] = int(totals["t"] or 0)
+            report.counts["rows_valid"] = int(totals["v"] or 0)
 
         incoming = raw.where("valid").select("source_file", "symbol", "date", "price", "volume")
         merged = upsert_silver(existing, incoming, run_ts)
         report.silver_version = lake.write_silver(merged, run_id)
         lake.append_ledger(todo, run_id, run_ts)
-        lake.append_table("file_quality", quality_rows.coalesce(1))
-        quality_rows.unpersist()
-        report.counts["rows_final"] = lake.read_silver().count()
-        touched = incoming.select("date").distinct().withColumn("run_id", F.lit(run_id))
-        lake.append_table("touched_days", touched.coalesce(1))
-        report.touched_dates = lake.read_table("touched_days").where(F.col("run_id") == run_id).select("date")
-        raw.unpersist()
+        if audit:
+            lake.append_table("file_quality", quality_rows.coalesce(1))
+            quality_rows.unpersist()
+            report.counts["rows_final"] = lake.read_silver().count()
+            touched = incoming.select("date").distinct().withColumn("run_id", F.lit(run_id))
+            lake.append_table("touched_days", touched.coalesce(1))
+            report.touched_dates = lake.read_table("touched_days").where(F.col("run_id") == run_id).select("date")
+            raw.unpersist()
+        todo.unpersist()
         _append_summary(lake, report, started, started_at, None)
         return report
     except Exception as exc:
@@ -170,6 +179,8 @@ def replay_landings(spark: SparkSession, bronze, lake: Lake) -> list[LoadReport]
     for day in days:
         run_ts = datetime(day.year, day.month, day.day) + timedelta(days=1)
         files = pending.where(F.col("landing_day") == F.lit(day))
-        reports.append(load_files(spark, bronze, lake, run_ts, run_id=f"run-{day:%Y%m%d}", files=files))
+        reports.append(
+            load_files(spark, bronze, lake, run_ts, run_id=f"run-{day:%Y%m%d}", files=files, use_ledger=False, audit=False)
+        )
     pending.unpersist()
     return reports
