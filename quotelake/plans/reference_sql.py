@@ -92,10 +92,15 @@ o AS (
     TRY_CAST(NULLIF(regexp_extract(low_text,
       '^\\s*([+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?(?i:infinity|inf))\\s*$', 1), '') AS DOUBLE) AS low,
     price AS close, volume,
-    ROW_NUMBER() OVER (PARTITION BY symbol, d ORDER BY source_file DESC, price DESC, volume DESC) AS rn
+    source_file
   FROM flagged WHERE valid
+),
+r AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY symbol, date ORDER BY source_file DESC, close DESC, volume DESC,
+                               open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST) AS rn
+  FROM o
 )
-SELECT symbol, date, open, high, low, close, volume FROM o WHERE rn = 1
+SELECT symbol, date, open, high, low, close, volume FROM r WHERE rn = 1
 """
 
 BRONZE_ROLLUP = f"""

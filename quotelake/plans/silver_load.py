@@ -22,6 +22,7 @@ from quotelake.functions.dates import utc_date
 from quotelake.operators.files import new_files, require_files
 from quotelake.operators.quality import quality_counts_of_typed, typed_quotes, with_validity
 from quotelake.operators.silver import upsert_silver
+from quotelake.sources.bronze import broadcastable_file_list
 from quotelake.sources.lake import Lake
 
 SUMMARY_SCHEMA = (
@@ -61,11 +62,16 @@ def run_id_for(run_ts: datetime) -> str:
     return f"run-{run_ts:%Y%m%d}-{uuid.uuid4().hex[:6]}"
 
 
-def _append_summary(lake: Lake, report: LoadReport, started: float, started_at: datetime, error: str | None):
+def _summary_row(report: LoadReport, started: float, started_at: datetime, error: str | None) -> dict:
     row = {"run_id": report.run_id, "started_at": started_at, "duration_s": time.time() - started, "error": error}
     row.update({k: report.counts.get(k) for k in SUMMARY_COUNTS})
-    df = lake.spark.createDataFrame([row], SUMMARY_SCHEMA)
-    lake.append_table("run_audit", df.coalesce(1))
+    return row
+
+
+def write_summaries(lake: Lake, rows: list) -> None:
+    """Appends run-summary rows to the ``run_audit`` table."""
+    if rows:
+        lake.append_table("run_audit", lake.spark.createDataFrame(rows, SUMMARY_SCHEMA).coalesce(1))
 
 
 def load_files(
@@ -77,6 +83,8 @@ def load_files(
     files: DataFrame | None = None,
     use_ledger: bool = True,
     audit: bool = True,
+    small_file_list: bool | None = None,
+    summaries: list | None = None,
 ) -> LoadReport:
     """Loads Bronze files into Silver and returns the run's report.
 
@@ -86,25 +94,41 @@ def load_files(
     unchanged. An empty listing or a malformed Bronze file fails the run; the run's audit row is
     appended in every case. ``audit=False`` skips the record counts and per-file quality table,
     which a replay of many small runs does not need; the audit row then holds only file counts.
+    ``small_file_list`` passes an already proven bound on the file list; ``summaries`` collects the
+    audit rows for the caller to write instead of appending each one.
     """
     run_id = run_id or run_id_for(run_ts)
     report = LoadReport(run_id=run_id, run_ts=run_ts)
+
+    def _append_summary(lake, report, started, started_at, error):
+        row = _summary_row(report, started, started_at, error)
+        if summaries is None:
+            write_summaries(lake, [row])
+        else:
+            summaries.append(row)
+
     started, started_at = time.time(), _now()
     raw = None
     try:
-        listing = require_files(bronze.listing())
-        ledger = lake.read_ledger()
-        if audit:
-            report.counts["files_known"] = ledger.select("source_file").distinct().count()
-            report.counts["files_found"] = listing.count()
-        if files is not None:
-            candidates = listing.join(files.select("source_file").distinct(), "source_file", "left_semi")
+        if files is not None and not use_ledger and not audit:
+            todo = files
         else:
-            candidates = listing
-        todo = new_files(candidates, ledger) if use_ledger else candidates
+            listing = require_files(bronze.listing())
+            ledger = lake.read_ledger()
+            if audit:
+                report.counts["files_known"] = ledger.select("source_file").distinct().count()
+                report.counts["files_found"] = listing.count()
+            if files is not None:
+                candidates = listing.join(files.select("source_file").distinct(), "source_file", "left_semi")
+            else:
+                candidates = listing
+            todo = new_files(candidates, ledger) if use_ledger else candidates
         todo = todo.select("source_file").distinct().persist(StorageLevel.MEMORY_AND_DISK)
         report.new_files = todo
-        report.counts["files_new"] = todo.count()
+        if audit or files is None:
+            report.counts["files_new"] = todo.count()
+        else:
+            report.counts["files_new"] = None
         existing = lake.read_silver()
         if audit:
             report.counts["rows_existing"] = existing.count()
@@ -114,7 +138,7 @@ def load_files(
             _append_summary(lake, report, started, started_at, None)
             return report
 
-        raw = with_validity(typed_quotes(bronze.records(todo)))
+        raw = with_validity(typed_quotes(bronze.records(todo, small_file_list)))
         if audit:
             raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
             quality_rows = quality_counts_of_typed(raw, todo).withColumn("run_id", F.lit(run_id))
@@ -172,15 +196,32 @@ def replay_landings(spark: SparkSession, bronze, lake: Lake) -> list[LoadReport]
 
     Only the list of landing days (one value per day) reaches the driver.
     """
-    pending = new_files(bronze.listing(), lake.read_ledger()).withColumn("landing_day", utc_date("landed_at"))
-    pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
+    listing = require_files(bronze.listing())
+    pending = new_files(listing, lake.read_ledger()).withColumn("landing_day", utc_date("landed_at"))
+    pending = pending.select("source_file", "landing_day").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    # Every day's files are a subset of all pending files, so one bound covers every run.
+    small = broadcastable_file_list(pending)
     days = [r["landing_day"] for r in pending.select("landing_day").distinct().orderBy("landing_day").collect()]
-    reports = []
-    for day in days:
-        run_ts = datetime(day.year, day.month, day.day) + timedelta(days=1)
-        files = pending.where(F.col("landing_day") == F.lit(day))
-        reports.append(
-            load_files(spark, bronze, lake, run_ts, run_id=f"run-{day:%Y%m%d}", files=files, use_ledger=False, audit=False)
-        )
-    pending.unpersist()
+    reports, summaries = [], []
+    try:
+        for day in days:
+            run_ts = datetime(day.year, day.month, day.day) + timedelta(days=1)
+            files = pending.where(F.col("landing_day") == F.lit(day)).select("source_file")
+            reports.append(
+                load_files(
+                    spark,
+                    bronze,
+                    lake,
+                    run_ts,
+                    run_id=f"run-{day:%Y%m%d}",
+                    files=files,
+                    use_ledger=False,
+                    audit=False,
+                    small_file_list=small,
+                    summaries=summaries,
+                )
+            )
+    finally:
+        write_summaries(lake, summaries)
+        pending.unpersist()
     return reports

@@ -25,11 +25,20 @@ MAX_BROADCAST_FILES = 2_000_000
 MAX_BROADCAST_NAME_BYTES = 256 * 1024 * 1024
 
 
-def records_of_files(records: DataFrame, files: DataFrame) -> DataFrame:
-    """Records whose source_file is in ``files``: a semi-join, broadcast when the list is proven small."""
+def broadcastable_file_list(files: DataFrame) -> bool:
+    """Whether a file list is proven small enough to broadcast (one small aggregate job)."""
+    stats = files.agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("source_file")).alias("bytes")).first()
+    return stats["n"] <= MAX_BROADCAST_FILES and (stats["bytes"] or 0) <= MAX_BROADCAST_NAME_BYTES
+
+
+def records_of_files(records: DataFrame, files: DataFrame, small: bool | None = None) -> DataFrame:
+    """Records whose source_file is in ``files``: a semi-join, broadcast when the list is proven small.
+
+    ``small`` passes a bound already proven by the caller (for a subset of a checked list).
+    """
     names = files.select("source_file").distinct()
-    stats = names.agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("source_file")).alias("bytes")).first()
-    small = stats["n"] <= MAX_BROADCAST_FILES and (stats["bytes"] or 0) <= MAX_BROADCAST_NAME_BYTES
+    if small is None:
+        small = broadcastable_file_list(names)
     return records.join(F.broadcast(names) if small else names, "source_file", "left_semi")
 
 
@@ -65,9 +74,9 @@ class BronzeTable:
             F.col("size_bytes").cast("bigint"),
         )
 
-    def records(self, files: DataFrame | None = None) -> DataFrame:
+    def records(self, files: DataFrame | None = None, small: bool | None = None) -> DataFrame:
         rec = text_records(self._records)
-        return rec if files is None else records_of_files(rec, files)
+        return rec if files is None else records_of_files(rec, files, small)
 
 
 class BronzeFolder:
@@ -106,7 +115,7 @@ class BronzeFolder:
             F.col("length").alias("size_bytes"),
         )
 
-    def records(self, files: DataFrame | None = None) -> DataFrame:
+    def records(self, files: DataFrame | None = None, small: bool | None = None) -> DataFrame:
         if files is None:
             paths = [self.path]
         else:
@@ -142,10 +151,11 @@ class BronzeUnion:
             out = s.listing() if out is None else out.unionByName(s.listing())
         return out
 
-    def records(self, files: DataFrame | None = None) -> DataFrame:
+    def records(self, files: DataFrame | None = None, small: bool | None = None) -> DataFrame:
         out = None
         for s in self.sources:
-            part = s.records(None if files is None else files.join(s.listing().select("source_file"), "source_file", "left_semi"))
+            subset = None if files is None else files.join(s.listing().select("source_file"), "source_file", "left_semi")
+            part = s.records(subset, small)
             out = part if out is None else out.unionByName(part)
         return out
 

@@ -46,6 +46,7 @@ class Lake:
         self.root = root.rstrip("/")
         self.base_silver = base_silver
         self.base_ledger = base_ledger
+        self._committed: tuple[int, str] | None = None
 
     # ---------------------------------------------------------------- paths
     def path(self, *parts: str) -> str:
@@ -86,6 +87,8 @@ class Lake:
 
     def current_silver(self) -> tuple[int, str | None]:
         """(version, path) of the newest committed snapshot; (0, None) before the first one."""
+        if self._committed is not None:
+            return self._committed
         log = self.silver_log()
         if log is None:
             return 0, None
@@ -120,6 +123,7 @@ class Lake:
             "version int, path string, run_id string, committed_at timestamp",
         )
         log.coalesce(1).write.mode("append").parquet(self.table_path("silver_log"))
+        self._committed = (version, path)
         return version
 
     # ---------------------------------------------------------------- ledger
