@@ -424,6 +424,19 @@ WHERE l.last_date IS NULL OR mkt.m - l.last_date > 7
 """
 
 
+STREAMED_FILE_QUALITY = f"""
+WITH q AS ({QUALITY_PER_FILE.strip()})
+SELECT * FROM q WHERE source_file IN (SELECT source_file FROM bronze_quotes)
+"""
+
+STREAMED_EXTRACTION_STATUS = f"""
+WITH {SERIES_KEYS}
+SELECT CAST(CAST(requested_at AS TIMESTAMP) AS DATE) AS batch_date, status,
+       CAST(count(*) AS BIGINT) AS responses, CAST(count(DISTINCT symbol) AS BIGINT) AS symbols
+FROM parsed GROUP BY ALL
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL keyed by the name each query is registered under."""
     return {
@@ -447,6 +460,10 @@ def reference_sql() -> dict[str, str]:
         "market_average": MARKET_CHANGE,
         "top_bottom_performers": BEST_AND_WORST,
         "incremental_silver": INCREMENTAL_LOAD,
+        "stream_silver": INCREMENTAL_LOAD,
+        "stream_file_quality": STREAMED_FILE_QUALITY,
+        "stream_land_bronze": LANDED_BATCHES,
+        "stream_extraction_status": STREAMED_EXTRACTION_STATUS,
         "backfill_silver": BACKFILL,
         "upsert_silver": MERGE_ALL_BRONZE,
         "replay_landings": REPLAYED_SCHEDULE,

@@ -336,3 +336,60 @@ def lagging_watchlist(spark: SparkSession, folder: str, lag_days: int = 7) -> Da
     """Active watchlist symbols never loaded or lagging the market's latest day."""
     t = _tables(spark, folder)
     return coverage.watchlist_gaps(t.watchlist, t.silver_quotes, lag_days)
+
+
+# ------------------------------------------------------------------ streams
+
+
+def streamed_silver(spark: SparkSession, folder: str, run_ts: datetime | None = None) -> DataFrame:
+    """The incremental load with Bronze records read as a stream that drains and stops."""
+    from quotelake.streaming import jobs
+
+    t = _tables(spark, folder)
+    lake = _lake(spark, t, "stream-silver")
+    ts = run_ts or _run_ts(t)
+    records = jobs.read_record_stream(spark, t.stream_path("bronze_quotes"))
+    query = jobs.start_silver_stream(records, lake, ts, silver_load.run_id_for(ts), lake.path("checkpoints", "silver"))
+    query.awaitTermination()
+    return _silver_out(lake.read_silver())
+
+
+def streamed_file_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-file record quality counts computed while Bronze records arrive as a stream."""
+    from quotelake.streaming import jobs
+
+    t = _tables(spark, folder)
+    lake = _lake(spark, t, "stream-quality", seeded=False)
+    sink = lake.table_path("file_quality_stream")
+    query = jobs.start_file_quality_stream(
+        jobs.read_record_stream(spark, t.stream_path("bronze_quotes")), sink, lake.path("checkpoints", "quality")
+    )
+    query.awaitTermination()
+    return jobs.file_quality_from_stream(spark, sink)
+
+
+def streamed_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """API responses landed into Bronze as they arrive as a stream; returns the landed records."""
+    from quotelake.streaming import jobs
+
+    t = _tables(spark, folder)
+    lake = _lake(spark, t, "stream-landing", seeded=False)
+    query = jobs.start_landing_stream(
+        jobs.read_response_stream(spark, t.stream_path("api_responses")), lake, lake.path("checkpoints", "landing")
+    )
+    query.awaitTermination()
+    return jobs.landed_stream_records(spark, lake)
+
+
+def streamed_extraction_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Running counts of API responses per batch day and status, from a response stream."""
+    from quotelake.streaming import jobs
+
+    t = _tables(spark, folder)
+    lake = _lake(spark, t, "stream-status", seeded=False)
+    sink = lake.table_path("status_stream")
+    query = jobs.start_extraction_status_stream(
+        jobs.read_response_stream(spark, t.stream_path("api_responses")), sink, lake.path("checkpoints", "status")
+    )
+    query.awaitTermination()
+    return jobs.extraction_status_from_stream(spark, sink)

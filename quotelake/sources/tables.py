@@ -30,3 +30,8 @@ class LakeTables:
 
     def path(self, name: str) -> str:
         return table_path(self.folder, name)
+
+    def stream_path(self, name: str) -> str:
+        """The table as a file-stream source: a glob naming exactly it, since a stream source
+        must be a folder or a pattern, not a single file."""
+        return f"{self.folder.rstrip('/')}/{{{name}.parquet}}"

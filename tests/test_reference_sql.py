@@ -32,6 +32,10 @@ CASES = [
     (q.market_change, ref.MARKET_CHANGE, False),
     (q.best_and_worst, ref.BEST_AND_WORST, False),
     (q.incremental_load, ref.INCREMENTAL_LOAD, False),
+    (q.streamed_silver, ref.INCREMENTAL_LOAD, False),
+    (q.streamed_file_quality, ref.STREAMED_FILE_QUALITY, False),
+    (q.streamed_landing, ref.LANDED_BATCHES, False),
+    (q.streamed_extraction_status, ref.STREAMED_EXTRACTION_STATUS, False),
     (q.backfill, ref.BACKFILL, False),
     (q.merge_all_bronze, ref.MERGE_ALL_BRONZE, False),
     (q.replayed_schedule, ref.REPLAYED_SCHEDULE, False),
