@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.dates import utc_date
@@ -130,31 +130,37 @@ def load_files(
         else:
             report.counts["files_new"] = None
         existing = lake.read_silver()
-        if audit:
-            report.counts["rows_existing"] = existing.count()
         if report.counts["files_new"] == 0:
             if audit:
-                report.counts.update(rows_extracted=0, rows_valid=0, rows_final=report.counts["rows_existing"])
+                rows = existing.count()
+                report.counts.update(rows_existing=rows, rows_extracted=0, rows_valid=0, rows_final=rows)
             _append_summary(lake, report, started, started_at, None)
             return report
 
         raw = with_validity(typed_quotes(bronze.records(todo, small_file_list)))
+        incoming = raw.where("valid").select("source_file", "symbol", "date", "price", "volume")
         if audit:
+            # Counts ride along with the writes as observed metrics instead of extra scans.
             raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
-            quality_rows = quality_counts_of_typed(raw, todo).withColumn("run_id", F.lit(run_id))
-            quality_rows = quality_rows.persist(StorageLevel.MEMORY_AND_DISK)
-            totals = quality_rows.agg(F.sum("total_records").alias("t"), F.sum("valid_records").alias("v")).first()
-            report.counts["rows_extracted"] = int(totals["t"] or 0)
-            report.counts["rows_valid"] = int(totals["v"] or 0)
-
-        incoming = raw.where("valid").select("source_file", "symbol", "date", "price", "volume")
-        merged = upsert_silver(existing, incoming, run_ts)
+            incoming = raw.where("valid").select("source_file", "symbol", "date", "price", "volume")
+            seen_existing, seen_final = Observation(), Observation()
+            existing = existing.observe(seen_existing, F.count(F.lit(1)).alias("rows"))
+            merged = upsert_silver(existing, incoming, run_ts).observe(seen_final, F.count(F.lit(1)).alias("rows"))
+        else:
+            merged = upsert_silver(existing, incoming, run_ts)
         report.silver_version = lake.write_silver(merged, run_id)
         lake.append_ledger(todo, run_id, run_ts)
         if audit:
+            report.counts["rows_existing"] = int(seen_existing.get["rows"])
+            report.counts["rows_final"] = int(seen_final.get["rows"])
+            seen_quality = Observation()
+            quality_rows = quality_counts_of_typed(raw, todo).withColumn("run_id", F.lit(run_id))
+            quality_rows = quality_rows.observe(
+                seen_quality, F.sum("total_records").alias("t"), F.sum("valid_records").alias("v")
+            )
             lake.append_table("file_quality", quality_rows.coalesce(1))
-            quality_rows.unpersist()
-            report.counts["rows_final"] = lake.read_silver().count()
+            report.counts["rows_extracted"] = int(seen_quality.get["t"] or 0)
+            report.counts["rows_valid"] = int(seen_quality.get["v"] or 0)
             touched = incoming.select("date").distinct().withColumn("run_id", F.lit(run_id))
             lake.append_table("touched_days", touched.coalesce(1))
             report.touched_dates = lake.read_table("touched_days").where(F.col("run_id") == run_id).select("date")
