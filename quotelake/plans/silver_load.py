@@ -176,13 +176,15 @@ def load_files(
 def default_run_ts(*frames_and_columns) -> datetime:
     """Midnight UTC after the latest of the given timestamp columns: a run time later than all of them.
 
-    Each argument is a ``(DataFrame, column)`` pair; each contributes one small aggregate.
+    Each argument is a ``(DataFrame, column)`` pair; their maxima are taken in one small job.
     """
-    latest = None
-    for df, col in frames_and_columns:
-        v = df.select(F.max(col).cast("timestamp").alias("m")).first()["m"]
-        if v is not None and (latest is None or v > latest):
-            latest = v
+    maxima = [df.select(F.max(col).cast("timestamp").alias("m")) for df, col in frames_and_columns]
+    if not maxima:
+        return datetime(1970, 1, 2)
+    both = maxima[0]
+    for m in maxima[1:]:
+        both = both.unionByName(m)
+    latest = both.agg(F.max("m").alias("m")).first()["m"]
     if latest is None:
         return datetime(1970, 1, 2)
     if latest.tzinfo is not None:
