@@ -29,14 +29,13 @@ def _col(c) -> Column:
 
 def parse_price(c) -> Column:
     """Text to DOUBLE. Exponents and infinity pass; NaN, commas, suffixes and blanks give NULL."""
-    core = F.regexp_extract(_col(c), NUMBER_PATTERN, 1)
-    return F.when(core != "", core.try_cast("double"))
+    # A non-matching text extracts as "", which try_cast turns into NULL.
+    return F.regexp_extract(_col(c), NUMBER_PATTERN, 1).try_cast("double")
 
 
 def parse_whole_number(c) -> Column:
     """Text to BIGINT. Fractions, exponents and values outside 64 bits give NULL."""
-    core = F.regexp_extract(_col(c), WHOLE_NUMBER_PATTERN, 1)
-    return F.when(core != "", core.try_cast("bigint"))
+    return F.regexp_extract(_col(c), WHOLE_NUMBER_PATTERN, 1).try_cast("bigint")
 
 
 def parse_day(c, on_error: str = "null") -> Column:

@@ -202,34 +202,37 @@ def replay_landings(spark: SparkSession, bronze, lake: Lake) -> list[LoadReport]
     """Reproduces the daily load schedule: one load per UTC landing day of the unconsumed files,
     in day order, each stamped with the next day's midnight UTC, so later landings win.
 
-    Only the list of landing days (one value per day) reaches the driver.
+    The valid records of all pending files are typed once and staged in the lake, partitioned by
+    landing day; each day's run then reads only its own partition, merges it into Silver, writes a
+    new snapshot and appends that day's files to the ledger. Only the list of landing days (one
+    value per day) reaches the driver.
     """
+    started, started_at = time.time(), _now()
     listing = require_files(bronze.listing())
-    pending = new_files(listing, lake.read_ledger()).withColumn("landing_day", utc_date("landed_at"))
-    pending = pending.select("source_file", "landing_day").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    # Every day's files are a subset of all pending files, so one bound covers every run.
-    small = broadcastable_file_list(pending)
+    pending = new_files(listing, lake.read_ledger()).select(
+        "source_file", utc_date("landed_at").alias("landing_day")
+    ).distinct()
+    staging_root = lake.path("metadata", "replay_staging", uuid.uuid4().hex[:12])
+    pending.write.mode("errorifexists").parquet(f"{staging_root}/files")
+    pending = spark.read.parquet(f"{staging_root}/files")
+    typed = with_validity(typed_quotes(bronze.records(pending.select("source_file"))))
+    valid = typed.where("valid").select("source_file", "symbol", "date", "price", "volume")
+    valid.join(pending, "source_file").write.mode("errorifexists").partitionBy("landing_day").parquet(
+        f"{staging_root}/records"
+    )
+    staged = spark.read.parquet(f"{staging_root}/records")
     days = [r["landing_day"] for r in pending.select("landing_day").distinct().orderBy("landing_day").collect()]
     reports, summaries = [], []
     try:
         for day in days:
             run_ts = datetime(day.year, day.month, day.day) + timedelta(days=1)
-            files = pending.where(F.col("landing_day") == F.lit(day)).select("source_file")
-            reports.append(
-                load_files(
-                    spark,
-                    bronze,
-                    lake,
-                    run_ts,
-                    run_id=f"run-{day:%Y%m%d}",
-                    files=files,
-                    use_ledger=False,
-                    audit=False,
-                    small_file_list=small,
-                    summaries=summaries,
-                )
-            )
+            report = LoadReport(run_id=f"run-{day:%Y%m%d}", run_ts=run_ts)
+            incoming = staged.where(F.col("landing_day") == F.lit(day)).drop("landing_day")
+            merged = upsert_silver(lake.read_silver(), incoming, run_ts)
+            report.silver_version = lake.write_silver(merged, report.run_id)
+            lake.append_ledger(pending.where(F.col("landing_day") == F.lit(day)), report.run_id, run_ts)
+            summaries.append(_summary_row(report, started, started_at, None))
+            reports.append(report)
     finally:
         write_summaries(lake, summaries)
-        pending.unpersist()
     return reports

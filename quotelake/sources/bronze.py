@@ -31,12 +31,22 @@ def broadcastable_file_list(files: DataFrame) -> bool:
     return stats["n"] <= MAX_BROADCAST_FILES and (stats["bytes"] or 0) <= MAX_BROADCAST_NAME_BYTES
 
 
+# Largest file list turned into an IN filter on the scan; above it a semi-join is used.
+MAX_IN_FILTER_FILES = 20_000
+
+
 def records_of_files(records: DataFrame, files: DataFrame, small: bool | None = None) -> DataFrame:
-    """Records whose source_file is in ``files``: a semi-join, broadcast when the list is proven small.
+    """Records whose source_file is in ``files``.
 
-    ``small`` passes a bound already proven by the caller (for a subset of a checked list).
+    A short list (at most ``MAX_IN_FILTER_FILES`` names, the usual case of one load's new files)
+    becomes an IN filter: Parquet skips row groups whose file-name statistics miss it, and the
+    cheap set test runs before any typing of the records. A longer list is a semi-join, broadcast
+    when proven small (``small`` passes a bound the caller already proved).
     """
     names = files.select("source_file").distinct()
+    few = names.limit(MAX_IN_FILTER_FILES + 1).collect()
+    if len(few) <= MAX_IN_FILTER_FILES:
+        return records.where(F.col("source_file").isin([r["source_file"] for r in few]))
     if small is None:
         small = broadcastable_file_list(names)
     return records.join(F.broadcast(names) if small else names, "source_file", "left_semi")
