@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.parsing import is_valid_quote, parse_day, parse_price, parse_whole_number
+from quotelake.operators.files import batch_day
 from quotelake.schemas import RAW_TEXT_COLUMNS
 
 TYPED_COLUMNS = ("source_file", "symbol", "date", "price", "volume")
@@ -106,3 +107,22 @@ def duplicate_rows(raw: DataFrame) -> DataFrame:
         .where(F.col("duplicate_rows") > 0)
         .select("source_file", "duplicate_rows", "distinct_rows")
     )
+
+
+def quality_by_batch_day(per_file: DataFrame) -> DataFrame:
+    """Per batch day (from each file's name): files, records, distinct valid records and the share
+    of records that are invalid. ``per_file`` is :func:`file_quality_counts` output; files whose
+    name carries no batch day are grouped under a NULL day."""
+    per_day = per_file.groupBy(batch_day("source_file").alias("batch_date")).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("total_records").alias("records"),
+        F.sum("valid_records").alias("valid_records"),
+    )
+    invalid_share = F.try_divide(F.col("records") - F.col("valid_records"), F.col("records"))
+    return per_day.select(
+        "batch_date",
+        F.col("files").cast("bigint"),
+        F.col("records").cast("bigint"),
+        F.col("valid_records").cast("bigint"),
+        invalid_share.alias("invalid_share"),
+    )

@@ -72,6 +72,20 @@ FROM (SELECT DISTINCT source_file FROM bronze_files) f
 LEFT JOIN tot USING (source_file) LEFT JOIN val USING (source_file)
 """
 
+QUALITY_TREND = f"""
+WITH q AS ({QUALITY_PER_FILE.strip()}),
+d AS (
+  SELECT q.*, CASE WHEN strpos(source_file, 'quotes_') > 0 THEN
+      TRY_STRPTIME(regexp_extract(split_part(source_file, 'quotes_', -1), '^([0-9]{{8}})', 1), '%Y%m%d')::DATE END AS batch_date
+  FROM q
+)
+SELECT batch_date, CAST(count(*) AS BIGINT) AS files, CAST(sum(total_records) AS BIGINT) AS records,
+       CAST(sum(valid_records) AS BIGINT) AS valid_records,
+       CASE WHEN sum(total_records) = 0 THEN NULL
+            ELSE CAST(sum(total_records) - sum(valid_records) AS DOUBLE) / sum(total_records) END AS invalid_share
+FROM d GROUP BY batch_date
+"""
+
 REPEATED_RECORDS = r"""
 WITH per_row AS (
   SELECT source_file, count(*) AS copies FROM bronze_quotes
@@ -447,6 +461,7 @@ def reference_sql() -> dict[str, str]:
         "dedup_exact": DISTINCT_VALID_RECORDS,
         "file_quality_counts": QUALITY_PER_FILE,
         "duplicate_rows": REPEATED_RECORDS,
+        "quality_by_batch_day": QUALITY_TREND,
         "run_summary": LOAD_SUMMARY,
         "silver_ohlcv": OHLCV_SILVER,
         "daily_rollup": BRONZE_ROLLUP,

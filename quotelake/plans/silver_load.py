@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.dates import utc_date
@@ -202,10 +202,14 @@ def replay_landings(spark: SparkSession, bronze, lake: Lake) -> list[LoadReport]
     """Reproduces the daily load schedule: one load per UTC landing day of the unconsumed files,
     in day order, each stamped with the next day's midnight UTC, so later landings win.
 
-    The valid records of all pending files are typed once and staged in the lake, partitioned by
-    landing day; each day's run then reads only its own partition, merges it into Silver, writes a
-    new snapshot and appends that day's files to the ledger. Only the list of landing days (one
-    value per day) reaches the driver.
+    All runs are computed together. The valid records of the pending files are typed once and
+    reduced to one winner per (symbol, date, run), a single partially aggregated shuffle. Each key
+    is then expanded over the runs from its first appearance on, and a window ordered by run
+    carries the latest winner forward; keys and windows share one hash partitioning on
+    (symbol, date), and no window holds more rows than there are runs. The Silver after every run
+    is written in one partitioned write and committed in run order, then every run's files enter
+    the ledger under that run's id. A crash before the ledger write leaves the files pending, and a
+    rerun computes the same snapshots. Only the list of landing days reaches the driver.
     """
     started, started_at = time.time(), _now()
     listing = require_files(bronze.listing())
@@ -215,24 +219,57 @@ def replay_landings(spark: SparkSession, bronze, lake: Lake) -> list[LoadReport]
     staging_root = lake.path("metadata", "replay_staging", uuid.uuid4().hex[:12])
     pending.write.mode("errorifexists").parquet(f"{staging_root}/files")
     pending = spark.read.parquet(f"{staging_root}/files")
+    days = [r["landing_day"] for r in pending.select("landing_day").distinct().orderBy("landing_day").collect()]
+    if not days:
+        return []
+    runs = spark.createDataFrame([(d, i + 1) for i, d in enumerate(days)], "landing_day date, run int")
+    run_ts = F.timestamp_seconds((F.unix_date("landing_day") + 1).cast("bigint") * 86_400)
+    files = pending.join(F.broadcast(runs), "landing_day").select(
+        "source_file",
+        "run",
+        F.concat(F.lit("run-"), F.date_format("landing_day", "yyyyMMdd")).alias("run_id"),
+        run_ts.alias("processed_at"),
+    )
+
     typed = with_validity(typed_quotes(bronze.records(pending.select("source_file"))))
     valid = typed.where("valid").select("source_file", "symbol", "date", "price", "volume")
-    valid.join(pending, "source_file").write.mode("errorifexists").partitionBy("landing_day").parquet(
-        f"{staging_root}/records"
+    per_run = valid.join(F.broadcast(files.select("source_file", "run", "processed_at")), "source_file")
+    winners = per_run.groupBy("symbol", "date", "run").agg(
+        F.max(F.struct("source_file", "price", "volume", "processed_at")).alias("w")
     )
-    staged = spark.read.parquet(f"{staging_root}/records")
-    days = [r["landing_day"] for r in pending.select("landing_day").distinct().orderBy("landing_day").collect()]
-    reports, summaries = [], []
-    try:
-        for day in days:
-            run_ts = datetime(day.year, day.month, day.day) + timedelta(days=1)
-            report = LoadReport(run_id=f"run-{day:%Y%m%d}", run_ts=run_ts)
-            incoming = staged.where(F.col("landing_day") == F.lit(day)).drop("landing_day")
-            merged = upsert_silver(lake.read_silver(), incoming, run_ts)
-            report.silver_version = lake.write_silver(merged, report.run_id)
-            lake.append_ledger(pending.where(F.col("landing_day") == F.lit(day)), report.run_id, run_ts)
-            summaries.append(_summary_row(report, started, started_at, None))
-            reports.append(report)
-    finally:
-        write_summaries(lake, summaries)
+    winners.write.mode("errorifexists").parquet(f"{staging_root}/winners")
+    winners = spark.read.parquet(f"{staging_root}/winners")
+
+    base = lake.read_silver().groupBy("symbol", "date").agg(
+        F.max(F.struct("processed_at", "source_file", "price", "volume")).alias("b")
+    )
+    firsts = winners.groupBy("symbol", "date").agg(F.min("run").alias("first_run"))
+    starts = firsts.join(base, ["symbol", "date"], "full_outer").select(
+        "symbol", "date", "b", F.when(F.col("b").isNotNull(), F.lit(1)).otherwise(F.col("first_run")).alias("start")
+    )
+    grid = starts.select("symbol", "date", "b", F.explode(F.sequence("start", F.lit(len(days)))).alias("run"))
+    joined = grid.join(winners, ["symbol", "date", "run"], "left")
+    upto_run = Window.partitionBy("symbol", "date").orderBy("run").rowsBetween(Window.unboundedPreceding, 0)
+    latest = F.last(F.col("w"), ignorenulls=True).over(upto_run)
+    filled = joined.select(
+        "run",
+        "symbol",
+        "date",
+        F.coalesce(latest.getField("price"), F.col("b.price")).alias("price"),
+        F.coalesce(latest.getField("volume"), F.col("b.volume")).alias("volume"),
+        F.coalesce(latest.getField("processed_at"), F.col("b.processed_at")).alias("processed_at"),
+        F.when(latest.isNotNull(), latest.getField("source_file")).otherwise(F.col("b.source_file")).alias("source_file"),
+    )
+    snapshots_root = lake.path("02-silver", f"replay-{uuid.uuid4().hex[:8]}")
+    filled.write.mode("errorifexists").partitionBy("run").parquet(snapshots_root)
+
+    run_ids = [f"run-{d:%Y%m%d}" for d in days]
+    lake.commit_snapshots([(f"{snapshots_root}/run={i + 1}", rid) for i, rid in enumerate(run_ids)])
+    lake.append_table("processed_files", files.select("source_file", "run_id", F.col("processed_at").alias("recorded_at")))
+
+    reports = []
+    for d, rid in zip(days, run_ids):
+        report = LoadReport(run_id=rid, run_ts=datetime(d.year, d.month, d.day) + timedelta(days=1))
+        reports.append(report)
+    write_summaries(lake, [_summary_row(r, started, started_at, None) for r in reports])
     return reports

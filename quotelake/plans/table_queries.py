@@ -93,6 +93,11 @@ def quality_per_file(spark: SparkSession, folder: str) -> DataFrame:
     return quality.file_quality_counts(bronze.records(), bronze.listing())
 
 
+def quality_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per Bronze batch day: files, records, valid records and the invalid share."""
+    return quality.quality_by_batch_day(quality_per_file(spark, folder))
+
+
 def repeated_records(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze files holding exactly repeated raw records, with the number of extra copies."""
     return quality.duplicate_rows(_bronze(_tables(spark, folder)).records())

@@ -126,6 +126,20 @@ class Lake:
         self._committed = (version, path)
         return version
 
+    def commit_snapshots(self, snapshots: list[tuple[str, str]]) -> int:
+        """Commits already written snapshot folders, in the given order, as the next versions.
+
+        ``snapshots`` lists (path, run_id) pairs; all log rows are appended in one write.
+        Returns the version of the last one.
+        """
+        version, _ = self.current_silver()
+        committed = datetime.now(timezone.utc).replace(tzinfo=None)
+        rows = [(version + i + 1, path, run_id, committed) for i, (path, run_id) in enumerate(snapshots)]
+        log = self.spark.createDataFrame(rows, "version int, path string, run_id string, committed_at timestamp")
+        log.coalesce(1).write.mode("append").parquet(self.table_path("silver_log"))
+        self._committed = (rows[-1][0], rows[-1][1])
+        return rows[-1][0]
+
     # ---------------------------------------------------------------- ledger
     def read_ledger(self) -> DataFrame:
         """Every consumed-file record: the base ledger, then the lake's own appends."""

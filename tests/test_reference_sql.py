@@ -19,6 +19,7 @@ CASES = [
     (q.distinct_valid_records, ref.DISTINCT_VALID_RECORDS, False),
     (q.quality_per_file, ref.QUALITY_PER_FILE, False),
     (q.repeated_records, ref.REPEATED_RECORDS, False),
+    (q.quality_trend, ref.QUALITY_TREND, False),
     (q.load_summary, ref.LOAD_SUMMARY, False),
     (q.ohlcv_silver, ref.OHLCV_SILVER, False),
     (q.bronze_rollup, ref.BRONZE_ROLLUP, False),

@@ -184,3 +184,33 @@ def test_no_python_udfs_in_the_load_plan(spark):
     plan = upsert_silver(lake.read_silver(), typed.drop("valid"), dt.datetime(2024, 2, 1))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_replay_writes_each_days_snapshot_in_order(spark):
+    from quotelake.plans.silver_load import replay_landings
+    from quotelake.sources.bronze import BronzeTable
+    from tests.fixtures import file_name, two_file_records
+
+    # File b lands on the 6th and file a, holding older batch data, on the 8th: a's run comes later and wins.
+    listing = spark.createDataFrame(
+        [(file_name("b"), dt.datetime(2024, 1, 6, 22), 1), (file_name("a"), dt.datetime(2024, 1, 8, 22), 1)],
+        "source_file string, landed_at timestamp, size_bytes bigint",
+    )
+    root = tempfile.mkdtemp(prefix="quotelake-state-")
+    lake = Lake(spark, root)
+    reports = replay_landings(spark, BronzeTable(two_file_records(spark), listing), lake)
+    assert [r.run_id for r in reports] == ["run-20240106", "run-20240108"]
+    log = {r.version: r.path for r in lake.silver_log().collect()}
+    first = {(r.symbol, r.date.isoformat()): (r.price, r.processed_at) for r in spark.read.parquet(log[1]).collect()}
+    assert first == {
+        ("AAA", "2024-01-03"): (12.0, dt.datetime(2024, 1, 7)),
+        ("AAA", "2024-01-04"): (14.0, dt.datetime(2024, 1, 7)),
+        ("BBB", "2024-01-04"): (15.0, dt.datetime(2024, 1, 7)),
+        ("DDD", "2024-01-04"): (7.0, dt.datetime(2024, 1, 7)),
+    }
+    final = silver_values(lake)
+    assert final[("AAA", "2024-01-03")] == (11.0, 0)
+    assert final[("AAA", "2024-01-04")] == (14.0, 200)
+    assert len(final) == 6
+    ledger = {r.source_file: r.run_id for r in lake.read_ledger().collect()}
+    assert ledger == {file_name("b"): "run-20240106", file_name("a"): "run-20240108"}
