@@ -22,7 +22,6 @@ from quotelake.functions.dates import utc_date
 from quotelake.operators.files import new_files, require_files
 from quotelake.operators.quality import quality_counts_of_typed, typed_quotes, with_validity
 from quotelake.operators.silver import upsert_silver
-from quotelake.sources.bronze import broadcastable_file_list
 from quotelake.sources.lake import Lake
 
 SUMMARY_SCHEMA = (

@@ -214,3 +214,16 @@ def test_replay_writes_each_days_snapshot_in_order(spark):
     assert len(final) == 6
     ledger = {r.source_file: r.run_id for r in lake.read_ledger().collect()}
     assert ledger == {file_name("b"): "run-20240106", file_name("a"): "run-20240108"}
+
+
+def test_new_files_filter_reaches_the_scan(spark):
+    from quotelake.sources.bronze import BronzeTable
+    from tests.fixtures import file_name, two_file_listing, two_file_records
+
+    root = tempfile.mkdtemp(prefix="quotelake-state-")
+    two_file_records(spark).write.parquet(os.path.join(root, "records"))
+    bronze = BronzeTable(spark.read.parquet(os.path.join(root, "records")), two_file_listing(spark))
+    files = spark.createDataFrame([(file_name("b"),)], "source_file string")
+    plan = bronze.records(files)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [" in plan and "In(source_file" in plan
+    assert bronze.records(files).count() == 5
