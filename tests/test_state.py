@@ -223,7 +223,12 @@ def test_new_files_filter_reaches_the_scan(spark):
     root = tempfile.mkdtemp(prefix="quotelake-state-")
     two_file_records(spark).write.parquet(os.path.join(root, "records"))
     bronze = BronzeTable(spark.read.parquet(os.path.join(root, "records")), two_file_listing(spark))
-    files = spark.createDataFrame([(file_name("b"),)], "source_file string")
-    plan = bronze.records(files)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [" in plan and "In(source_file" in plan
-    assert bronze.records(files).count() == 5
+    files = spark.createDataFrame([(file_name("a"),), (file_name("b"),)], "source_file string")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = bronze.records(files)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+    assert "In(source_file" in pushed
+    assert bronze.records(files).count() == 15
