@@ -26,6 +26,11 @@ def partition_labels(c="date") -> dict[str, Column]:
     }
 
 
+def month_label(c="date") -> Column:
+    """The ``YYYY-MM`` month of a date, as Silver snapshots are stored."""
+    return F.date_format(_col(c), "yyyy-MM")
+
+
 def batch_label(c) -> Column:
     """The YYYYMMDD stamp that names a Bronze batch or a day's run."""
     return F.date_format(_col(c), "yyyyMMdd")

@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.dates import utc_date
+from quotelake.functions.dates import month_label, utc_date
 from quotelake.operators.files import new_files, require_files
 from quotelake.operators.quality import quality_counts_of_typed, typed_quotes, with_validity
 from quotelake.operators.silver import upsert_silver
@@ -138,20 +138,14 @@ def load_files(
 
         raw = with_validity(typed_quotes(bronze.records(todo, small_file_list)))
         incoming = raw.where("valid").select("source_file", "symbol", "date", "price", "volume")
+        raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
+        incoming = raw.where("valid").select("source_file", "symbol", "date", "price", "volume")
         if audit:
-            # Counts ride along with the writes as observed metrics instead of extra scans.
-            raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
-            incoming = raw.where("valid").select("source_file", "symbol", "date", "price", "volume")
-            seen_existing, seen_final = Observation(), Observation()
-            existing = existing.observe(seen_existing, F.count(F.lit(1)).alias("rows"))
-            merged = upsert_silver(existing, incoming, run_ts).observe(seen_final, F.count(F.lit(1)).alias("rows"))
-        else:
-            merged = upsert_silver(existing, incoming, run_ts)
-        report.silver_version = lake.write_silver(merged, run_id)
+            report.counts["rows_existing"] = existing.count()
+        report.silver_version = merge_into_silver(lake, incoming, run_ts, run_id)
         lake.append_ledger(todo, run_id, run_ts)
         if audit:
-            report.counts["rows_existing"] = int(seen_existing.get["rows"])
-            report.counts["rows_final"] = int(seen_final.get["rows"])
+            report.counts["rows_final"] = lake.read_silver().count()
             seen_quality = Observation()
             quality_rows = quality_counts_of_typed(raw, todo).withColumn("run_id", F.lit(run_id))
             quality_rows = quality_rows.observe(
@@ -163,7 +157,7 @@ def load_files(
             touched = incoming.select("date").distinct().withColumn("run_id", F.lit(run_id))
             lake.append_table("touched_days", touched.coalesce(1))
             report.touched_dates = lake.read_table("touched_days").where(F.col("run_id") == run_id).select("date")
-            raw.unpersist()
+        raw.unpersist()
         todo.unpersist()
         _append_summary(lake, report, started, started_at, None)
         return report
@@ -172,6 +166,20 @@ def load_files(
         raise
 
 
+def merge_into_silver(lake: Lake, incoming: DataFrame, run_ts, run_id: str) -> int:
+    """Merges valid incoming rows into Silver and commits a new snapshot; returns its version.
+
+    When the current snapshot is stored by month, only the months holding incoming rows are read,
+    merged and written; the other months carry over untouched. The month list (one value per
+    calendar month) is the only thing collected.
+    """
+    if lake.has_month_snapshots():
+        months = [r[0] for r in incoming.select(month_label("date").alias("m")).distinct().collect()]
+        merged = upsert_silver(lake.read_silver(months), incoming, run_ts)
+        return lake.write_silver(merged, run_id, replace_months=months)
+    return lake.write_silver(upsert_silver(lake.read_silver(), incoming, run_ts), run_id)
+
+
 def default_run_ts(*frames_and_columns) -> datetime:
     """Midnight UTC after the latest of the given timestamp columns: a run time later than all of them.
 

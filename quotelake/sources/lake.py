@@ -25,8 +25,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from quotelake.functions.dates import partition_labels
+from quotelake.functions.dates import month_label, partition_labels
 from quotelake.schemas import LEDGER_SCHEMA, SILVER_SNAPSHOT_SCHEMA
 from quotelake.sources.bronze import _is_missing_path
 
@@ -85,60 +86,112 @@ class Lake:
     def silver_log(self) -> DataFrame | None:
         return self._read_or_none(self.table_path("silver_log"))
 
-    def current_silver(self) -> tuple[int, str | None]:
-        """(version, path) of the newest committed snapshot; (0, None) before the first one."""
+    def _current_entry(self) -> dict | None:
         if self._committed is not None:
             return self._committed
         log = self.silver_log()
         if log is None:
-            return 0, None
-        row = log.orderBy(F.desc("version")).select("version", "path").first()
-        return (0, None) if row is None else (int(row["version"]), row["path"])
+            return None
+        row = log.orderBy(F.desc("version")).first()
+        if row is None:
+            return None
+        months = row.asDict().get("months")
+        self._committed = {"version": int(row["version"]), "path": row["path"], "months": dict(months) if months else None}
+        return self._committed
+
+    def current_silver(self) -> tuple[int, str | None]:
+        """(version, folder) of the newest committed snapshot; (0, None) before the first one."""
+        entry = self._current_entry()
+        return (0, None) if entry is None else (entry["version"], entry["path"])
+
+    def has_month_snapshots(self) -> bool:
+        """Whether the current snapshot is stored by month, so a load may replace single months."""
+        entry = self._current_entry()
+        return entry is not None and entry["months"] is not None
 
-    def read_silver(self) -> DataFrame:
+    def read_silver(self, months: list[str] | None = None) -> DataFrame:
         """Current Silver with its lineage column ``source_file`` (NULL where unknown).
 
-        Only a missing table means empty; any other read error propagates.
+        ``months`` (``YYYY-MM`` labels) restricts the read to those months; for a snapshot stored
+        by month only their folders are read. Only a missing table means empty; any other read
+        error propagates.
         """
-        _, path = self.current_silver()
-        if path is not None:
-            return self.spark.read.schema(SILVER_SNAPSHOT_SCHEMA).parquet(path)
-        if self.base_silver is not None:
+        entry = self._current_entry()
+        reader = self.spark.read.schema(SILVER_SNAPSHOT_SCHEMA)
+        if entry is not None and entry["months"] is not None:
+            wanted = entry["months"] if months is None else {m: p for m, p in entry["months"].items() if m in set(months)}
+            if not wanted:
+                return self.spark.createDataFrame([], SILVER_SNAPSHOT_SCHEMA)
+            return reader.parquet(*sorted(wanted.values()))
+        if entry is not None:
+            df = reader.parquet(entry["path"])
+        elif self.base_silver is not None:
             base = self.base_silver
             if "source_file" not in base.columns:
                 base = base.withColumn("source_file", F.lit(None).cast("string"))
-            return base.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER_SNAPSHOT_SCHEMA.fields])
-        return self.spark.createDataFrame([], SILVER_SNAPSHOT_SCHEMA)
-
-    def write_silver(self, df: DataFrame, run_id: str) -> int:
-        """Writes ``df`` as a new complete snapshot, then commits it in the log. Returns its version."""
-        version, _ = self.current_silver()
-        version += 1
-        path = self.path("02-silver", f"snapshot={version:06d}-{uuid.uuid4().hex[:8]}")
+            df = base.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER_SNAPSHOT_SCHEMA.fields])
+        else:
+            return self.spark.createDataFrame([], SILVER_SNAPSHOT_SCHEMA)
+        return df if months is None else df.where(month_label("date").isin(list(months)))
+
+    def write_silver(self, df: DataFrame, run_id: str, replace_months: list[str] | None = None) -> int:
+        """Writes a new snapshot, then commits it in the log; returns its version.
+
+        The snapshot is stored by month (``month=YYYY-MM``), range-partitioned on (date, symbol) so
+        each task writes a few contiguous days. With ``replace_months``, ``df`` holds the complete
+        new rows of just those months, and every other month keeps the previous snapshot's folder:
+        a load then rewrites only the months it touched, never anything in place.
+        """
+        entry = self._current_entry()
+        version = (entry["version"] if entry else 0) + 1
+        root = self.path("02-silver", f"snapshot={version:06d}-{uuid.uuid4().hex[:8]}")
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER_SNAPSHOT_SCHEMA.fields])
-        out.write.mode("errorifexists").parquet(path)
+        (
+            out.withColumn("month", month_label("date"))
+            .repartitionByRange("date", "symbol")
+            .write.mode("errorifexists")
+            .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+            .partitionBy("month")
+            .parquet(root)
+        )
+        months = self._month_folders(root)
+        if replace_months is not None:
+            if entry is None or entry["months"] is None:
+                raise ValueError("Replacing single months needs a current snapshot stored by month")
+            kept = {m: p for m, p in entry["months"].items() if m not in set(replace_months)}
+            months = {**kept, **months}
+        self._commit([(version, root, run_id, months)])
+        return version
+
+    def _month_folders(self, root: str) -> dict[str, str]:
+        """Month label -> folder of a snapshot just written, from its file list (no job)."""
+        schema = T.StructType(SILVER_SNAPSHOT_SCHEMA.fields + [T.StructField("month", T.StringType())])
+        folders = {}
+        for f in self.spark.read.schema(schema).parquet(root).inputFiles():
+            folder = f.rsplit("/", 1)[0]
+            label = folder.rsplit("month=", 1)[-1]
+            folders[label] = folder
+        return folders
+
+    def _commit(self, rows) -> None:
         committed = datetime.now(timezone.utc).replace(tzinfo=None)
         log = self.spark.createDataFrame(
-            [(version, path, run_id, committed)],
-            "version int, path string, run_id string, committed_at timestamp",
+            [(v, p, r, committed, m) for v, p, r, m in rows],
+            "version int, path string, run_id string, committed_at timestamp, months map<string, string>",
         )
         log.coalesce(1).write.mode("append").parquet(self.table_path("silver_log"))
-        self._committed = (version, path)
-        return version
+        v, p, _, m = rows[-1]
+        self._committed = {"version": v, "path": p, "months": m}
 
     def commit_snapshots(self, snapshots: list[tuple[str, str]]) -> int:
-        """Commits already written snapshot folders, in the given order, as the next versions.
+        """Commits already written complete snapshot folders, in the given order, as the next versions.
 
-        ``snapshots`` lists (path, run_id) pairs; all log rows are appended in one write.
+        ``snapshots`` lists (folder, run_id) pairs; all log rows are appended in one write.
         Returns the version of the last one.
         """
         version, _ = self.current_silver()
-        committed = datetime.now(timezone.utc).replace(tzinfo=None)
-        rows = [(version + i + 1, path, run_id, committed) for i, (path, run_id) in enumerate(snapshots)]
-        log = self.spark.createDataFrame(rows, "version int, path string, run_id string, committed_at timestamp")
-        log.coalesce(1).write.mode("append").parquet(self.table_path("silver_log"))
-        self._committed = (rows[-1][0], rows[-1][1])
-        return rows[-1][0]
+        self._commit([(version + i + 1, path, run_id, None) for i, (path, run_id) in enumerate(snapshots)])
+        return version + len(snapshots)
 
     # ---------------------------------------------------------------- ledger
     def read_ledger(self) -> DataFrame:

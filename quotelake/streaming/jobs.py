@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from quotelake.functions.dates import utc_date
 from quotelake.operators.quality import QUOTE_KEY, typed_quotes, with_validity
 from quotelake.operators.responses import landing_rows, response_status
-from quotelake.operators.silver import upsert_silver
 from quotelake.schemas import API_FIELDS, BRONZE_RECORD_SCHEMA, RESPONSE_SCHEMA
 from quotelake.sources.bronze import text_records
+from quotelake.plans.silver_load import merge_into_silver
 from quotelake.sources.lake import Lake
 from quotelake.streaming.counts import final_group_counts, start_group_counts
 
@@ -49,16 +50,17 @@ def start_silver_stream(records: DataFrame, lake: Lake, run_ts: datetime, run_id
     """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         ledger = lake.read_ledger()
         consumed_before = ledger.where(F.col("run_id").isNull() | (F.col("run_id") != run_id)).select("source_file")
         fresh = batch.join(consumed_before, "source_file", "left_anti")
         typed = with_validity(typed_quotes(fresh))
         incoming = typed.where("valid").select("source_file", "symbol", "date", "price", "volume")
-        merged = upsert_silver(lake.read_silver(), incoming, run_ts)
-        lake.write_silver(merged, f"{run_id}-batch{batch_id}")
+        merge_into_silver(lake, incoming, run_ts, f"{run_id}-batch{batch_id}")
         already = ledger.where(F.col("run_id") == run_id).select("source_file")
         new_names = fresh.select("source_file").distinct().join(already, "source_file", "left_anti")
         lake.append_ledger(new_names, run_id, run_ts)
+        batch.unpersist()
 
     return (
         records.writeStream.option("checkpointLocation", checkpoint)

@@ -232,3 +232,23 @@ def test_new_files_filter_reaches_the_scan(spark):
     pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
     assert "In(source_file" in pushed
     assert bronze.records(files).count() == 15
+
+
+def test_a_load_rewrites_only_the_months_it_touches(spark):
+    root, lake, bronze = new_lake(spark)
+    write_bronze(root, "quotes_20240205_a.json", [("AAA", "2024-01-30", "10.0", "1"), ("AAA", "2024-02-01", "11.0", "1"),
+                                                   ("BBB", "2024-03-04", "12.0", "1")])
+    load_files(spark, bronze, lake, dt.datetime(2024, 3, 10))
+    first = dict(lake._current_entry()["months"])
+    assert sorted(first) == ["2024-01", "2024-02", "2024-03"]
+    write_bronze(root, "quotes_20240306_b.json", [("AAA", "2024-02-01", "13.0", "2"), ("CCC", "2024-02-02", "1.5", "0")])
+    load_files(spark, bronze, lake, dt.datetime(2024, 3, 11))
+    second = dict(lake._current_entry()["months"])
+    assert second["2024-01"] == first["2024-01"] and second["2024-03"] == first["2024-03"]
+    assert second["2024-02"] != first["2024-02"]
+    assert silver_values(lake) == {
+        ("AAA", "2024-01-30"): (10.0, 1),
+        ("AAA", "2024-02-01"): (13.0, 2),
+        ("BBB", "2024-03-04"): (12.0, 1),
+        ("CCC", "2024-02-02"): (1.5, 0),
+    }
