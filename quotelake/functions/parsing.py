@@ -44,7 +44,8 @@ def parse_day(c, on_error: str = "null") -> Column:
     ``on_error="raise"`` makes any non-null text that is not such a day fail the query.
     """
     c = _col(c)
-    parsed = F.when(c.rlike(DAY_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    # The pattern fixes the layout; the cast (a fast hand-written parser) rejects impossible days.
+    parsed = F.when(c.rlike(DAY_PATTERN), c.try_cast("date"))
     if on_error == "raise":
         return F.when(c.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit("Bad date: "), c))).otherwise(
             parsed

@@ -26,14 +26,15 @@ def _later_entries(entries, i):
     return F.slice(entries, i + 2, F.size(entries) - i - 1)
 
 
-def last_entries(series):
-    """The series entries with repeated date keys reduced to their last occurrence.
+def last_entries(entries):
+    """Series entries (an array of key/value structs, in body order) with repeated date keys
+    reduced to their last occurrence.
 
     JSON objects may repeat a key and the parser keeps every occurrence in order, so an entry
-    survives only when no later entry has the same key. Bodies are small, so this stays a
-    per-row expression with no shuffle.
+    survives only when no later entry has the same key. Pass a column holding the entries, not the
+    parsing expression: the lambda refers to it for every element. Bodies are small, so this stays
+    a per-row expression with no shuffle.
     """
-    entries = F.map_entries(series)
     return F.filter(
         entries,
         lambda e, i: ~F.exists(_later_entries(entries, i), lambda x: x["key"] == e["key"]),
@@ -52,14 +53,19 @@ def response_status(body="body"):
     )
 
 
+def with_entries(responses: DataFrame) -> DataFrame:
+    """Adds ``_entries``: the parsed daily series as an array of key/value structs, parsed once."""
+    return responses.withColumn("_entries", F.map_entries(_series("body")))
+
+
 def classify_responses(responses: DataFrame) -> DataFrame:
     """One row per response with its status and number of distinct daily records (0 unless ok)."""
-    status = response_status("body")
-    records = F.when(status == "ok", F.coalesce(F.size(last_entries(_series("body"))), F.lit(0))).otherwise(0)
-    return responses.select(
+    parsed = with_entries(responses).withColumn("status", response_status("body"))
+    records = F.when(F.col("status") == "ok", F.coalesce(F.size(last_entries(F.col("_entries"))), F.lit(0))).otherwise(0)
+    return parsed.select(
         "response_id",
         "symbol",
-        status.alias("status"),
+        "status",
         records.cast("bigint").alias("records"),
     )
 
@@ -70,8 +76,8 @@ def flatten_payloads(responses: DataFrame) -> DataFrame:
     Values stay exactly as given; a missing field is NULL and extra fields are ignored. A date
     repeated inside one body counts once, with its last occurrence. Other bodies give no rows.
     """
-    entry = F.explode(last_entries(_series("body"))).alias("entry")
-    exploded = responses.select("response_id", "symbol", "requested_at", entry)
+    entry = F.explode(last_entries(F.col("_entries"))).alias("entry")
+    exploded = with_entries(responses).select("response_id", "symbol", "requested_at", entry)
     return exploded.select(
         "response_id",
         "symbol",

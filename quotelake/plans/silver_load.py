@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.dates import month_label, utc_date
-from quotelake.operators.files import new_files, require_files
+from quotelake.operators.files import EmptyListingError, new_files, require_files
 from quotelake.operators.quality import quality_counts_of_typed, typed_quotes, with_validity
 from quotelake.operators.silver import upsert_silver
 from quotelake.sources.lake import Lake
@@ -112,11 +112,15 @@ def load_files(
         if files is not None and not use_ledger and not audit:
             todo = files
         else:
-            listing = require_files(bronze.listing())
+            listing = bronze.listing()
             ledger = lake.read_ledger()
             if audit:
-                report.counts["files_known"] = ledger.select("source_file").distinct().count()
                 report.counts["files_found"] = listing.count()
+                if report.counts["files_found"] == 0:
+                    raise EmptyListingError("No files found in Bronze")
+                report.counts["files_known"] = ledger.select("source_file").distinct().count()
+            else:
+                require_files(listing)
             if files is not None:
                 candidates = listing.join(files.select("source_file").distinct(), "source_file", "left_semi")
             else:

@@ -68,6 +68,11 @@ class Lake:
         return self.path("metadata", name)
 
     # ---------------------------------------------------------------- helpers
+    def _write_tasks(self) -> int:
+        """Tasks for a partitioned write: the cluster's parallelism, so a write of many day or
+        month folders never falls to one task (an explicit count is not coalesced away)."""
+        return max(1, self.spark.sparkContext.defaultParallelism)
+
     def _read_or_none(self, path: str, schema=None) -> DataFrame | None:
         reader = self.spark.read
         if schema is not None:
@@ -148,7 +153,7 @@ class Lake:
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER_SNAPSHOT_SCHEMA.fields])
         (
             out.withColumn("month", month_label("date"))
-            .repartitionByRange("date", "symbol")
+            .repartitionByRange(self._write_tasks(), "date", "symbol")
             .write.mode("errorifexists")
             .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
             .partitionBy("month")
@@ -225,7 +230,7 @@ class Lake:
         labels = partition_labels("date")
         out = gold.drop("year", "month", "day").withColumns(labels)
         (
-            out.repartitionByRange("date", "symbol")
+            out.repartitionByRange(self._write_tasks(), "date", "symbol")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
