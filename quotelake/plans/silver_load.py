@@ -140,7 +140,11 @@ def load_files(
             _append_summary(lake, report, started, started_at, None)
             return report
 
-        raw = with_validity(typed_quotes(bronze.records(todo, small_file_list)))
+        if files is None and not use_ledger:
+            # Every listed file is loaded: the source reads its whole listing, without a name list.
+            raw = with_validity(typed_quotes(bronze.listed_records()))
+        else:
+            raw = with_validity(typed_quotes(bronze.records(todo, small_file_list)))
         incoming = raw.where("valid").select("source_file", "symbol", "date", "price", "volume")
         raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
         incoming = raw.where("valid").select("source_file", "symbol", "date", "price", "volume")

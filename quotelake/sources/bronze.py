@@ -88,6 +88,12 @@ class BronzeTable:
         rec = text_records(self._records)
         return rec if files is None else records_of_files(rec, files, small)
 
+    def listed_records(self) -> DataFrame:
+        """The records of every listed file; records of files missing from the listing are left out."""
+        if self._listing is None:
+            return self.records()
+        return self.records(self.listing())
+
 
 class BronzeFolder:
     """Raw JSON Bronze batches under ``<root>/01-bronze``, read with a declared all-text schema.
@@ -125,6 +131,10 @@ class BronzeFolder:
             F.col("length").alias("size_bytes"),
         )
 
+    def listed_records(self) -> DataFrame:
+        """Every record under the Bronze folder: the folder is its own listing."""
+        return self.records()
+
     def records(self, files: DataFrame | None = None, small: bool | None = None) -> DataFrame:
         if files is None:
             paths = [self.path]
@@ -152,6 +162,12 @@ class BronzeFolder:
 class BronzeUnion:
     """Several Bronze sources seen as one."""
 
+    def listed_records(self) -> DataFrame:
+        out = None
+        for s in self.sources:
+            out = s.listed_records() if out is None else out.unionByName(s.listed_records())
+        return out
+
     def __init__(self, *sources):
         self.sources = sources
 
