@@ -22,6 +22,7 @@ from quotelake.functions.dates import month_label, utc_date
 from quotelake.operators.files import EmptyListingError, new_files, require_files
 from quotelake.operators.quality import quality_counts_of_typed, typed_quotes, with_validity
 from quotelake.operators.silver import upsert_silver
+from quotelake.sources.frames import literal_frame
 from quotelake.sources.lake import Lake
 
 SUMMARY_SCHEMA = (
@@ -70,7 +71,7 @@ def _summary_row(report: LoadReport, started: float, started_at: datetime, error
 def write_summaries(lake: Lake, rows: list) -> None:
     """Appends run-summary rows to the ``run_audit`` table."""
     if rows:
-        lake.append_table("run_audit", lake.spark.createDataFrame(rows, SUMMARY_SCHEMA).coalesce(1))
+        lake.append_table("run_audit", literal_frame(lake.spark, rows, SUMMARY_SCHEMA).coalesce(1))
 
 
 def load_files(
@@ -237,7 +238,7 @@ def replay_landings(spark: SparkSession, bronze, lake: Lake) -> list[LoadReport]
     days = [r["landing_day"] for r in pending.select("landing_day").distinct().orderBy("landing_day").collect()]
     if not days:
         return []
-    runs = spark.createDataFrame([(d, i + 1) for i, d in enumerate(days)], "landing_day date, run int")
+    runs = literal_frame(spark, [(d, i + 1) for i, d in enumerate(days)], "landing_day date, run int")
     run_ts = F.timestamp_seconds((F.unix_date("landing_day") + 1).cast("bigint") * 86_400)
     files = pending.join(F.broadcast(runs), "landing_day").select(
         "source_file",

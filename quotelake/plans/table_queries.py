@@ -19,6 +19,7 @@ from quotelake.plans import gold_build, landing, marts_build, silver_load
 from quotelake.schemas import GOLD_COLUMNS, SILVER_COLUMNS, SchemaError, normalized_names
 from quotelake.session import configure, work_folder
 from quotelake.sources.bronze import BronzeFolder, BronzeTable, BronzeUnion
+from quotelake.sources.frames import literal_frame
 from quotelake.sources.lake import Lake
 from quotelake.sources.tables import LakeTables
 from quotelake.streaming import jobs
@@ -221,7 +222,7 @@ def silver_columns(spark: SparkSession, folder: str) -> DataFrame:
     if len(set(names)) != len(names):
         raise SchemaError(f"Column names collide after normalising: {names}")
     rows = [(n, n in SILVER_COLUMNS) for n in names]
-    return spark.createDataFrame(rows, "column string, required boolean")
+    return literal_frame(spark, rows, "column string, required boolean")
 
 
 # ------------------------------------------------------------------ marts

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.schemas import API_FIELDS, BRONZE_JSON_SCHEMA, RAW_TEXT_COLUMNS
+from quotelake.schemas import API_FIELDS, BRONZE_JSON_SCHEMA, BRONZE_RECORD_SCHEMA, RAW_TEXT_COLUMNS
+from quotelake.sources.frames import empty_frame
 
 BRONZE_FOLDER = "01-bronze"
 
@@ -123,7 +124,7 @@ class BronzeFolder:
             )
         except Exception as exc:
             if _is_missing_path(exc):
-                return self.spark.createDataFrame([], "source_file string, landed_at timestamp, size_bytes bigint")
+                return empty_frame(self.spark, "source_file string, landed_at timestamp, size_bytes bigint")
             raise
         return files.select(
             self._relative(F.col("path")).alias("source_file"),
@@ -142,7 +143,7 @@ class BronzeFolder:
             # Only file names, never records, reach the driver; the list is one entry per file.
             names = [r["source_file"] for r in files.select("source_file").distinct().collect()]
             if not names:
-                return self.spark.createDataFrame([], "source_file string, " + ", ".join(f"{c} string" for c in RAW_TEXT_COLUMNS))
+                return empty_frame(self.spark, BRONZE_RECORD_SCHEMA)
             paths = [f"{self.root}/{n}" for n in names]
         raw = (
             self.spark.read.schema(BRONZE_JSON_SCHEMA)

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from quotelake.functions.dates import month_label, partition_labels
 from quotelake.schemas import LEDGER_SCHEMA, SILVER_SNAPSHOT_SCHEMA
 from quotelake.sources.bronze import _is_missing_path
+from quotelake.sources.frames import empty_frame, literal_frame
 
 # Rows per Gold or mart file; keeps files a few hundred MB at most.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -126,7 +127,7 @@ class Lake:
         if entry is not None and entry["months"] is not None:
             wanted = entry["months"] if months is None else {m: p for m, p in entry["months"].items() if m in set(months)}
             if not wanted:
-                return self.spark.createDataFrame([], SILVER_SNAPSHOT_SCHEMA)
+                return empty_frame(self.spark, SILVER_SNAPSHOT_SCHEMA)
             return reader.parquet(*sorted(wanted.values()))
         if entry is not None:
             df = reader.parquet(entry["path"])
@@ -136,7 +137,7 @@ class Lake:
                 base = base.withColumn("source_file", F.lit(None).cast("string"))
             df = base.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER_SNAPSHOT_SCHEMA.fields])
         else:
-            return self.spark.createDataFrame([], SILVER_SNAPSHOT_SCHEMA)
+            return empty_frame(self.spark, SILVER_SNAPSHOT_SCHEMA)
         return df if months is None else df.where(month_label("date").isin(list(months)))
 
     def write_silver(self, df: DataFrame, run_id: str, replace_months: list[str] | None = None) -> int:
@@ -180,7 +181,8 @@ class Lake:
 
     def _commit(self, rows) -> None:
         committed = datetime.now(timezone.utc).replace(tzinfo=None)
-        log = self.spark.createDataFrame(
+        log = literal_frame(
+            self.spark,
             [(v, p, r, committed, m) for v, p, r, m in rows],
             "version int, path string, run_id string, committed_at timestamp, months map<string, string>",
         )
@@ -204,7 +206,7 @@ class Lake:
         own = self._read_or_none(self.table_path("processed_files"))
         parts = [p for p in (self.base_ledger, own) if p is not None]
         if not parts:
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+            return empty_frame(self.spark, LEDGER_SCHEMA)
         out = parts[0].select("source_file", "run_id", F.col("recorded_at").cast("timestamp"))
         for p in parts[1:]:
             out = out.unionByName(p.select("source_file", "run_id", F.col("recorded_at").cast("timestamp")))
