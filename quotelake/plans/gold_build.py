@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from quotelake.operators.gold import gold_rows, in_date_range
 from quotelake.sources.lake import Lake
 
+# Touched days are broadcast up to this many (about a century of calendar days).
+MAX_BROADCAST_DAYS = 40_000
+
 
 def build_gold(lake: Lake, silver: DataFrame | None = None) -> DataFrame:
     """Recomputes Gold from all of Silver and writes it partitioned by day; returns Gold read back.
@@ -30,14 +33,16 @@ def refresh_gold_days(lake: Lake, touched_dates: DataFrame, silver: DataFrame |
     """
     silver = lake.read_silver() if silver is None else silver
     days = touched_dates.select("date").distinct()
-    affected = silver.join(F.broadcast(days), "date", "left_semi")
+    day_count = days.count()
+    small = day_count <= MAX_BROADCAST_DAYS
+    affected = silver.join(F.broadcast(days) if small else days, "date", "left_semi")
     lake.write_gold(gold_rows(affected))
     gold = lake.read_gold()
     bounds = days.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
     if bounds["lo"] is None:
         return gold.limit(0)
     in_range = gold.where(in_date_range(bounds["lo"], bounds["hi"]))
-    return in_range.join(F.broadcast(days), "date", "left_semi").select(*gold.columns)
+    return in_range.join(F.broadcast(days) if small else days, "date", "left_semi").select(*gold.columns)
 
 
 def read_gold_range(lake: Lake, start: date | str, end: date | str) -> DataFrame:

@@ -22,6 +22,7 @@ from quotelake.functions.dates import month_label, utc_date
 from quotelake.operators.files import EmptyListingError, new_files, require_files
 from quotelake.operators.quality import quality_counts_of_typed, typed_quotes, with_validity
 from quotelake.operators.silver import upsert_silver
+from quotelake.sources.bronze import broadcastable_file_list
 from quotelake.sources.frames import literal_frame
 from quotelake.sources.lake import Lake
 
@@ -249,7 +250,8 @@ def replay_landings(spark: SparkSession, bronze, lake: Lake) -> list[LoadReport]
 
     typed = with_validity(typed_quotes(bronze.records(pending.select("source_file"))))
     valid = typed.where("valid").select("source_file", "symbol", "date", "price", "volume")
-    per_run = valid.join(F.broadcast(files.select("source_file", "run", "processed_at")), "source_file")
+    file_runs = files.select("source_file", "run", "processed_at")
+    per_run = valid.join(F.broadcast(file_runs) if broadcastable_file_list(pending) else file_runs, "source_file")
     winners = per_run.groupBy("symbol", "date", "run").agg(
         F.max(F.struct("source_file", "price", "volume", "processed_at")).alias("w")
     )
