@@ -40,7 +40,10 @@ def land_bronze(lake: Lake, responses: DataFrame, run_id: str = "landing") -> La
     api_names = [F.col(t).alias(api) for t, api in zip(("open_text", "high_text", "low_text", "close_text", "volume_text"), API_FIELDS)]
     for day in days:
         batch = staged.where(F.col("batch_date") == day).select(*api_names, "symbol", "date")
-        batch.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{lake.bronze_path}/quotes_{day}.json")
+        # One file per batch day, so a day's records tie-break inside one file as a single batch does.
+        batch.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(
+            f"{lake.bronze_path}/quotes_{day}.json"
+        )
     return LandingReport(batch_days=days, status=status)
 
 

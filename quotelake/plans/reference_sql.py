@@ -438,6 +438,52 @@ WHERE l.last_date IS NULL OR mkt.m - l.last_date > 7
 """
 
 
+# Gold after landing the responses as one Bronze file per batch day and loading them, together with
+# the unconsumed listed files, into the exported Silver.
+ALL_STAGES = (
+    "WITH landed AS ("
+    + LANDED_BATCHES.strip()
+    + """),
+all_bronze AS (
+  SELECT source_file, open_text, high_text, low_text, close_text, volume_text, symbol, date FROM bronze_quotes
+  UNION ALL
+  SELECT '01-bronze/quotes_' || batch_date || '.json/part', open_text, high_text, low_text, close_text, volume_text, symbol, date
+  FROM landed
+),
+"""
+    + TYPED_BRONZE.replace("FROM bronze_quotes", "FROM all_bronze").strip()
+    + """,
+run AS (
+  SELECT CAST(date_trunc('day', max(m)) + INTERVAL 1 DAY AS TIMESTAMP) AS run_ts FROM (
+    SELECT CAST(max(landed_at) AS TIMESTAMP) AS m FROM bronze_files
+    UNION ALL SELECT CAST(max(recorded_at) AS TIMESTAMP) FROM processed_files
+    UNION ALL SELECT CAST(max(processed_at) AS TIMESTAMP) FROM silver_quotes
+    UNION ALL SELECT CAST(max(requested_at) AS TIMESTAMP) FROM api_responses)
+),
+new_files AS (
+  SELECT DISTINCT source_file FROM bronze_files f
+  WHERE NOT EXISTS (SELECT 1 FROM processed_files p WHERE p.source_file = f.source_file)
+  UNION SELECT DISTINCT '01-bronze/quotes_' || batch_date || '.json/part' FROM landed
+),
+best AS (
+  SELECT symbol, d AS date, price, volume,
+    ROW_NUMBER() OVER (PARTITION BY symbol, d ORDER BY source_file DESC, price DESC, volume DESC) AS rn
+  FROM flagged WHERE valid AND source_file IN (SELECT source_file FROM new_files)
+),
+new_silver AS (
+  SELECT symbol, date, price, volume, (SELECT run_ts FROM run) AS processed_at FROM best WHERE rn = 1
+  UNION ALL
+  SELECT s.symbol, s.date, s.price, s.volume, CAST(s.processed_at AS TIMESTAMP)
+  FROM (SELECT DISTINCT * FROM silver_quotes) s
+  WHERE NOT EXISTS (SELECT 1 FROM best b WHERE b.rn = 1 AND b.symbol = s.symbol AND b.date = s.date)
+)
+SELECT symbol, date, avg(price) AS avg_price, max(price) AS max_price, min(price) AS min_price,
+       avg(volume) AS avg_volume, max(processed_at) AS last_pipeline_run,
+       CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, CAST(day(date) AS INTEGER) AS day
+FROM new_silver WHERE symbol IS NOT NULL AND date IS NOT NULL GROUP BY symbol, date
+"""
+)
+
 STREAMED_FILE_QUALITY = f"""
 WITH q AS ({QUALITY_PER_FILE.strip()})
 SELECT * FROM q WHERE source_file IN (SELECT source_file FROM bronze_quotes)
@@ -486,6 +532,7 @@ def reference_sql() -> dict[str, str]:
         "refresh_gold_days": GOLD_REFRESH,
         "build_marts": MARTS_BUILD,
         "full_refresh": REFRESH_EVERYTHING,
+        "run_all_stages": ALL_STAGES,
         "classify_responses": RESPONSE_LABELS,
         "flatten_payloads": RESPONSE_RECORDS,
         "land_bronze": LANDED_BATCHES,

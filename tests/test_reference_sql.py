@@ -47,6 +47,7 @@ CASES = [
     (q.response_labels, ref.RESPONSE_LABELS, False),
     (q.response_records, ref.RESPONSE_RECORDS, False),
     (q.landed_batches, ref.LANDED_BATCHES, False),
+    (q.all_stages, ref.ALL_STAGES, False),
     (q.extraction_report, ref.EXTRACTION_REPORT, False),
     (q.ledger_reconciliation, ref.LEDGER_RECONCILIATION, False),
     (q.late_landings, ref.LATE_LANDINGS, False),
