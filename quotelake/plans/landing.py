@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -33,7 +34,7 @@ def land_bronze(lake: Lake, responses: DataFrame, run_id: str = "landing") -> La
     status = classify_responses(responses).withColumn("run_id", F.lit(run_id))
     lake.append_table("response_status", status)
 
-    staging = lake.path("metadata", "landing_staging", run_id)
+    staging = lake.path("metadata", "landing_staging", f"{run_id}-{uuid.uuid4().hex[:8]}")
     landing_rows(responses).write.mode("errorifexists").partitionBy("batch_date").parquet(staging)
     staged = lake.spark.read.parquet(staging).withColumn("batch_date", F.lpad(F.col("batch_date").cast("string"), 8, "0"))
     days = [r["batch_date"] for r in staged.select("batch_date").distinct().orderBy("batch_date").collect()]

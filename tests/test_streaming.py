@@ -103,3 +103,22 @@ def test_landing_stream_lands_each_response_once(spark):
         jobs.start_landing_stream(jobs.read_response_stream(spark, source), lake, checkpoint).awaitTermination()
     landed = jobs.landed_stream_records(spark, lake).collect()
     assert_same_rows(landed, landing_rows(_responses(spark)).collect())
+
+
+def test_landing_again_replaces_the_days_batch(spark):
+    from quotelake.plans.landing import land_bronze, landed_records
+    from quotelake.sources.bronze import BronzeFolder
+
+    lake = Lake(spark, tempfile.mkdtemp(prefix="quotelake-landing-"))
+    first = land_bronze(lake, _responses(spark), run_id="first")
+    names_first = {r.source_file for r in BronzeFolder(spark, lake.root).listing().collect()}
+    land_bronze(lake, _responses(spark), run_id="second")
+    land_bronze(lake, _responses(spark))
+    land_bronze(lake, _responses(spark))
+    names_last = {r.source_file for r in BronzeFolder(spark, lake.root).listing().collect()}
+    assert first.batch_days == ["20260102", "20260103"]
+    # Each day's batch is one file, replaced on every landing under a new name, so loads see it as new.
+    assert len(names_first) == len(names_last) == 2 and names_last.isdisjoint(names_first)
+    assert landed_records(lake, first.batch_days).count() == 2
+    statuses = lake.read_table("response_status").groupBy("run_id").count().collect()
+    assert sorted((r.run_id, r["count"]) for r in statuses) == [("first", 6), ("landing", 12), ("second", 6)]
