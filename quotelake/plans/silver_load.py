@@ -83,96 +83,67 @@ def load_files(
     run_id: str | None = None,
     files: DataFrame | None = None,
     use_ledger: bool = True,
-    audit: bool = True,
-    small_file_list: bool | None = None,
-    summaries: list | None = None,
 ) -> LoadReport:
     """Loads Bronze files into Silver and returns the run's report.
 
-    ``files`` restricts the load to a given set of listed files (for example one landing day);
-    otherwise every listed file absent from the ledger is loaded. ``use_ledger=False`` loads every
-    listed file, as a first run with no ledger does. With no new files, Silver and the ledger stay
-    unchanged. An empty listing or a malformed Bronze file fails the run; the run's audit row is
-    appended in every case. ``audit=False`` skips the record counts and per-file quality table,
-    which a replay of many small runs does not need; the audit row then holds only file counts.
-    ``small_file_list`` passes an already proven bound on the file list; ``summaries`` collects the
-    audit rows for the caller to write instead of appending each one.
+    ``files`` restricts the load to a given set of listed files; otherwise every listed file absent
+    from the ledger is loaded. ``use_ledger=False`` loads every listed file, as a first run with no
+    ledger does. With no new files, Silver and the ledger stay unchanged. An empty listing or a
+    malformed Bronze file fails the run. The run's audit row is appended in every case, and the
+    per-file record counts of the consumed files go to the ``file_quality`` table.
     """
     run_id = run_id or run_id_for(run_ts)
     report = LoadReport(run_id=run_id, run_ts=run_ts)
-
-    def _append_summary(lake, report, started, started_at, error):
-        row = _summary_row(report, started, started_at, error)
-        if summaries is None:
-            write_summaries(lake, [row])
-        else:
-            summaries.append(row)
-
     started, started_at = time.time(), _now()
-    raw = None
     try:
-        if files is not None and not use_ledger and not audit:
-            todo = files
-        else:
-            listing = bronze.listing()
-            ledger = lake.read_ledger()
-            if audit:
-                report.counts["files_found"] = listing.count()
-                if report.counts["files_found"] == 0:
-                    raise EmptyListingError("No files found in Bronze")
-                report.counts["files_known"] = ledger.select("source_file").distinct().count()
-            else:
-                require_files(listing)
-            if files is not None:
-                candidates = listing.join(files.select("source_file").distinct(), "source_file", "left_semi")
-            else:
-                candidates = listing
-            todo = new_files(candidates, ledger) if use_ledger else candidates
+        listing = bronze.listing()
+        ledger = lake.read_ledger()
+        report.counts["files_found"] = listing.count()
+        if report.counts["files_found"] == 0:
+            raise EmptyListingError("No files found in Bronze")
+        report.counts["files_known"] = ledger.select("source_file").distinct().count()
+        if files is not None:
+            listing = listing.join(files.select("source_file").distinct(), "source_file", "left_semi")
+        todo = new_files(listing, ledger) if use_ledger else listing
         todo = todo.select("source_file").distinct().persist(StorageLevel.MEMORY_AND_DISK)
         report.new_files = todo
-        if audit or files is None:
-            report.counts["files_new"] = todo.count()
-        else:
-            report.counts["files_new"] = None
+        report.counts["files_new"] = todo.count()
         existing = lake.read_silver()
+        report.counts["rows_existing"] = existing.count()
         if report.counts["files_new"] == 0:
-            if audit:
-                rows = existing.count()
-                report.counts.update(rows_existing=rows, rows_extracted=0, rows_valid=0, rows_final=rows)
-            _append_summary(lake, report, started, started_at, None)
+            rows = report.counts["rows_existing"]
+            report.counts.update(rows_extracted=0, rows_valid=0, rows_final=rows)
+            write_summaries(lake, [_summary_row(report, started, started_at, None)])
             return report
 
         if files is None and not use_ledger:
             # Every listed file is loaded: the source reads its whole listing, without a name list.
-            raw = with_validity(typed_quotes(bronze.listed_records()))
+            records = bronze.listed_records()
         else:
-            raw = with_validity(typed_quotes(bronze.records(todo, small_file_list)))
-        incoming = raw.where("valid").select("source_file", "symbol", "date", "price", "volume")
-        raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
+            records = bronze.records(todo)
+        raw = with_validity(typed_quotes(records)).persist(StorageLevel.MEMORY_AND_DISK)
         incoming = raw.where("valid").select("source_file", "symbol", "date", "price", "volume")
-        if audit:
-            report.counts["rows_existing"] = existing.count()
         report.silver_version = merge_into_silver(lake, incoming, run_ts, run_id)
         lake.append_ledger(todo, run_id, run_ts)
-        if audit:
-            report.counts["rows_final"] = lake.read_silver().count()
-            seen_quality = Observation()
-            quality_rows = quality_counts_of_typed(raw, todo).withColumn("run_id", F.lit(run_id))
-            quality_rows = quality_rows.observe(
-                seen_quality, F.sum("total_records").alias("t"), F.sum("valid_records").alias("v")
-            )
-            lake.append_table("file_quality", quality_rows.coalesce(1))
-            report.counts["rows_extracted"] = int(seen_quality.get["t"] or 0)
-            report.counts["rows_valid"] = int(seen_quality.get["v"] or 0)
-            touched = incoming.select("date").distinct().withColumn("run_id", F.lit(run_id))
-            lake.append_table("touched_days", touched.coalesce(1))
-            report.touched_dates = lake.read_table("touched_days").where(F.col("run_id") == run_id).select("date")
+        report.counts["rows_final"] = lake.read_silver().count()
+
+        # Record totals ride along with the quality-table write as observed metrics.
+        seen = Observation()
+        quality_rows = quality_counts_of_typed(raw, todo).withColumn("run_id", F.lit(run_id))
+        quality_rows = quality_rows.observe(seen, F.sum("total_records").alias("t"), F.sum("valid_records").alias("v"))
+        lake.append_table("file_quality", quality_rows.coalesce(1))
+        report.counts["rows_extracted"] = int(seen.get["t"] or 0)
+        report.counts["rows_valid"] = int(seen.get["v"] or 0)
+
+        touched = incoming.select("date").distinct().withColumn("run_id", F.lit(run_id))
+        lake.append_table("touched_days", touched.coalesce(1))
+        report.touched_dates = lake.read_table("touched_days").where(F.col("run_id") == run_id).select("date")
         raw.unpersist()
         todo.unpersist()
-        _append_summary(lake, report, started, started_at, None)
+        write_summaries(lake, [_summary_row(report, started, started_at, None)])
         return report
     except Exception as exc:
-        _append_summary(lake, report, started, started_at, f"{type(exc).__name__}: {exc}"[:2000])
+        write_summaries(lake, [_summary_row(report, started, started_at, f"{type(exc).__name__}: {exc}"[:2000])])
         raise
 
 
