@@ -76,11 +76,20 @@ def upsert_silver(existing: DataFrame, incoming: DataFrame, run_ts) -> DataFrame
     return merged.select("symbol", "date", "price", "volume", "processed_at", "source_file")
 
 
-def silver_ohlcv(raw: DataFrame) -> DataFrame:
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """UNION ALL of batches aligned by column name; a column missing from a batch becomes NULL."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out
+
+
+def silver_ohlcv(raw: DataFrame, round_prices: int | None = None) -> DataFrame:
     """The open-high-low-close-volume shape: one row per (symbol, date) with a valid record.
 
     All five values come from the record with the greatest (source_file, close, volume); open, high
-    and low are typed like close but do not affect validity.
+    and low are typed like close but do not affect validity. ``round_prices`` rounds the four
+    prices half-to-even to that many decimals after the choice; by default nothing is rounded.
     """
     typed = raw.select(
         "source_file",
@@ -93,7 +102,10 @@ def silver_ohlcv(raw: DataFrame) -> DataFrame:
         parse_whole_number("volume_text").alias("volume"),
     ).where(is_valid_quote(price="close"))
     best = latest_per_key(typed, ["source_file", "close", "volume"], carry=["open", "high", "low"])
-    return best.select("symbol", "date", "open", "high", "low", "close", "volume")
+    prices = ["open", "high", "low", "close"]
+    if round_prices is not None:
+        best = best.withColumns({c: F.bround(c, round_prices) for c in prices})
+    return best.select("symbol", "date", *prices, "volume")
 
 
 def revised_quotes(valid_rows: DataFrame) -> DataFrame:

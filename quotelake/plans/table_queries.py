@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators import coverage, files, gold, marts, quality, responses, silver
-from quotelake.plans import gold_build, landing, marts_build, silver_load
+from quotelake.plans import gold_build, landing, marts_build, pipeline, silver_load
 from quotelake.schemas import GOLD_COLUMNS, SILVER_COLUMNS, SchemaError, normalized_names
 from quotelake.session import configure, work_folder
-from quotelake.sources.bronze import BronzeFolder, BronzeTable, BronzeUnion
+from quotelake.sources.bronze import BronzeTable
 from quotelake.sources.frames import literal_frame
 from quotelake.sources.lake import Lake
 from quotelake.sources.tables import LakeTables
@@ -325,10 +325,8 @@ def all_stages(spark: SparkSession, folder: str, run_ts: datetime | None = None)
     t = _tables(spark, folder)
     lake = _lake(spark, t, "all-stages")
     ts = run_ts or _run_ts(t, (t.api_responses, "requested_at"))
-    landing.land_bronze(lake, t.api_responses)
-    bronze = BronzeUnion(_bronze(t), BronzeFolder(spark, lake.root))
-    silver_load.load_files(spark, bronze, lake, ts)
-    return gold_build.build_gold(lake).select(*GOLD_COLUMNS)
+    report = pipeline.run_pipeline(spark, t.api_responses, lake, ts, history=_bronze(t))
+    return report.gold.select(*GOLD_COLUMNS)
 
 
 # ------------------------------------------------------------------ coverage

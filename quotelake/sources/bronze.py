@@ -101,14 +101,18 @@ class BronzeFolder:
 
     A file is named by its path relative to ``root``. Spark's writer names part files anew on every
     write, so a batch that is landed again shows up as new files and is loaded again.
-    Malformed JSON fails the read.
+    Malformed JSON fails the read. Files may hold JSON Lines or one JSON array per line; set
+    ``multi_line`` for pretty-printed arrays.
     """
 
-    def __init__(self, spark: SparkSession, root: str, folder: str = BRONZE_FOLDER):
+    def __init__(self, spark: SparkSession, root: str, folder: str = BRONZE_FOLDER, multi_line: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.folder = folder
         self.path = f"{self.root}/{folder}"
+        # Pretty-printed JSON arrays need multi-line parsing; JSON Lines and one-line arrays do not
+        # (multi-line parsing of JSON Lines would keep only each file's first record).
+        self.multi_line = multi_line
 
     def _relative(self, c):
         return F.concat(F.lit(self.folder + "/"), F.substring_index(c, f"/{self.folder}/", -1))
@@ -148,6 +152,7 @@ class BronzeFolder:
         raw = (
             self.spark.read.schema(BRONZE_JSON_SCHEMA)
             .option("mode", "FAILFAST")
+            .option("multiLine", str(self.multi_line).lower())
             .option("recursiveFileLookup", "true")
             .json(paths)
         )

@@ -109,3 +109,15 @@ def test_choose_incoming_prefers_greatest_file_then_price_then_volume(spark):
     df = spark.createDataFrame(rows, "source_file string, symbol string, date date, price double, volume bigint")
     r = choose_incoming(df).first()
     assert (r.source_file, r.price, r.volume) == ("f2", 1.0, 5)
+
+
+def test_ohlcv_rounds_half_to_even_only_when_asked(spark):
+    from quotelake.operators.silver import silver_ohlcv
+    from quotelake.schemas import BRONZE_RECORD_SCHEMA
+
+    rows = [("f", "252.6250", "253.8850", "251.1150", "252.1250", "100", "S", "2026-03-06")]
+    raw = spark.createDataFrame(rows, BRONZE_RECORD_SCHEMA)
+    plain = silver_ohlcv(raw).first()
+    rounded = silver_ohlcv(raw, round_prices=2).first()
+    assert (plain.open, plain.close) == (252.625, 252.125)
+    assert (rounded.open, rounded.high, rounded.low, rounded.close) == (252.62, 253.88, 251.12, 252.12)

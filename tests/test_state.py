@@ -252,3 +252,19 @@ def test_a_load_rewrites_only_the_months_it_touches(spark):
         ("BBB", "2024-03-04"): (12.0, 1),
         ("CCC", "2024-02-02"): (1.5, 0),
     }
+
+
+def test_pretty_printed_arrays_need_multi_line(spark):
+    root = tempfile.mkdtemp(prefix="quotelake-state-")
+    records = [_record(*r) for r in fixture_rows("b")]
+    write_bronze(root, "quotes_20240106_b.json", text=json.dumps(records, indent=4))
+    assert BronzeFolder(spark, root, multi_line=True).records().count() == 5
+
+
+def test_union_batches_aligns_by_name(spark):
+    from quotelake.operators.silver import union_batches
+
+    a = spark.createDataFrame([(1, "x")], "n int, s string")
+    b = spark.createDataFrame([("y",)], "s string")
+    got = {(r.n, r.s) for r in union_batches(a, b).collect()}
+    assert got == {(1, "x"), (None, "y")}
