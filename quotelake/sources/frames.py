@@ -30,15 +30,17 @@ def _literal(value, data_type: T.DataType) -> Column:
 def empty_frame(spark: SparkSession, schema) -> DataFrame:
     """An empty DataFrame with the given schema (a StructType or a DDL string)."""
     st = _schema(schema)
-    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in st.fields])
+    return spark.range(0, numPartitions=1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in st.fields])
 
 
 def literal_frame(spark: SparkSession, rows, schema) -> DataFrame:
-    """A DataFrame of a few literal rows (tuples or dicts), one single-row select per row."""
+    """A DataFrame of a few literal rows (tuples or dicts), as one partition: an inlined array of
+    row structs over a single-row range."""
     st = _schema(schema)
-    out = None
+    structs = []
     for row in rows:
         values = [row.get(f.name) for f in st.fields] if isinstance(row, dict) else list(row)
-        one = spark.range(1).select(*[_literal(v, f.dataType).alias(f.name) for v, f in zip(values, st.fields)])
-        out = one if out is None else out.unionByName(one)
-    return empty_frame(spark, st) if out is None else out
+        structs.append(F.struct(*[_literal(v, f.dataType).alias(f.name) for v, f in zip(values, st.fields)]))
+    if not structs:
+        return empty_frame(spark, st)
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
