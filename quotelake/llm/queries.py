@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.common import hashed_remainder
 from quotelake.llm.exact_dedup import exact_duplicates
+from quotelake.llm.ngram_join import similar_documents
 from quotelake.llm.packing import pack_documents
 from quotelake.llm.quality_model import fit_quality_model, score_quality
 from quotelake.llm.source_mix import serving_plan
@@ -52,3 +53,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def identical_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with identical text; the largest id of each group stays."""
     return exact_duplicates(_table(spark, folder, "documents"), keep="largest")
+
+
+def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents linked by a Jaccard similarity of 0.8 or more over five-word shingles."""
+    return similar_documents(_table(spark, folder, "documents"), width=5, percent=80)
