@@ -42,3 +42,19 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def input_splits(df: DataFrame) -> int:
     """How many tasks read the input; grows with its bytes, so group counts can follow it."""
     return max(df.rdd.getNumPartitions(), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+#: Rows of ids that may be broadcast; some 30 MB in memory.
+BROADCAST_ROWS = 1_000_000
+
+
+def keep_listed(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The documents whose id is in the one column of ``ids``.
+
+    A list of known small size is broadcast, so texts are not shuffled to find a few of them; a
+    longer one is joined by shuffle. ``ids`` is counted first and should be a stored table.
+    """
+    listed = ids.toDF("listed_id")
+    if listed.count() <= BROADCAST_ROWS:
+        listed = F.broadcast(listed)
+    return docs.join(listed, F.col(key) == F.col("listed_id"), "left_semi")

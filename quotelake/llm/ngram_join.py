@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.common import input_splits, stored, whole_text
+from quotelake.llm.common import input_splits, keep_listed, stored, whole_text
 from quotelake.llm.components import components
 from quotelake.llm.shingles import shingle_set
 
@@ -183,7 +183,7 @@ def similar_documents(docs: DataFrame, *, width: int = 5, percent: int = 80) ->
                 made = [shingle_set(t.as_py(), width).view(np.int64) for t in part.column(1)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(made, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
-    chosen = docs.select("doc_id", whole_text().cast("binary").alias("text")).join(likely.select("doc_id").distinct(), "doc_id", "left_semi")
+    chosen = keep_listed(docs.select("doc_id", whole_text().cast("binary").alias("text")), likely.select("doc_id"))
     candidates = stored(
         chosen.mapInArrow(sets, "doc_id long, shingles array<long>")
         .withColumn("class", F.struct(F.xxhash64("shingles").alias("a"), F.xxhash64(F.lit(1), "shingles").alias("b"))),

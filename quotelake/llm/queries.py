@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.common import hashed_remainder
 from quotelake.llm.exact_dedup import exact_duplicates
+from quotelake.llm.language_model import score_texts
+from quotelake.llm.license_scan import scan_licenses
+from quotelake.llm.merkle import splice_test
 from quotelake.llm.ngram_join import similar_documents
 from quotelake.llm.packing import pack_documents
 from quotelake.llm.quality_model import fit_quality_model, score_quality
@@ -58,3 +61,28 @@ def identical_texts(spark: SparkSession, folder: str) -> DataFrame:
 def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents linked by a Jaccard similarity of 0.8 or more over five-word shingles."""
     return similar_documents(_table(spark, folder, "documents"), width=5, percent=80)
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence statements of every document: places of the counted phrases and all labels found."""
+    found = scan_licenses(_table(spark, folder, "documents"))
+    labels = lambda *columns: F.array_join(F.array_sort(F.array_distinct(F.flatten(F.array(*columns)))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.first").cast("long").alias("first_word"), F.array_max("phrases.first").cast("long").alias("last_word"),
+        labels(F.col("phrases.label")).alias("base_labels"), labels(F.col("phrases.label"), F.col("detections.label")).alias("labels"),
+        F.coalesce(F.array_max(F.concat("phrases.certainty", "detections.certainty")), F.lit(0.0)).alias("score"),
+        F.size("detections").alias("n_detections"),
+    )
+
+
+def corpus_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document; a seventh of the documents is held out of training."""
+    held_out = hashed_remainder("doc_id", 7) == 2
+    scores = score_texts(_table(spark, folder, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def spliced_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document before and after an edit, and how alike they are."""
+    return splice_test(_table(spark, folder, "documents"))
