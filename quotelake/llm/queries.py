@@ -11,10 +11,12 @@ from quotelake.llm.common import hashed_remainder
 from quotelake.llm.exact_dedup import exact_duplicates
 from quotelake.llm.language_model import score_texts
 from quotelake.llm.license_scan import scan_licenses
+from quotelake.llm.line_dedup import drop_repeated_lines
 from quotelake.llm.merkle import splice_test
 from quotelake.llm.ngram_join import similar_documents
 from quotelake.llm.packing import pack_documents
 from quotelake.llm.quality_model import fit_quality_model, score_quality
+from quotelake.llm.repeated_text import remove_repeats
 from quotelake.llm.source_mix import serving_plan
 
 
@@ -86,3 +88,17 @@ def corpus_scores(spark: SparkSession, folder: str) -> DataFrame:
 def spliced_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document before and after an edit, and how alike they are."""
     return splice_test(_table(spark, folder, "documents"))
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that stand earlier in the corpus."""
+    return drop_repeated_lines(_table(spark, folder, "documents"))
+
+
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur more than once."""
+    cut = remove_repeats(_table(spark, folder, "documents"), length=200)
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        (F.size("spans") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
