@@ -8,17 +8,15 @@ from pyspark.sql import functions as F
 from quotelake.functions.dates import batch_label, utc_date
 from quotelake.schemas import API_FIELDS, SERIES_KEY
 
-# Upper bound on distinct request days in one status report: about a century of calendar days.
-MAX_BATCH_DAYS = 40_000
-
-_SERIES_SCHEMA = f"struct<`{SERIES_KEY}`: map<string, map<string, string>>>"
+# Each entry is kept as JSON text first, so one that is not an object does not void the others.
+_SERIES_SCHEMA = f"struct<`{SERIES_KEY}`: map<string, string>>"
 
 # Raw text column for each API field of a daily entry.
 _TEXT_NAMES = dict(zip(API_FIELDS, ("open_text", "high_text", "low_text", "close_text", "volume_text")))
 
 
 def _series(body):
-    """The parsed daily series of a body: date -> field -> text, or NULL."""
+    """The daily series of a body: date -> JSON text of its entry, or NULL."""
     return F.from_json(body, _SERIES_SCHEMA)[SERIES_KEY]
 
 
@@ -31,14 +29,15 @@ def last_entries(entries):
     reduced to their last occurrence.
 
     JSON objects may repeat a key and the parser keeps every occurrence in order, so an entry
-    survives only when no later entry has the same key. Pass a column holding the entries, not the
+    survives only when no later entry has the same key. Bodies without repeats skip that test. Pass a column holding the entries, not the
     parsing expression: the lambda refers to it for every element. Bodies are small, so this stays
     a per-row expression with no shuffle.
     """
-    return F.filter(
+    keys = F.transform(entries, lambda e: e["key"])
+    return F.when(F.size(F.array_distinct(keys)) == F.size(entries), entries).otherwise(F.filter(
         entries,
         lambda e, i: ~F.exists(_later_entries(entries, i), lambda x: x["key"] == e["key"]),
-    )
+    ))
 
 
 def response_status(body="body"):
@@ -46,8 +45,10 @@ def response_status(body="body"):
     daily-series key) or ``ok`` (anything else, even an empty series)."""
     body = F.col(body) if isinstance(body, str) else body
     keys = F.json_object_keys(body)
+    # Inside brackets, text after the object makes the whole array invalid.
+    alone = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string, string>>")) == 1
     return (
-        F.when(body.isNull() | keys.isNull(), "error")
+        F.when(body.isNull() | keys.isNull() | ~F.coalesce(alone, F.lit(False)), "error")
         .when(F.array_contains(keys, SERIES_KEY), "ok")
         .otherwise("no_series")
     )
@@ -55,7 +56,10 @@ def response_status(body="body"):
 
 def with_entries(responses: DataFrame) -> DataFrame:
     """Adds ``_entries``: the parsed daily series as an array of key/value structs, parsed once."""
-    return responses.withColumn("_entries", F.map_entries(_series("body")))
+    entries = F.transform(F.map_entries(_series("body")), lambda e: F.struct(
+        e["key"].alias("key"), F.from_json(e["value"], "map<string, string>").alias("value")
+    ))
+    return responses.withColumn("_entries", F.when(response_status("body") == "ok", entries))
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -102,8 +106,8 @@ def extraction_status(watchlist: DataFrame, classified: DataFrame) -> DataFrame:
     """Per active watchlist symbol and batch day: ok, no_series, error, or missing when no response.
 
     ``classified`` holds symbol, requested_at and status per response. The symbol-by-day grid is
-    the output itself. Its day side is the sorted set of distinct request days, bounded by the
-    calendar and checked, computed once as a scalar subquery and unnested per symbol.
+    the output itself. Its day side is the sorted set of distinct request days, computed once as a
+    scalar subquery and unnested per symbol.
     """
     per_day = classified.select("symbol", utc_date("requested_at").alias("batch_date"), "status")
     counts = per_day.groupBy("symbol", "batch_date").agg(
@@ -111,9 +115,6 @@ def extraction_status(watchlist: DataFrame, classified: DataFrame) -> DataFrame:
         F.max(F.when(F.col("status") == "ok", 1)).alias("_ok"),
         F.max(F.when(F.col("status") == "no_series", 1)).alias("_no_series"),
     )
-    day_count = per_day.select("batch_date").distinct().count()
-    if day_count > MAX_BATCH_DAYS:
-        raise ValueError(f"{day_count} batch days exceed the bound of {MAX_BATCH_DAYS}")
     days = per_day.select(F.array_sort(F.collect_set("batch_date"))).scalar()
     active = watchlist.where(F.col("active")).select("symbol").distinct()
     grid = active.select("symbol", F.explode(days).alias("batch_date"))

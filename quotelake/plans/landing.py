@@ -35,8 +35,10 @@ def land_bronze(lake: Lake, responses: DataFrame, run_id: str = "landing") -> La
     lake.append_table("response_status", status)
 
     staging = lake.path("metadata", "landing_staging", f"{run_id}-{uuid.uuid4().hex[:8]}")
-    landing_rows(responses).write.mode("errorifexists").partitionBy("batch_date").parquet(staging)
-    staged = lake.spark.read.parquet(staging).withColumn("batch_date", F.lpad(F.col("batch_date").cast("string"), 8, "0"))
+    rows = landing_rows(responses)
+    rows.write.mode("errorifexists").partitionBy("batch_date").parquet(staging)
+    # With a declared schema, a day without any usable response stages no rows and lands no batch.
+    staged = lake.spark.read.schema(rows.schema).parquet(staging)
     days = [r["batch_date"] for r in staged.select("batch_date").distinct().orderBy("batch_date").collect()]
     api_names = [F.col(t).alias(api) for t, api in zip(("open_text", "high_text", "low_text", "close_text", "volume_text"), API_FIELDS)]
     for day in days:

@@ -124,7 +124,6 @@ def load_files(
         raw = with_validity(typed_quotes(records)).persist(StorageLevel.MEMORY_AND_DISK)
         incoming = raw.where("valid").select("source_file", "symbol", "date", "price", "volume")
         report.silver_version = merge_into_silver(lake, incoming, run_ts, run_id)
-        lake.append_ledger(todo, run_id, run_ts)
         report.counts["rows_final"] = lake.read_silver().count()
 
         # Record totals ride along with the quality-table write as observed metrics.
@@ -138,12 +137,14 @@ def load_files(
         touched = incoming.select("date").distinct().withColumn("run_id", F.lit(run_id))
         lake.append_table("touched_days", touched.coalesce(1))
         report.touched_dates = lake.read_table("touched_days").where(F.col("run_id") == run_id).select("date")
+        # Last, so that a run that fails before this point is repeated with all of its records.
+        lake.append_ledger(todo, run_id, run_ts)
         raw.unpersist()
         todo.unpersist()
         write_summaries(lake, [_summary_row(report, started, started_at, None)])
         return report
     except Exception as exc:
-        write_summaries(lake, [_summary_row(report, started, started_at, f"{type(exc).__name__}: {exc}"[:2000])])
+        write_summaries(lake, [_summary_row(report, started, started_at, f"{type(exc).__name__}: {exc}")])
         raise
 
 

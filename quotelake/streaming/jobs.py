@@ -15,6 +15,7 @@ from quotelake.operators.responses import landing_rows, response_status
 from quotelake.schemas import API_FIELDS, BRONZE_RECORD_SCHEMA, RESPONSE_SCHEMA
 from quotelake.sources.bronze import text_records
 from quotelake.plans.silver_load import merge_into_silver
+from quotelake.sources.frames import literal_frame
 from quotelake.sources.lake import Lake
 from quotelake.streaming.counts import final_group_counts, start_group_counts
 
@@ -38,6 +39,21 @@ def read_response_stream(spark: SparkSession, path: str, max_files_per_trigger:
     return reader.parquet(path)
 
 
+def first_start(lake: Lake, checkpoint: str, run_ts: datetime, run_id: str) -> tuple[datetime, str]:
+    """The run time and id under which the stream of this checkpoint first started.
+
+    A restarted stream goes on as the same run: files it has read in part stay its own, and the
+    rows it wrote before keep competing by file name with those still to come.
+    """
+    known = lake.read_table("stream_runs")
+    saved = known.where(F.col("checkpoint") == checkpoint).first() if known is not None else None
+    if saved:
+        return saved["run_ts"], saved["run_id"]
+    row = (checkpoint, run_id, run_ts)
+    lake.append_table("stream_runs", literal_frame(lake.spark, [row], "checkpoint string, run_id string, run_ts timestamp"))
+    return run_ts, run_id
+
+
 def start_silver_stream(records: DataFrame, lake: Lake, run_ts: datetime, run_id: str, checkpoint: str) -> StreamingQuery:
     """Loads a stream of Bronze records into Silver, one new snapshot per micro-batch.
 
@@ -46,8 +62,10 @@ def start_silver_stream(records: DataFrame, lake: Lake, run_ts: datetime, run_id
     each batch's rows by (source_file, price, volume); the final Silver is therefore the same however
     the files are split into micro-batches, and replaying a batch changes nothing. After each
     snapshot the batch's files are appended to the ledger once. The query drains what is available
-    and stops; its checkpoint remembers the consumed files across restarts.
+    and stops; its checkpoint remembers the consumed files across restarts, and the run time and id
+    of its first start hold for all later ones.
     """
+    run_ts, run_id = first_start(lake, checkpoint, run_ts, run_id)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
