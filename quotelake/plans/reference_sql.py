@@ -1,7 +1,7 @@
 """Reference SQL, for DuckDB, of what the table queries return.
 
 Each constant is one SELECT over views named like the exported tables (``bronze_quotes``,
-``bronze_files``, ``processed_files``, ``silver_quotes``, ``api_responses``, ``watchlist``). They
+``bronze_files``, ``processed_files``, ``silver_quotes``, ``silver_files``, ``api_responses``, ``watchlist``). They
 state the results independently of the Spark plans and serve as test oracles. Timestamps are read in
 UTC (``SET TimeZone = 'UTC'``). Jobs that take a run time use the default one: midnight UTC after
 the latest landing, ledger and Silver time.
@@ -496,6 +496,85 @@ SELECT CAST(CAST(requested_at AS TIMESTAMP) AS DATE) AS batch_date, status,
 FROM parsed GROUP BY ALL
 """
 
+SILVER_GROWTH = r"""
+WITH sizes AS (
+  SELECT c.committed_at, CAST(sum(f.record_count) FILTER (
+      WHERE f.committed_at <= c.committed_at AND (f.replaced_at IS NULL OR f.replaced_at > c.committed_at)) AS BIGINT) AS row_count
+  FROM (SELECT DISTINCT committed_at FROM silver_files WHERE committed_at IS NOT NULL) c CROSS JOIN silver_files f
+  GROUP BY 1
+),
+grown AS (SELECT *, row_count - lag(row_count, 1, 0) OVER (ORDER BY committed_at) AS added_rows FROM sizes)
+SELECT DISTINCT f.run_id, CAST(f.committed_at AS TIMESTAMP) AS committed_at, row_count, added_rows
+FROM silver_files f JOIN grown USING (committed_at)
+"""
+
+REMOVABLE_SILVER_FILES = r"""
+WITH kept AS (
+  SELECT DISTINCT committed_at AS taken_at FROM silver_files WHERE committed_at IS NOT NULL ORDER BY taken_at DESC LIMIT 10
+)
+SELECT data_file, size_bytes, CASE WHEN committed_at IS NULL THEN 'crashed' ELSE 'expired' END AS reason
+FROM silver_files f
+WHERE CASE WHEN committed_at IS NULL THEN written_at < (SELECT max(taken_at) FROM kept)
+      ELSE NOT EXISTS (SELECT 1 FROM kept WHERE taken_at >= f.committed_at AND (f.replaced_at IS NULL OR f.replaced_at > taken_at)) END
+"""
+
+OUTDATED_LOADS = f"""
+WITH {TYPED_BRONZE},
+rewritten AS (
+  SELECT source_file FROM bronze_files f
+  WHERE EXISTS (SELECT 1 FROM processed_files p WHERE p.source_file = f.source_file)
+    AND NOT EXISTS (SELECT 1 FROM processed_files p WHERE p.source_file = f.source_file AND p.recorded_at >= f.landed_at)
+),
+best AS (
+  SELECT source_file, symbol, d, price, volume,
+    ROW_NUMBER() OVER (PARTITION BY source_file, symbol, d ORDER BY price DESC, volume DESC) AS rn
+  FROM flagged WHERE valid AND source_file IN (FROM rewritten)
+)
+SELECT b.source_file, b.symbol, b.d AS date, b.price AS file_price, b.volume AS file_volume,
+       s.price AS silver_price, s.volume AS silver_volume, CAST(s.processed_at AS TIMESTAMP) AS silver_processed_at
+FROM best b LEFT JOIN silver_quotes s ON s.symbol = b.symbol AND s.date = b.d
+WHERE rn = 1 AND (s.price IS DISTINCT FROM b.price OR s.volume IS DISTINCT FROM b.volume)
+"""
+
+SILVER_RECONCILIATION = f"""
+WITH {TYPED_BRONZE},
+runs AS (SELECT run_id, row_number() OVER (ORDER BY min(recorded_at), run_id) AS place FROM processed_files GROUP BY run_id),
+best AS (
+  SELECT source_file, symbol, d AS date, price, volume,
+    ROW_NUMBER() OVER (PARTITION BY symbol, d ORDER BY place DESC, source_file DESC, price DESC, volume DESC) AS rn
+  FROM flagged JOIN processed_files USING (source_file) JOIN runs USING (run_id) WHERE valid
+)
+SELECT symbol, date,
+       CASE WHEN s.price IS NULL THEN 'missing' WHEN e.price IS NULL THEN 'unexplained' ELSE 'different' END AS problem,
+       e.price AS expected_price, e.volume AS expected_volume, e.source_file, s.price AS silver_price, s.volume AS silver_volume
+FROM (FROM best WHERE rn = 1) e FULL JOIN silver_quotes s USING (symbol, date)
+WHERE s.price IS DISTINCT FROM e.price OR s.volume IS DISTINCT FROM e.volume
+"""
+
+OUTLYING_PRICES = f"""
+WITH silver AS ({BACKFILL.strip()}),
+placed AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date) AS n FROM silver),
+near AS (
+  SELECT a.symbol, a.date, a.price, list_sort(list(b.price)) AS p
+  FROM placed a JOIN placed b ON a.symbol = b.symbol AND b.n BETWEEN a.n - 5 AND a.n + 5 AND b.n <> a.n
+  GROUP BY ALL
+),
+typical AS (SELECT symbol, date, price, (p[(len(p) + 1) // 2] + p[len(p) // 2 + 1]) / 2 AS typical_price FROM near)
+SELECT * FROM typical WHERE price > 2 * typical_price OR price < typical_price / 2
+"""
+
+RISK_BY_SYMBOL = r"""
+WITH daily AS (
+  SELECT symbol, date, price / lag(price) OVER w - 1 AS r, price / max(price) OVER w - 1 AS fall
+  FROM silver_quotes WHERE price > 0 AND isfinite(price) WINDOW w AS (PARTITION BY symbol ORDER BY date)
+),
+market AS (SELECT date, avg(r) AS m FROM daily GROUP BY date)
+SELECT symbol, count(r) AS returns, stddev_samp(r) AS volatility, min(fall) AS max_drawdown,
+       CASE WHEN count(r) > 1 AND min(m) FILTER (r IS NOT NULL) < max(m) FILTER (r IS NOT NULL)
+            THEN covar_samp(r, m) / var_samp(m) FILTER (r IS NOT NULL) END AS beta
+FROM daily JOIN market USING (date) GROUP BY symbol
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL keyed by the name each query is registered under."""
@@ -542,4 +621,10 @@ def reference_sql() -> dict[str, str]:
         "revised_quotes": REVISIONS,
         "symbol_coverage": COVERAGE_BY_SYMBOL,
         "watchlist_gaps": LAGGING_WATCHLIST,
+        "silver_history": SILVER_GROWTH,
+        "expire_snapshots": REMOVABLE_SILVER_FILES,
+        "stale_files": OUTDATED_LOADS,
+        "reconcile_silver": SILVER_RECONCILIATION,
+        "price_spikes": OUTLYING_PRICES,
+        "risk_metrics": RISK_BY_SYMBOL,
     }

@@ -1,8 +1,8 @@
 """Every report and job of the library, run over the lake's tables exported into one folder.
 
 Each function takes a Spark session and the folder holding the tables (``bronze_quotes``,
-``bronze_files``, ``processed_files``, ``silver_quotes``, ``api_responses``, ``watchlist``, one
-Parquet dataset each) and returns a DataFrame. Reports only read. Jobs write into a new lake under
+``bronze_files``, ``processed_files``, ``silver_quotes``, ``silver_files``, ``api_responses``,
+``watchlist``, one Parquet dataset each) and returns a DataFrame. Reports only read. Jobs write into a new lake under
 the session's shared checkpoint folder, taking the exported Silver and ledger as its starting
 state, and return what they wrote, read back from storage.
 """
@@ -14,7 +14,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.operators import coverage, files, gold, marts, quality, responses, silver
+from quotelake.operators import audits, coverage, files, gold, marts, quality, responses, risk, silver
 from quotelake.plans import gold_build, landing, marts_build, pipeline, silver_load
 from quotelake.schemas import GOLD_COLUMNS, SILVER_COLUMNS, SchemaError, normalized_names
 from quotelake.session import configure, work_folder
@@ -343,6 +343,41 @@ def lagging_watchlist(spark: SparkSession, folder: str, lag_days: int = 7) -> Da
     return coverage.watchlist_gaps(t.watchlist, t.silver_quotes, lag_days)
 
 
+# ------------------------------------------------------------------ audits and risk
+
+
+def silver_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Every committed Silver snapshot with its run, commit time and row count."""
+    return audits.snapshot_history(_tables(spark, folder).silver_files)
+
+
+def removable_silver_files(spark: SparkSession, folder: str, keep: int = 10) -> DataFrame:
+    """Silver data files that can be deleted without harm to the ``keep`` newest snapshots."""
+    return audits.removable_files(_tables(spark, folder).silver_files, keep)
+
+
+def outdated_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of files rewritten after consumption whose values differ from Silver."""
+    t = _tables(spark, folder)
+    return audits.stale_records(t.bronze_files, t.processed_files, t.bronze_quotes, t.silver_quotes)
+
+
+def silver_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Symbol-days whose Silver row is not what the recorded load runs should have produced."""
+    t = _tables(spark, folder)
+    return audits.reconcile_silver(t.processed_files, t.bronze_quotes, t.silver_quotes)
+
+
+def outlying_prices(spark: SparkSession, folder: str, reach: int = 5, factor: float = 2) -> DataFrame:
+    """Prices of a Silver rebuilt from all of Bronze that are far off the symbol's neighbouring days."""
+    return risk.price_spikes(backfill(spark, folder), reach, factor)
+
+
+def risk_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
+    """Volatility, deepest fall and sensitivity to the market of every symbol."""
+    return risk.risk_metrics(_tables(spark, folder).silver_quotes)
+
+
 # ------------------------------------------------------------------ streams
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-LAKE_TABLES = ("bronze_quotes", "bronze_files", "processed_files", "silver_quotes", "api_responses", "watchlist")
+LAKE_TABLES = (
+    "bronze_quotes", "bronze_files", "processed_files", "silver_quotes", "silver_files", "api_responses", "watchlist"
+)
 
 
 def table_path(folder: str, name: str) -> str:

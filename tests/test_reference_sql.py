@@ -54,6 +54,12 @@ CASES = [
     (q.revisions, ref.REVISIONS, False),
     (q.coverage_by_symbol, ref.COVERAGE_BY_SYMBOL, False),
     (q.lagging_watchlist, ref.LAGGING_WATCHLIST, False),
+    (q.silver_growth, ref.SILVER_GROWTH, False),
+    (q.removable_silver_files, ref.REMOVABLE_SILVER_FILES, False),
+    (q.outdated_loads, ref.OUTDATED_LOADS, False),
+    (q.silver_reconciliation, ref.SILVER_RECONCILIATION, False),
+    (q.outlying_prices, ref.OUTLYING_PRICES, False),
+    (q.risk_by_symbol, ref.RISK_BY_SYMBOL, False),
 ]
 
 
