@@ -2,8 +2,8 @@
 
 The winner of a key is chosen with one grouped ``max`` over a struct whose fields are the
 tie-break order. That is a single shuffle with map-side partial aggregation, so a symbol that holds
-a large share of all rows is reduced on every map task before it is shuffled, and no key's rows
-ever have to be sorted together in one task.
+a large share of all rows is reduced on every map task before it is shuffled. Each task sorts its own
+rows by key to do so.
 """
 
 from __future__ import annotations
