@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from quotelake.llm.common import stored
 
 
-def _lower(edges: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Points every listed neighbour, and the node itself, at the smallest of them."""
-    least = neighbours.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("root"))
-    return neighbours.join(least, "u").select("u", "v", "root")
+def _state(links: DataFrame) -> tuple:
+    """A count and checksum that tell two tables of links apart."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 
 
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it is connected with, for every node of ``edges``.
 
-    ``edges`` has two columns of ids. Neighbourhoods are turned into stars around their smallest
-    node, first towards larger neighbours and then towards smaller ones, until nothing changes; the
-    number of passes grows with the logarithm of the longest path. Each pass only groups and joins
-    edges, and is written out, so the driver sees counts and nothing else.
+    ``edges`` has two columns of ids. Every link points from a larger node to a smaller one. A pass
+    leaves each node one link, to its smallest neighbour, hooks its other neighbours to that one too,
+    and lets all of them skip to where that neighbour itself points; passes end when nothing changes.
+    Links never grow in number, each skip halves the way to the root, and every pass is written out,
+    so the driver sees counts and nothing else.
     """
     a, b = edges.columns
     links = stored(
@@ -28,21 +28,15 @@ def components(edges: DataFrame) -> DataFrame:
         .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(),
         "edges",
     )
-    state = None
-    while True:
-        both = links.union(links.select(F.col("v"), F.col("u")))
-        large = _lower(links, both).filter("v > u").select(F.col("v").alias("u"), F.col("root").alias("v"))
-        large = large.union(_lower(links, both).filter("root < u").select("u", F.col("root").alias("v"))).distinct()
-        small = _lower(large, large)
-        links = stored(
-            small.filter("v != root").select(F.col("v").alias("u"), F.col("root").alias("v"))
-            .union(small.select("u", F.col("root").alias("v"))).distinct(),
-            "edges",
+    before, now = None, _state(links)
+    while now != before:
+        least = links.groupBy("u").agg(F.min("v").alias("least"))
+        hooked = links.join(least, "u").select(
+            F.when(F.col("v") == F.col("least"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("least").alias("via")
         )
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
+        skipped = hooked.join(least.toDF("via", "beyond"), "via", "left")
+        links = stored(skipped.select("u", F.coalesce("beyond", "via").alias("v")).distinct(), "edges")
+        before, now = now, _state(links)
     return links.select(F.col("u").alias("node"), F.col("v").alias("root")).union(
         links.select(F.col("v"), F.col("v")).distinct()
     )
