@@ -28,6 +28,8 @@ PIECE = 1 << 19
 POSITION = np.uint64((1 << 20) - 1)
 #: Surroundings that are sorted together.
 BATCH = 2000
+#: Surroundings that a task remembers, so as to pass on the bytes of copies only once.
+REMEMBERED = 500_000
 
 
 def named_strings(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -36,10 +38,13 @@ def named_strings(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.
     for at in range(0, len(text) - length + 1, PIECE):
         part = text[at : at + PIECE + length - 1]
         words = np.ndarray((len(part) - 7,), "<u8", part, strides=(1,))
-        hashes = words[: len(part) - NAMED + 1].copy()
+        # Each word is spread once and serves the four strings that it is a part of.
+        words, size = spread(words), len(part) - NAMED + 1
+        hashes = words[:size].copy()
         for k in range(8, NAMED, 8):
-            hashes = spread(hashes) * BASE + words[k : len(part) - NAMED + 1 + k]
-        hashes = spread(hashes)
+            hashes *= BASE
+            hashes += words[k : size + k]
+        hashes = (hashes ^ (hashes >> np.uint64(32))) * BASE
         keys = (hashes & ~POSITION) | np.arange(len(hashes), dtype=np.uint64)
         # Smallest key of every `width` neighbours, from running minima of blocks in both directions.
         width = length - NAMED + 1
@@ -59,8 +64,9 @@ def named_strings(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.
 def repeated_windows(groups: np.ndarray, before: np.ndarray, parts: list[bytes], length: int) -> list[np.ndarray]:
     """Per part, which of its windows also stand in another part of its group.
 
-    Windows are sorted by the bytes they start with, eight at a time; after each step only those
-    that still have an equal go on.
+    Windows are sorted by the bytes they start with, eight at a time. Windows equal so far stand
+    together; they are sorted again only where their next bytes differ, and those without an equal
+    drop out.
     """
     flat = b"".join(parts)
     words = np.ndarray((len(flat) - 7,), ">u8", flat, strides=(1,))
@@ -70,12 +76,16 @@ def repeated_windows(groups: np.ndarray, before: np.ndarray, parts: list[bytes],
     start = np.repeat(np.cumsum([0, *map(len, parts[:-1])]), windows) + inside
     # Equal windows have their named string at the same place.
     alike = groups[part] * (2 * length) + before[part] - inside
-    alive = np.arange(len(part))
+    alive = np.argsort(alike, kind="stable")
     for k in [*range(0, length - 7, 8), length - 8]:
-        order = np.lexsort((words[start[alive] + k], alike[alive]))
-        alive = alive[order]
-        word, group = words[start[alive] + k], alike[alive]
-        new = np.concatenate([[True], (word[1:] != word[:-1]) | (group[1:] != group[:-1])])
+        word, group = words[start[alive] + k].astype(np.uint64), alike[alive]
+        first = np.concatenate([[True], group[1:] != group[:-1]])
+        heads = np.flatnonzero(first)
+        differs = ~first & np.concatenate([[False], word[1:] != word[:-1]])
+        mixed = np.flatnonzero(np.repeat(np.logical_or.reduceat(differs, heads), np.diff(heads, append=len(alive))))
+        order = mixed[np.lexsort((word[mixed], group[mixed]))]
+        alive[mixed], word[mixed] = alive[order], word[order]
+        new = first | np.concatenate([[False], word[1:] != word[:-1]])
         number = np.cumsum(new) - 1
         keep = np.bincount(number)[number] > 1
         alike[alive] = number
@@ -107,31 +117,44 @@ def remove_repeats(docs: DataFrame, *, length: int = 200) -> DataFrame:
     """
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().cast("binary").alias("text"))
 
+    def names(text: bytes) -> np.ndarray:
+        """Distinct named strings of a text, those that it names more than once listed twice."""
+        found, counts = np.unique(named_strings(text, length)[0].view(np.int64), return_counts=True)
+        return np.concatenate([found, found[counts > 1]])
+
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [named_strings(x.as_py(), length)[0].view(np.int64) for x in batch.column(1)]
+            found = [names(x.as_py()) for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "named"])
 
     named = texts.filter(F.length("text") >= length).mapInArrow(name, "doc_id long, named array<long>").select("doc_id", F.explode("named").alias("named"))
     named = stored(named, "named-strings")
     twice = named.groupBy("named").count().filter("count > 1").select("named")
-    listed = named.distinct().join(twice, "named").groupBy("doc_id").agg(F.collect_list("named").alias("named"))
+    listed = named.join(twice, "named").groupBy("doc_id").agg(F.collect_list("named").alias("named"))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[bytes] = set()
         for batch in batches:
             for doc, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 text = text.as_py()
                 hashes, place, first, last = named_strings(text, length)
                 rows = np.flatnonzero(np.isin(hashes.view(np.int64), wanted.values.to_numpy()))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(rows), doc)), pa.array(first[rows]), pa.array(place[rows] - first[rows]),
-                    pa.array([text[p : p + NAMED] for p in place[rows]], pa.binary()),
-                    pa.array([text[a : b + length] for a, b in zip(first[rows], last[rows])], pa.binary()),
-                ], ["doc_id", "first", "before", "named", "part"])
+                before = place[rows] - first[rows]
+                parts = [text[a : b + length] for a, b in zip(first[rows], last[rows])]
+                keys = [hashlib.md5(b"%d:" % n + part).digest() for n, part in zip(before, parts)]
+                for i, key in enumerate(keys):
+                    if key in seen:
+                        parts[i] = None
+                    seen.add(key)
+                if len(seen) > REMEMBERED:
+                    seen.clear()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(rows), doc)), pa.array(first[rows]), pa.array(keys, pa.binary()), pa.array(before), pa.array(parts, pa.binary())],
+                    ["doc_id", "first", "key", "before", "part"],
+                )
 
     parts = stored(
-        texts.join(listed, "doc_id").mapInArrow(surroundings, "doc_id long, first long, before long, named binary, part binary")
-        .withColumn("key", F.unhex(F.md5(F.concat(F.col("before").cast("string").cast("binary"), F.lit(b":"), "part")))),
+        texts.join(listed, "doc_id").mapInArrow(surroundings, "doc_id long, first long, key binary, before long, part binary"),
         "surroundings",
     )
 
@@ -152,7 +175,10 @@ def remove_repeats(docs: DataFrame, *, length: int = 200) -> DataFrame:
                 rows.append(row)
         yield resolve(rows)
 
-    distinct = parts.groupBy("named", "before", "part", "key").agg(F.count("*").alias("copies"))
+    distinct = (
+        parts.groupBy("key").agg(F.count("*").alias("copies"), F.max("before").alias("before"), F.max("part").alias("part"))
+        .select(F.substring("part", F.col("before").cast("int") + 1, F.lit(NAMED)).alias("named"), "before", "part", "key", "copies")
+    )
     runs = (
         distinct.repartitionByRange(input_splits(docs), "named").sortWithinPartitions("named")
         .mapInArrow(sort, "key binary, runs array<long>").filter(F.size("runs") > 0)
