@@ -11,6 +11,7 @@ Equal named strings share a bucket, so no comparison crosses a border.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -117,6 +118,14 @@ def remove_repeats(docs: DataFrame, *, length: int = 200) -> DataFrame:
     """
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().cast("binary").alias("text"))
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            small = [zlib.compress(x.as_py(), 1) for x in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(small, pa.binary())], ["doc_id", "packed"])
+
+    # Whole texts are shuffled twice, which takes most of the disk, so they travel compressed.
+    packed = texts.mapInArrow(pack, "doc_id long, packed binary")
+
     def names(text: bytes) -> np.ndarray:
         """Distinct named strings of a text, those that it names more than once listed twice."""
         found, counts = np.unique(named_strings(text, length)[0].view(np.int64), return_counts=True)
@@ -136,7 +145,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 200) -> DataFrame:
         seen: set[bytes] = set()
         for batch in batches:
             for doc, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                text = text.as_py()
+                text = zlib.decompress(text.as_py())
                 hashes, place, first, last = named_strings(text, length)
                 rows = np.flatnonzero(np.isin(hashes.view(np.int64), wanted.values.to_numpy()))
                 before = place[rows] - first[rows]
@@ -154,7 +163,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 200) -> DataFrame:
                 )
 
     parts = stored(
-        texts.join(listed, "doc_id").mapInArrow(surroundings, "doc_id long, first long, key binary, before long, part binary"),
+        packed.join(listed, "doc_id").mapInArrow(surroundings, "doc_id long, first long, key binary, before long, part binary"),
         "surroundings",
     )
 
@@ -191,9 +200,11 @@ def remove_repeats(docs: DataFrame, *, length: int = 200) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, kept = [], []
+            sizes, spans, kept = [], [], []
             for text, runs in zip(batch.column(1), batch.column(2)):
-                text, cover = text.as_py(), np.zeros(len(text.as_py()) + 1, np.int64)
+                text = zlib.decompress(text.as_py())
+                cover = np.zeros(len(text) + 1, np.int64)
+                sizes.append(len(text))
                 if runs.is_valid:
                     ends = runs.values.to_numpy()
                     np.add.at(cover, ends[::2], 1)
@@ -203,8 +214,8 @@ def remove_repeats(docs: DataFrame, *, length: int = 200) -> DataFrame:
                 spans.append(edges)
                 kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes())
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([len(x.as_py()) for x in batch.column(1)], pa.int64()),
+                batch.column(0), pa.array(sizes, pa.int64()),
                 pa.array(spans, pa.list_(pa.int64())), pa.array(kept, pa.binary()),
             ], ["doc_id", "n_bytes", "spans", "kept"])
 
-    return texts.join(removed, "doc_id", "left").mapInArrow(cut, "doc_id long, n_bytes long, spans array<long>, kept binary")
+    return packed.join(removed, "doc_id", "left").mapInArrow(cut, "doc_id long, n_bytes long, spans array<long>, kept binary")
