@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from quotelake.llm.common import stored, whole_text
 
 
-def drop_repeated_lines(docs: DataFrame, *, min_words: int = 5) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """One row per document with its text less the lines that occur earlier.
 
     Columns: ``doc_id``, ``kept_text``, ``n_lines``, ``n_removed`` and ``removed``, an array of
     structs ``start``, ``end`` (characters of the original text, line feed included) and ``first_id``
     (the document that keeps the line).
 
-    Lines are compared in lower case with white space runs as one blank; lines of fewer than
-    ``min_words`` words always stay. The first occurrence is the one in the smallest id, then the
+    Lines are compared in lower case with white space runs as one blank, however short they are;
+    only blank lines always stay. The first occurrence is the one in the smallest id, then the
     smallest offset. Digests are grouped with map-side minima, so a line that a third of all
     documents share is one row per task. Null texts are empty. Rows need distinct ids.
     """
@@ -24,7 +24,7 @@ def drop_repeated_lines(docs: DataFrame, *, min_words: int = 5) -> DataFrame:
     pieces = F.split(text, "\n", -1)
     lines = docs.select("doc_id", F.posexplode(pieces).alias("line", "body")).select(
         "doc_id", "line", F.lower(F.trim(F.regexp_replace("body", r"\s+", " "))).alias("body")
-    ).filter(F.length("body") - F.length(F.replace("body", F.lit(" "), F.lit(""))) >= min_words - 1)
+    ).filter("body != ''")
     units = stored(lines.select("doc_id", "line", F.unhex(F.md5(F.col("body").cast("binary"))).alias("digest")), "line-digests")
     first = units.groupBy("digest").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).filter("n > 1")
     later = (

@@ -6,8 +6,14 @@ def test_first_occurrence_stays_and_offsets_are_kept(spark):
     line = "a line of five words"
     rows = [(3, f"top\n{line}\nend"), (1, f"{line}\nshort"), (2, f"A  line of five\twords\nshort\n{line}"), (4, None), (5, ""), (6, "short")]
     got = {r.doc_id: r for r in drop_repeated_lines(documents(spark, rows)).collect()}
-    assert {d: r.kept_text for d, r in got.items()} == {1: f"{line}\nshort", 2: "short", 3: "top\nend", 4: "", 5: "", 6: "short"}
+    assert {d: r.kept_text for d, r in got.items()} == {1: f"{line}\nshort", 2: "", 3: "top\nend", 4: "", 5: "", 6: ""}
     texts = dict(rows)
     assert [texts[3][x.start : x.end] for x in got[3].removed] == [f"{line}\n"] and got[3].removed[0].first_id == 1
-    assert [texts[2][x.start : x.end] for x in got[2].removed] == ["A  line of five\twords\n", line] and got[2].n_removed == 2
+    assert [texts[2][x.start : x.end] for x in got[2].removed] == ["A  line of five\twords\n", "short\n", line] and got[2].n_removed == 3
     assert drop_repeated_lines(documents(spark, [])).count() == 0
+
+
+def test_lines_without_blanks_are_removed_and_blank_lines_stay(spark):
+    rows = [(1, "one\n\n日本語の長い段落"), (2, "new\n\nOne\n日本語の長い段落\n\nend")]
+    got = {r.doc_id: r.kept_text for r in drop_repeated_lines(documents(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: "new\n\n\nend"}
