@@ -17,3 +17,15 @@ def test_lines_without_blanks_are_removed_and_blank_lines_stay(spark):
     rows = [(1, "one\n\n日本語の長い段落"), (2, "new\n\nOne\n日本語の長い段落\n\nend")]
     got = {r.doc_id: r.kept_text for r in drop_repeated_lines(documents(spark, rows)).collect()}
     assert got == {1: rows[0][1], 2: "new\n\n\nend"}
+
+
+def test_sentences_are_found_inside_longer_and_changed_lines(spark):
+    rows = [
+        (1, "It rained all day. Nobody came! 雨が降った。誰も来なかった。"),
+        (2, "First of all, hello. It rained  all day. Somebody came!\nNobody came! It rained all day.\n晴れた。誰も来なかった。"),
+    ]
+    got = {r.doc_id: r for r in drop_repeated_lines(documents(spark, rows)).collect()}
+    assert {d: r.kept_text for d, r in got.items()} == {1: rows[0][1], 2: "First of all, hello. Somebody came!\n晴れた。"}
+    assert [rows[1][1][x.start : x.end] for x in got[2].removed] == [
+        "It rained  all day. ", "Nobody came! ", "It rained all day.\n", "誰も来なかった。"
+    ]
