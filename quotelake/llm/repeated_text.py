@@ -5,7 +5,8 @@ the text itself says so: each window of ``length`` bytes names the 32-byte strin
 hash in it. Equal windows name equal strings, so only windows whose named string occurs twice can
 repeat. Their surroundings are range-partitioned by the named string, whose borders Spark samples,
 and each bucket sorts its windows eight bytes at a time, dropping those that are already unique.
-Equal named strings share a bucket, so no comparison crosses a border.
+Equal named strings share a bucket, so no comparison crosses a border. Of a string with more
+surroundings than fit in memory, the windows are hashed and counted by Spark instead.
 """
 
 from __future__ import annotations
@@ -105,7 +106,7 @@ def _runs(marked: np.ndarray) -> np.ndarray:
     return edges
 
 
-def remove_repeats(docs: DataFrame, *, length: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, *, length: int = 200, together: int = 10_000) -> DataFrame:
     """One row per document with its text less all repeated strings of ``length`` bytes.
 
     Columns: ``doc_id``, ``n_bytes``, ``spans`` (removed ``start`` and ``end`` byte offsets in the
@@ -114,7 +115,8 @@ def remove_repeats(docs: DataFrame, *, length: int = 200) -> DataFrame:
     A byte is removed if any string of ``length`` bytes over it also starts at another place of the
     input, in the same document or another; all copies go. Strings never cross documents. Null texts
     are empty, and shorter texts stay whole. Copies of the same surroundings are counted before they
-    are sorted, so they reach a bucket once. Rows need distinct ids; rows without one are left out.
+    are sorted, so they reach a bucket once. At most ``together`` different surroundings of one named string
+    are sorted in memory; if there are more, their windows are grouped by 128-bit hashes. Rows need distinct ids; rows without one are left out.
     """
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().cast("binary").alias("text"))
 
@@ -168,30 +170,56 @@ def remove_repeats(docs: DataFrame, *, length: int = 200) -> DataFrame:
     )
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple] = []
+        def answer(some: list[tuple], runs: list, windows: list) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array([r[3] for r in some], pa.binary()), pa.array(runs, pa.list_(pa.int64())), pa.array(windows, pa.list_(pa.binary()))],
+                ["key", "runs", "windows"],
+            )
 
         def resolve(some: list[tuple]) -> pa.RecordBatch:
             _, groups = np.unique([r[0] for r in some], return_inverse=True) if some else (None, np.zeros(0, int))
             marked = repeated_windows(groups, np.array([r[1] for r in some]), [r[2] for r in some], length) if some else []
-            spans = [_runs(np.ones_like(m) if r[4] > 1 else m) for m, r in zip(marked, some)]
-            return pa.RecordBatch.from_arrays([pa.array([r[3] for r in some], pa.binary()), pa.array(spans, pa.list_(pa.int64()))], ["key", "runs"])
+            return answer(some, [_runs(np.ones_like(m) if r[4] > 1 else m) for m, r in zip(marked, some)], [None] * len(some))
 
+        def hashed(some: list[tuple]) -> pa.RecordBatch:
+            windows = [[hashlib.md5(r[2][i : i + length]).digest() for i in range(len(r[2]) - length + 1)] for r in some]
+            return answer(some, [[0, len(w) - 1] if r[4] > 1 else None for w, r in zip(windows, some)], windows)
+
+        # `start` is where the surroundings of the latest string begin; `common` is a string with too many.
+        rows, start, common = [], 0, None
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if len(rows) >= BATCH and row[0] != rows[-1][0]:
-                    yield resolve(rows)
-                    rows = []
+                if common is not None and (row[0] != common or len(rows) >= BATCH):
+                    yield hashed(rows)
+                    rows, start, common = [], 0, common if row[0] == common else None
+                if rows and row[0] != rows[-1][0]:
+                    if len(rows) >= BATCH:
+                        yield resolve(rows)
+                        rows = []
+                    start = len(rows)
                 rows.append(row)
-        yield resolve(rows)
+                if common is None and len(rows) - start > together:
+                    yield resolve(rows[:start])
+                    yield hashed(rows[start:])
+                    rows, start, common = [], 0, row[0]
+        yield resolve(rows) if common is None else hashed(rows)
 
     distinct = (
         parts.groupBy("key").agg(F.count("*").alias("copies"), F.max("before").alias("before"), F.max("part").alias("part"))
         .select(F.substring("part", F.col("before").cast("int") + 1, F.lit(NAMED)).alias("named"), "before", "part", "key", "copies")
     )
-    runs = (
+    found = stored(
         distinct.repartitionByRange(input_splits(docs), "named").sortWithinPartitions("named")
-        .mapInArrow(sort, "key binary, runs array<long>").filter(F.size("runs") > 0)
+        .mapInArrow(sort, "key binary, runs array<long>, windows array<binary>").filter("size(runs) > 0 or windows is not null"),
+        "repeated-windows",
+    )
+    # Equal windows never stand in one surrounding, so a hash that occurs twice is in two of them.
+    windows = found.select("key", "runs", F.posexplode("windows").alias("at", "window"))
+    again = windows.groupBy("window").count().filter("count > 1").select("window")
+    counted = windows.filter("runs is null").join(again, "window").groupBy("key").agg(
+        F.flatten(F.collect_list(F.array(F.col("at").cast("long"), F.col("at").cast("long")))).alias("runs")
     )
+    runs = found.filter("runs is not null").select("key", "runs").unionByName(counted)
     removed = (
         parts.select("doc_id", "first", "key").join(runs, "key")
         .select("doc_id", F.transform("runs", lambda r: r + F.col("first")).alias("runs"))

@@ -31,5 +31,18 @@ def test_removed_bytes_match_direct_search(spark):
     assert all(r.n_bytes - sum(b - a for a, b in zip(r.spans[::2], r.spans[1::2])) == len(r.kept) for r in got.values())
 
 
+def test_a_phrase_in_more_contexts_than_are_sorted_together(spark):
+    rng = random.Random(9)
+    # Made-up text: one phrase between few different beginnings and ends, so that some windows repeat.
+    make = lambda n: "".join(rng.choices("abcd", k=n))
+    phrase, heads, tails = make(50), [make(20) for _ in range(30)], [make(20) for _ in range(30)]
+    rows = [(i, make(30) + rng.choice(heads)[rng.randint(0, 15) :] + phrase + rng.choice(tails)[: rng.randint(3, 20)] + make(30)) for i in range(80)]
+    rows += [(100 + i, rows[i][1]) for i in range(5)] + [(200 + i, make(100)) for i in range(5)]
+    want = direct({d: t.encode() for d, t in rows}, 64)
+    for together in (3, 10_000):
+        got = remove_repeats(documents(spark, rows), length=64, together=together).collect()
+        assert {r.doc_id: bytes(r.kept) for r in got} == want
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
