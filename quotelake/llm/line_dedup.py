@@ -39,7 +39,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     case with white space runs as one blank, however short they are; only blank lines always stay.
     The first occurrence is the one in the smallest id, then the smallest offset. Digests are grouped
     with map-side minima, so a line that a third of all documents share is one row per task. Null
-    texts are empty.
+    texts are empty. Rows that share an id are read in the order of their texts, as if they were one
+    document, so a row that occurs twice is kept once.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", whole_text().cast("binary").alias("text"))

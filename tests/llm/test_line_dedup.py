@@ -1,5 +1,5 @@
 from quotelake.llm.line_dedup import drop_repeated_lines
-from tests.llm.samples import documents
+from tests.llm.samples import ODD, documents
 
 
 def test_first_occurrence_stays_and_offsets_are_kept(spark):
@@ -29,3 +29,10 @@ def test_sentences_are_found_inside_longer_and_changed_lines(spark):
     assert [rows[1][1][x.start : x.end] for x in got[2].removed] == [
         "It rained  all day. ", "Nobody came! ", "It rained all day.\n", "誰も来なかった。"
     ]
+
+
+def test_rows_that_share_an_id_keep_each_line_once(spark):
+    rows = [*ODD, (12, "one two\nnew"), (12, "one two\nnew"), (12, "new\nother"), (None, "other\nno id"), (None, "no id")]
+    got = sorted((r.doc_id or 99, r.kept_text) for r in drop_repeated_lines(documents(spark, rows)).collect())
+    kept = {3: "one two", 5: " \t\n ", 7: ODD[6][1], 8: ODD[7][1]}
+    assert got == sorted([*((d, kept.get(d, "")) for d, *_ in ODD), (12, ""), (12, ""), (12, "new\nother"), (99, ""), (99, "no id")])
