@@ -40,6 +40,17 @@ def exact_duplicates(docs: DataFrame, *, keep: str = "smallest", digest=content_
 
 
 def drop_exact_duplicates(docs: DataFrame, *, keep: str = "smallest") -> DataFrame:
-    """The documents that stay, with their columns unchanged."""
-    kept = exact_duplicates(docs, keep=keep).filter("kept").select(F.col("doc_id").alias("kept_doc_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_doc_id"]), "left_semi")
+    """One row for every different text, that of the id that stays, with its columns unchanged.
+
+    Rows that share both id and text are copies too, so one of them stays.
+    """
+    text, has_id = whole_text(), F.col("doc_id").isNotNull()
+    pick, rank = {"smallest": (F.min_by, ~has_id), "largest": (F.max_by, has_id)}[keep]
+    order = F.struct(rank.alias("rank"), "doc_id")
+    others = [c for c in docs.columns if c != "text"]
+    kept = docs.groupBy(content_hash(text).alias("digest"), text.alias("body")).agg(
+        pick(F.struct(*[F.col(f"`{c}`") for c in others]), order).alias("others"), pick(F.col("text").isNull(), order).alias("missing")
+    )
+    return kept.select(*[
+        F.when(~F.col("missing"), F.col("body")).alias(c) if c == "text" else F.col("others")[c].alias(c) for c in docs.columns
+    ])

@@ -33,5 +33,13 @@ def test_dropping_keeps_columns_and_one_copy(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3]
 
 
+def test_rows_that_occur_twice_stay_once(spark):
+    rows = [(1, "a"), (1, "a"), (2, "a"), (0, "b"), (2, "b"), (2, "c"), (None, "c"), (None, "d"), (None, "d")]
+    docs = documents(spark, rows)
+    found = lambda keep: sorted((r.text, r.doc_id) for r in drop_exact_duplicates(docs, keep=keep).collect())
+    assert found("smallest") == [("a", 1), ("b", 0), ("c", 2), ("d", None)]
+    assert found("largest") == [("a", 2), ("b", 2), ("c", 2), ("d", None)]
+
+
 def test_empty_table(spark):
     assert exact_duplicates(documents(spark, [])).count() == 0
