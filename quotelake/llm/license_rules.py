@@ -56,13 +56,14 @@ NAMED = [
 SINGLE = [
     ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy", 1.0),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification", 1.0),
-    ("isc", "hereby granted", "permission to use copy modify and or distribute this software for any purpose", 1.0),
+    ("isc", "permission to use", "permission to use copy modify and or distribute this software for any purpose", 1.0),
     ("zlib", "provided as is", "this software is provided as is without any express or implied warranty", 0.8),
     ("unlicense", "public domain", "free and unencumbered software released into the public domain", 1.0),
     ("bsd-2-clause", "bsd", "(?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd)(?: licen[sc]e)?", 1.0),
     ("bsd-3-clause", "bsd", "(?:bsd (?:3|three) clause|(?:3|three) clause bsd|(?:new|modified|revised) bsd)(?: licen[sc]e)?", 1.0),
     ("bsd-4-clause", "bsd", "(?:bsd (?:4|four) clause|(?:4|four) clause bsd|original bsd)(?: licen[sc]e)?", 1.0),
-    ("bsd-0-clause", "bsd", "(?:bsd (?:0|zero) clause|(?:0|zero) clause bsd|0bsd)(?: licen[sc]e)?", 1.0),
+    ("bsd-0-clause", "bsd", "(?:bsd (?:0|zero) clause|(?:0|zero) clause bsd)(?: licen[sc]e)?", 1.0),
+    ("bsd-0-clause", "0bsd", "0bsd(?: licen[sc]e)?", 1.0),
     ("bsd", "bsd", "bsd(?: style)? licen[sc]e", 0.9),
     ("mit", "mit licen", "(?:the )?mit licen[sc]e", 0.9),
     ("mit", "mit style", "mit style licen[sc]e", 0.9),
@@ -79,10 +80,10 @@ SINGLE = [
     ("public-domain", "public domain", "(?:is|are) (?:now )?in the public domain", 0.8),
     ("proprietary", "proprietary", "proprietary and confidential", 0.9),
     ("proprietary", "permission", "(?:may not be|do not) (?:reproduced?|copy|distributed?|republish(?:ed)?) without (?:the )?(?:prior |express )*(?:written )?permission", 0.9),
-    ("proprietary", "rights", "no rights? (?:is|are) granted", 0.7),
+    ("proprietary", "no right", "no rights? (?:is|are) granted", 0.7),
     ("creative-commons", "creative commons", "creative commons(?: licen[sc]e)?", 0.7),
     ("open-source", "open source", "open source licen[sc]e", 0.5),
-    ("licensed", "licensed", "(?:this|the) (?:work|text|software|content|material|document|file) is licen[sc]ed under", 0.4),
+    ("licensed", "is licen", "(?:this|the) (?:work|text|software|content|material|document|file) is licen[sc]ed under", 0.4),
     ("copyright", "copyright", "copyright(?: c| by)* (?:19|20)\\d\\d", 0.6),
     ("copyright", "copyright", "copyright(?:ed)? (?:by|notice|holders?|owners?)", 0.5),
 ]

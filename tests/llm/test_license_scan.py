@@ -40,6 +40,23 @@ def test_rules_are_many_and_valid():
     assert len(rules) > 200 and all(re.compile(r.pattern) for r in rules)
 
 
+def spellings(pattern):
+    """Every text that a rule's pattern matches, with one stand-in for each open part."""
+    pattern = re.sub(r"\[a-z\]\+|\\S\+", "x", pattern).replace(r"\d", "0")
+    if part := re.search(r"\(\?:([^()]*)\)([?*]?)|\[(\w+)\]|([\w ])\?", pattern):
+        inner = part[1].split("|") if part[1] is not None else list(part[3] or part[4])
+        inner += [""] * bool(part[2] or part[4])
+        return {s for i in inner for s in spellings(pattern[: part.start()] + i + pattern[part.end() :])}
+    return {pattern}
+
+
+def test_every_spelling_has_its_rules_keyword():
+    for rule in signature_rules():
+        found = spellings(rule.pattern)
+        assert all(re.fullmatch(rule.pattern, s) for s in found)
+        assert [s for s in found if f" {rule.keyword}" not in f" {s} "] == []
+
+
 def test_no_python_in_the_plan(spark):
     docs = documents(spark, []).withColumn("text", F.upper("text"))
     plan = scan_licenses(docs)._jdf.queryExecution().executedPlan().toString()
