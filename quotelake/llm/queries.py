@@ -13,6 +13,7 @@ from quotelake.llm.language_model import score_texts
 from quotelake.llm.license_scan import scan_licenses
 from quotelake.llm.line_dedup import drop_repeated_lines
 from quotelake.llm.merkle import splice_test
+from quotelake.llm.nearest import nearest_neighbours
 from quotelake.llm.ngram_join import similar_documents
 from quotelake.llm.packing import pack_documents
 from quotelake.llm.quality_model import fit_quality_model, score_quality
@@ -102,3 +103,9 @@ def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         (F.size("spans") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings, by cosine, of every fiftieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
