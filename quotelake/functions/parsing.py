@@ -55,6 +55,12 @@ def parse_day(c, on_error: str = "null") -> Column:
     return parsed
 
 
+def is_malformed_day(c) -> Column:
+    """Whether a text is neither null nor empty, yet not a day as :func:`parse_day` reads it."""
+    c = _col(c)
+    return F.coalesce((c != "") & parse_day(c).isNull(), F.lit(False))
+
+
 def is_valid_quote(symbol="symbol", date="date", price="price", volume="volume") -> Column:
     """The quality rule: a symbol (empty allowed), a date, price > 0 and volume >= 0. Never NULL."""
     rule = _col(symbol).isNotNull() & _col(date).isNotNull() & (_col(price) > 0) & (_col(volume) >= 0)

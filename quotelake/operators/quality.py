@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.parsing import is_valid_quote, parse_day, parse_price, parse_whole_number
+from quotelake.functions.parsing import is_malformed_day, is_valid_quote, parse_day, parse_price, parse_whole_number
 from quotelake.operators.files import batch_day
 from quotelake.schemas import RAW_TEXT_COLUMNS
 
@@ -13,17 +13,18 @@ TYPED_COLUMNS = ("source_file", "symbol", "date", "price", "volume")
 QUOTE_KEY = ("symbol", "date", "price", "volume")
 
 
-def typed_quotes(raw: DataFrame, on_bad_date: str = "null") -> DataFrame:
+def typed_quotes(raw: DataFrame, *others: str) -> DataFrame:
     """One typed row per raw record: close becomes price, volume a whole number, date a DATE.
 
-    Open, high and low are dropped; unparseable text becomes NULL.
+    Open, high and low are dropped, ``others`` are kept; unparseable text becomes NULL.
     """
     return raw.select(
         "source_file",
         "symbol",
-        parse_day("date", on_bad_date).alias("date"),
+        parse_day("date").alias("date"),
         parse_price("close_text").alias("price"),
         parse_whole_number("volume_text").alias("volume"),
+        *others,
     )
 
 
@@ -32,9 +33,9 @@ def with_validity(typed: DataFrame) -> DataFrame:
     return typed.withColumn("valid", is_valid_quote())
 
 
-def valid_quotes(raw: DataFrame) -> DataFrame:
-    """Typed records that pass the quality rule; exact repeats are kept."""
-    return typed_quotes(raw).where(is_valid_quote())
+def valid_quotes(raw: DataFrame, *others: str) -> DataFrame:
+    """Typed records that pass the quality rule, with ``others`` kept; so are exact repeats."""
+    return typed_quotes(raw, *others).where(is_valid_quote())
 
 
 def quarantine_quotes(raw: DataFrame) -> DataFrame:
@@ -53,22 +54,29 @@ def dedup_exact(raw: DataFrame) -> DataFrame:
     return valid_quotes(raw).select(*TYPED_COLUMNS).distinct()
 
 
-def quality_counts_of_typed(typed: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """Per-file counts from records already typed and flagged ``valid`` (see :func:`with_validity`).
+def grouped_quotes(raw: DataFrame) -> DataFrame:
+    """Raw records typed and reduced to one row per file and distinct valid quote, with their count ``n``.
 
-    Records are first grouped by (file, valid quote), with all invalid records of a file folded
-    into one group, so both shuffles are partially aggregated and no file's records need to meet
-    in one task. With ``files``, every listed file gets a row, zeros for files without records.
+    The invalid records of a file are one group without values. ``malformed_dates`` counts the records
+    whose date is a text that names no day. All that a load needs follows from these rows, so
+    records are read and typed once. The grouping aggregates partially before its shuffle, and no
+    file's records need to meet in one task.
     """
-    keyed = typed.select(
-        "source_file",
-        "valid",
-        *[F.when(F.col("valid"), F.col(c)).alias(c) for c in QUOTE_KEY],
+    typed = with_validity(typed_quotes(raw.withColumn("malformed", is_malformed_day("date")), "malformed"))
+    values = [F.when(F.col("valid"), F.col(c)).alias(c) for c in QUOTE_KEY]
+    return typed.select("source_file", "valid", *values, "malformed").groupBy("source_file", "valid", *QUOTE_KEY).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("malformed").alias("malformed_dates")
     )
-    per_key = keyed.groupBy("source_file", "valid", *QUOTE_KEY).agg(F.count(F.lit(1)).alias("n"))
-    counts = per_key.groupBy("source_file").agg(
+
+
+def counts_per_file(grouped: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Total, distinct valid and remaining records per file, from :func:`grouped_quotes`.
+
+    With ``files``, every listed file gets a row, zeros for files without records.
+    """
+    counts = grouped.groupBy("source_file").agg(
         F.sum("n").alias("total_records"),
-        F.count(F.when(F.col("valid"), 1)).alias("valid_records"),
+        F.count_if("valid").alias("valid_records"),
     )
     if files is not None:
         counts = files.select("source_file").distinct().join(counts, "source_file", "left")
@@ -82,13 +90,19 @@ def quality_counts_of_typed(typed: DataFrame, files: DataFrame | None = None) ->
     )
 
 
+def malformed_dates_per_file(grouped: DataFrame) -> DataFrame:
+    """Files holding records with a malformed date, and how many, from :func:`grouped_quotes`."""
+    counts = grouped.groupBy("source_file").agg(F.sum("malformed_dates").alias("malformed_dates"))
+    return counts.where(F.col("malformed_dates") > 0)
+
+
 def file_quality_counts(raw: DataFrame, listing: DataFrame | None = None) -> DataFrame:
     """Per file: raw records, distinct valid records, and the rest as invalid.
 
     Exact repeats therefore count as invalid, while records that later lose to another file count
     as valid.
     """
-    return quality_counts_of_typed(with_validity(typed_quotes(raw)), listing)
+    return counts_per_file(grouped_quotes(raw), listing)
 
 
 def duplicate_rows(raw: DataFrame) -> DataFrame:

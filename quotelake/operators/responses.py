@@ -46,7 +46,7 @@ def response_status(body="body"):
     body = F.col(body) if isinstance(body, str) else body
     keys = F.json_object_keys(body)
     # Inside brackets, text after the object makes the whole array invalid.
-    alone = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string, string>>")) == 1
+    alone = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string, string>>", {"allowSingleQuotes": "false"})) == 1
     return (
         F.when(body.isNull() | keys.isNull() | ~F.coalesce(alone, F.lit(False)), "error")
         .when(F.array_contains(keys, SERIES_KEY), "ok")

@@ -8,7 +8,7 @@ rows by key to do so.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.parsing import is_valid_quote, parse_day, parse_price, parse_whole_number
@@ -38,41 +38,17 @@ def upsert_silver(existing: DataFrame, incoming: DataFrame, run_ts) -> DataFrame
     """Merges valid incoming rows into Silver: insert new keys, replace matching keys, keep the rest.
 
     ``incoming`` holds valid typed rows (source_file, symbol, date, price, volume), not yet reduced
-    to one per key. A key with incoming rows takes the greatest (source_file, price, volume) with
-    ``processed_at = run_ts``. Existing rows already stamped with ``run_ts`` by this same load
-    (an earlier micro-batch, or a replay after a crash) compete with the incoming rows on equal
-    terms, so the result does not depend on how the load was split. Any other existing row is
-    kept unchanged only where no incoming row exists. Nothing is deleted.
+    to one per key. ``run_ts`` is the time of the run they belong to, later than that of every earlier
+    run; it may be a column of ``incoming`` when they belong to several. Each key takes the greatest
+    (processed_at, source_file, price, volume), so a newer run wins over an older one, and rows of
+    the same run compete on equal terms even if they arrive in parts: the result does not depend on
+    how a run was split or whether a part was repeated. Nothing is deleted.
 
     Returns the Silver snapshot columns, with ``source_file`` naming the winning Bronze file.
     """
-    run_ts = F.lit(run_ts).cast("timestamp") if not hasattr(run_ts, "_jc") else run_ts
-    if "source_file" not in existing.columns:
-        existing = existing.withColumn("source_file", F.lit(None).cast("string"))
-    same_run = (F.col("processed_at") == run_ts) & F.col("source_file").isNotNull()
-    old = existing.select(
-        "symbol",
-        "date",
-        F.when(same_run, 1).otherwise(0).alias("_from_load"),
-        "source_file",
-        "price",
-        "volume",
-        "processed_at",
-    )
-    new = incoming.select(
-        "symbol",
-        "date",
-        F.lit(1).alias("_from_load"),
-        "source_file",
-        "price",
-        "volume",
-        run_ts.alias("processed_at"),
-    )
-    merged = latest_per_key(
-        old.unionByName(new),
-        ["_from_load", "source_file", "price", "volume"],
-        carry=["processed_at"],
-    )
+    run_ts = run_ts if isinstance(run_ts, Column) else F.lit(run_ts)
+    new = incoming.select("symbol", "date", "price", "volume", run_ts.cast("timestamp").alias("processed_at"), "source_file")
+    merged = latest_per_key(union_batches(existing, new), ["processed_at", "source_file", "price", "volume"])
     return merged.select("symbol", "date", "price", "volume", "processed_at", "source_file")
 
 

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from quotelake.operators.gold import gold_rows, in_date_range
 from quotelake.sources.lake import Lake
 
-# Touched days are broadcast up to this many (about a century of calendar days).
-MAX_BROADCAST_DAYS = 40_000
-
 
 def build_gold(lake: Lake, silver: DataFrame | None = None) -> DataFrame:
     """Recomputes Gold from all of Silver and writes it partitioned by day; returns Gold read back.
@@ -25,24 +22,18 @@ def build_gold(lake: Lake, silver: DataFrame | None = None) -> DataFrame:
     return lake.read_gold()
 
 
-def refresh_gold_days(lake: Lake, touched_dates: DataFrame, silver: DataFrame | None = None) -> DataFrame:
+def refresh_gold_days(lake: Lake, touched_dates: DataFrame) -> DataFrame:
     """Rebuilds only the Gold days in ``touched_dates`` from Silver; returns those days read back.
 
-    The touched days are a small set (one row per day), so they are broadcast into the Silver scan;
-    untouched day partitions are neither recomputed nor rewritten.
+    Only the months of these days are read from Silver, and from Gold only the days themselves: their
+    number grows with the calendar, not with the quotes, so the driver may hold them.
     """
-    silver = lake.read_silver() if silver is None else silver
-    days = touched_dates.select("date").distinct()
-    day_count = days.count()
-    small = day_count <= MAX_BROADCAST_DAYS
-    affected = silver.join(F.broadcast(days) if small else days, "date", "left_semi")
-    lake.write_gold(gold_rows(affected))
-    gold = lake.read_gold()
-    bounds = days.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-    if bounds["lo"] is None:
-        return gold.limit(0)
-    in_range = gold.where(in_date_range(bounds["lo"], bounds["hi"]))
-    return in_range.join(F.broadcast(days) if small else days, "date", "left_semi").select(*gold.columns)
+    days = sorted(r["date"] for r in touched_dates.select("date").distinct().collect())
+    silver = lake.read_silver(sorted({f"{d:%Y-%m}" for d in days}))
+    lake.write_gold(gold_rows(silver.where(F.col("date").isin(days))))
+    if not days:
+        return lake.read_gold().limit(0)
+    return lake.read_gold().where(in_date_range(days[0], days[-1]) & F.col("date").isin(days))
 
 
 def read_gold_range(lake: Lake, start: date | str, end: date | str) -> DataFrame:

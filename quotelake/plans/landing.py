@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.operators.files import batch_day
 from quotelake.operators.responses import classify_responses, landing_rows
-from quotelake.schemas import API_FIELDS
-from quotelake.sources.bronze import BronzeFolder
+from quotelake.sources.bronze import BronzeFolder, land_batches
 from quotelake.sources.lake import Lake
 
 
 @dataclass
 class LandingReport:
-    batch_days: list
+    """The batches landed, as a listing, and the status of every response."""
+
+    batches: DataFrame
     status: DataFrame
 
 
@@ -25,34 +26,16 @@ def land_bronze(lake: Lake, responses: DataFrame, run_id: str = "landing") -> La
 
     Each usable response contributes one record per date entry, values as given; unusable responses
     contribute nothing and do not stop the others. A rerun for a batch day replaces that day's
-    batch. Every response's status is appended to the ``response_status`` audit table.
-
-    The flattened records are staged once, partitioned by batch day; each day's batch is then
-    written from its own staged partition, so no day's write rescans the responses. Only the list
-    of batch days (one value per day) reaches the driver.
+    batch under the same name, so a load that has consumed it does not load it again. Every response's
+    status is appended to the ``response_status`` audit table.
     """
     status = classify_responses(responses).withColumn("run_id", F.lit(run_id))
     lake.append_table("response_status", status)
+    return LandingReport(land_batches(lake.spark, lake.root, landing_rows(responses)), status)
+
 
-    staging = lake.path("metadata", "landing_staging", f"{run_id}-{uuid.uuid4().hex[:8]}")
-    rows = landing_rows(responses)
-    rows.write.mode("errorifexists").partitionBy("batch_date").parquet(staging)
-    # With a declared schema, a day without any usable response stages no rows and lands no batch.
-    staged = lake.spark.read.schema(rows.schema).parquet(staging)
-    days = [r["batch_date"] for r in staged.select("batch_date").distinct().orderBy("batch_date").collect()]
-    api_names = [F.col(t).alias(api) for t, api in zip(("open_text", "high_text", "low_text", "close_text", "volume_text"), API_FIELDS)]
-    for day in days:
-        batch = staged.where(F.col("batch_date") == day).select(*api_names, "symbol", "date")
-        # One file per batch day, so a day's records tie-break inside one file as a single batch does.
-        batch.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(
-            f"{lake.bronze_path}/quotes_{day}.json"
-        )
-    return LandingReport(batch_days=days, status=status)
-
-
-def landed_records(lake: Lake, days) -> DataFrame:
-    """The raw records of the given landed batches, tagged with their batch day."""
-    folder = BronzeFolder(lake.spark, lake.root)
-    recs = folder.records()
-    day = F.regexp_extract("source_file", r"quotes_([0-9]{8})\.json/", 1)
-    return recs.withColumn("batch_date", day).where(F.col("batch_date").isin(list(days)))
+def landed_records(lake: Lake, batches: DataFrame | None = None) -> DataFrame:
+    """The raw records of landed batches, all of them by default, tagged with their batch day as text."""
+    bronze = BronzeFolder(lake.spark, lake.root)
+    records = bronze.records(bronze.batches() if batches is None else batches)
+    return records.withColumn("batch_date", F.date_format(batch_day(), "yyyyMMdd"))

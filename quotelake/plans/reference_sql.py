@@ -405,6 +405,47 @@ SELECT strftime(CAST(a.requested_at AS TIMESTAMP), '%Y%m%d') AS batch_date, rr.s
 FROM rr JOIN api_responses a USING (response_id)
 """
 
+KNOWN_VALUES = f"""
+WITH {TYPED_BRONZE},
+landed AS (
+  SELECT f.symbol, f.d, f.price, f.volume, f.source_file, CAST(b.landed_at AS TIMESTAMP) AS since
+  FROM flagged f JOIN bronze_files b USING (source_file) WHERE f.valid
+),
+requested AS (
+  SELECT rr.symbol, CASE WHEN regexp_full_match(rr.date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(rr.date AS DATE) END AS d,
+    TRY_CAST(NULLIF(regexp_extract(rr.close_text,
+      '^\\s*([+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?(?i:infinity|inf))\\s*$', 1), '') AS DOUBLE) AS price,
+    TRY_CAST(NULLIF(regexp_extract(rr.volume_text, '^\\s*([+-]?[0-9]+)\\s*$', 1), '') AS BIGINT) AS volume,
+    NULL AS source_file, CAST(a.requested_at AS TIMESTAMP) AS since
+  FROM ({RESPONSE_RECORDS.strip()}) rr JOIN api_responses a USING (response_id)
+),
+observed AS (
+  SELECT * FROM landed
+  UNION ALL SELECT * FROM requested WHERE symbol IS NOT NULL AND d IS NOT NULL AND price > 0 AND volume >= 0
+),
+chosen AS (
+  SELECT * FROM observed
+  QUALIFY row_number() OVER (PARTITION BY symbol, d, since ORDER BY source_file DESC NULLS LAST, price DESC, volume DESC) = 1
+),
+changed AS (
+  SELECT * FROM chosen
+  WINDOW t AS (PARTITION BY symbol, d ORDER BY since)
+  QUALIFY lag(price) OVER t IS DISTINCT FROM price OR lag(volume) OVER t IS DISTINCT FROM volume
+)
+SELECT symbol, d AS date, price, volume, source_file, since AS known_from,
+       lead(since) OVER (PARTITION BY symbol, d ORDER BY since) AS known_until
+FROM changed
+"""
+
+STRICT_LOAD_REPORT = """
+SELECT source_file, count(*) AS malformed_dates
+FROM bronze_quotes
+WHERE source_file IN (SELECT source_file FROM bronze_files)
+  AND source_file NOT IN (SELECT source_file FROM processed_files)
+  AND date <> '' AND (NOT regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR TRY_CAST(date AS DATE) IS NULL)
+GROUP BY source_file
+"""
+
 EXTRACTION_REPORT = f"""
 WITH {SERIES_KEYS},
 days AS (SELECT DISTINCT CAST(CAST(requested_at AS TIMESTAMP) AS DATE) AS batch_date FROM api_responses),
@@ -616,6 +657,8 @@ def reference_sql() -> dict[str, str]:
         "flatten_payloads": RESPONSE_RECORDS,
         "land_bronze": LANDED_BATCHES,
         "extraction_status": EXTRACTION_REPORT,
+        "quote_versions": KNOWN_VALUES,
+        "strict_load": STRICT_LOAD_REPORT,
         "ledger_audit": LEDGER_RECONCILIATION,
         "late_files": LATE_LANDINGS,
         "revised_quotes": REVISIONS,

@@ -1,10 +1,9 @@
 """Loading Bronze into Silver: incrementally from the ledger, as a full backfill, or replayed day by day.
 
 One load is: find the Bronze files not yet in the ledger, type and validate their records, merge
-the valid ones into Silver (newest load wins per symbol and date), write Silver as a new snapshot,
-then append the files to the ledger and the run's counts to the audit tables. Because the ledger is
-written only after Silver, a crash in between replays the same files, which gives the same prices
-and volumes.
+the valid ones into Silver (newest load wins per symbol and date), write the months this changes, and
+commit them together with the consumed files. A load that fails before its commit changes neither, and
+its files are loaded by the next one.
 """
 
 from __future__ import annotations
@@ -14,17 +13,16 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.dates import month_label, utc_date
 from quotelake.operators.files import EmptyListingError, new_files, require_files
-from quotelake.operators.quality import quality_counts_of_typed, typed_quotes, with_validity
+from quotelake.operators.quality import counts_per_file, grouped_quotes, malformed_dates_per_file, valid_quotes
 from quotelake.operators.silver import upsert_silver
-from quotelake.sources.bronze import broadcastable_file_list
-from quotelake.sources.frames import literal_frame
-from quotelake.sources.lake import Lake
+from quotelake.schemas import LEDGER_SCHEMA, SILVER_SNAPSHOT_SCHEMA
+from quotelake.sources.frames import empty_frame, literal_frame
+from quotelake.sources.lake import Lake, Silver
 
 SUMMARY_SCHEMA = (
     "run_id string, started_at timestamp, duration_s double, error string, files_known bigint, "
@@ -53,6 +51,7 @@ class LoadReport:
     silver_version: int | None = None
     new_files: DataFrame | None = None
     touched_dates: DataFrame | None = None
+    incoming: DataFrame | None = None
 
 
 def _now() -> datetime:
@@ -75,6 +74,14 @@ def write_summaries(lake: Lake, rows: list) -> None:
         lake.append_table("run_audit", literal_frame(lake.spark, rows, SUMMARY_SCHEMA).coalesce(1))
 
 
+class MalformedDatesError(ValueError):
+    """Raised by a load under the strict date rule; ``report`` holds the files at fault."""
+
+    def __init__(self, report: DataFrame):
+        super().__init__("Records with a malformed date; nothing was loaded")
+        self.report = report
+
+
 def load_files(
     spark: SparkSession,
     bronze,
@@ -83,14 +90,21 @@ def load_files(
     run_id: str | None = None,
     files: DataFrame | None = None,
     use_ledger: bool = True,
+    anew: bool = False,
+    strict_dates: bool = False,
 ) -> LoadReport:
     """Loads Bronze files into Silver and returns the run's report.
 
     ``files`` restricts the load to a given set of listed files; otherwise every listed file absent
-    from the ledger is loaded. ``use_ledger=False`` loads every listed file, as a first run with no
-    ledger does. With no new files, Silver and the ledger stay unchanged. An empty listing or a
-    malformed Bronze file fails the run. The run's audit row is appended in every case, and the
+    from the ledger is loaded. ``use_ledger=False`` loads every listed file. ``anew`` also starts from
+    an empty Silver and an empty ledger. With no new files, Silver and the ledger stay unchanged. An empty
+    listing or a malformed Bronze file fails the run. With ``strict_dates``, so does a single date that is a
+    text but names no day: :class:`MalformedDatesError` then reports the files that hold one. A failed run
+    leaves Silver and the ledger as they were. The run's audit row is appended in every case, and the
     per-file record counts of the consumed files go to the ``file_quality`` table.
+
+    Records are read and typed once; their groups are written to the lake, and everything else is
+    derived from there.
     """
     run_id = run_id or run_id_for(run_ts)
     report = LoadReport(run_id=run_id, run_ts=run_ts)
@@ -101,46 +115,45 @@ def load_files(
         report.counts["files_found"] = listing.count()
         if report.counts["files_found"] == 0:
             raise EmptyListingError("No files found in Bronze")
-        report.counts["files_known"] = ledger.select("source_file").distinct().count()
+        report.counts["files_known"] = 0 if anew else ledger.select("source_file").distinct().count()
         if files is not None:
             listing = listing.join(files.select("source_file").distinct(), "source_file", "left_semi")
-        todo = new_files(listing, ledger) if use_ledger else listing
-        todo = todo.select("source_file").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-        report.new_files = todo
+        todo = new_files(listing, ledger) if use_ledger and not anew else listing
+        consumed = lake.stage_ledger(todo.select("source_file").distinct(), run_id, run_ts)
+        todo = report.new_files = spark.read.schema(LEDGER_SCHEMA).parquet(consumed).select("source_file")
         report.counts["files_new"] = todo.count()
-        existing = lake.read_silver()
-        report.counts["rows_existing"] = existing.count()
+        report.counts["rows_existing"] = 0 if anew else lake.read_silver().count()
         if report.counts["files_new"] == 0:
             rows = report.counts["rows_existing"]
             report.counts.update(rows_extracted=0, rows_valid=0, rows_final=rows)
             write_summaries(lake, [_summary_row(report, started, started_at, None)])
             return report
 
-        if files is None and not use_ledger:
-            # Every listed file is loaded: the source reads its whole listing, without a name list.
-            records = bronze.listed_records()
-        else:
-            records = bronze.records(todo)
-        raw = with_validity(typed_quotes(records)).persist(StorageLevel.MEMORY_AND_DISK)
-        incoming = raw.where("valid").select("source_file", "symbol", "date", "price", "volume")
-        report.silver_version = merge_into_silver(lake, incoming, run_ts, run_id)
-        report.counts["rows_final"] = lake.read_silver().count()
+        # When every listed file is loaded, the source reads its whole listing, without a name list.
+        every_file = files is None and (anew or not use_ledger)
+        records = bronze.listed_records() if every_file else bronze.records(todo)
+        groups = lake.table_path(f"load_groups/{run_id}-{uuid.uuid4().hex[:6]}")
+        grouped_quotes(records).write.mode("errorifexists").parquet(groups)
+        grouped = spark.read.parquet(groups)
+        if strict_dates:
+            at_fault = malformed_dates_per_file(grouped)
+            if not at_fault.isEmpty():
+                raise MalformedDatesError(at_fault)
+        incoming = grouped.where("valid").select("source_file", "symbol", "date", "price", "volume")
+        silver = merged_silver(lake, incoming, run_ts, anew)
 
         # Record totals ride along with the quality-table write as observed metrics.
         seen = Observation()
-        quality_rows = quality_counts_of_typed(raw, todo).withColumn("run_id", F.lit(run_id))
+        quality_rows = counts_per_file(grouped, todo).withColumn("run_id", F.lit(run_id))
         quality_rows = quality_rows.observe(seen, F.sum("total_records").alias("t"), F.sum("valid_records").alias("v"))
-        lake.append_table("file_quality", quality_rows.coalesce(1))
+        lake.append_table("file_quality", quality_rows)
         report.counts["rows_extracted"] = int(seen.get["t"] or 0)
         report.counts["rows_valid"] = int(seen.get["v"] or 0)
 
-        touched = incoming.select("date").distinct().withColumn("run_id", F.lit(run_id))
-        lake.append_table("touched_days", touched.coalesce(1))
-        report.touched_dates = lake.read_table("touched_days").where(F.col("run_id") == run_id).select("date")
-        # Last, so that a run that fails before this point is repeated with all of its records.
-        lake.append_ledger(todo, run_id, run_ts)
-        raw.unpersist()
-        todo.unpersist()
+        report.touched_dates = incoming.select("date").distinct()
+        report.incoming = incoming
+        report.silver_version = lake.commit(run_id, silver, consumed, anew)
+        report.counts["rows_final"] = lake.read_silver().count()
         write_summaries(lake, [_summary_row(report, started, started_at, None)])
         return report
     except Exception as exc:
@@ -148,18 +161,19 @@ def load_files(
         raise
 
 
-def merge_into_silver(lake: Lake, incoming: DataFrame, run_ts, run_id: str) -> int:
-    """Merges valid incoming rows into Silver and commits a new snapshot; returns its version.
+def merged_silver(lake: Lake, incoming: DataFrame, run_ts, anew: bool = False) -> Silver:
+    """Merges valid incoming rows into Silver and writes the result, without committing it.
 
-    When the current snapshot is stored by month, only the months holding incoming rows are read,
+    Once the current snapshot is stored by month, only the months holding incoming rows are read,
     merged and written; the other months carry over untouched. The month list (one value per
-    calendar month) is the only thing collected.
+    calendar month) is the only thing collected. ``anew`` merges into an empty Silver.
     """
-    if lake.has_month_snapshots():
-        months = [r[0] for r in incoming.select(month_label("date").alias("m")).distinct().collect()]
-        merged = upsert_silver(lake.read_silver(months), incoming, run_ts)
-        return lake.write_silver(merged, run_id, replace_months=months)
-    return lake.write_silver(upsert_silver(lake.read_silver(), incoming, run_ts), run_id)
+    if anew:
+        return lake.stage_silver(upsert_silver(empty_frame(lake.spark, SILVER_SNAPSHOT_SCHEMA), incoming, run_ts))
+    if lake.current_months() is None:
+        return lake.stage_silver(upsert_silver(lake.read_silver(), incoming, run_ts))
+    months = [r[0] for r in incoming.select(month_label("date").alias("m")).distinct().collect()]
+    return lake.stage_silver(upsert_silver(lake.read_silver(months), incoming, run_ts), replace_months=months)
 
 
 def default_run_ts(*frames_and_columns) -> datetime:
@@ -182,9 +196,9 @@ def default_run_ts(*frames_and_columns) -> datetime:
 
 
 def backfill_silver(spark: SparkSession, bronze, lake: Lake, run_ts: datetime, run_id: str | None = None) -> LoadReport:
-    """Rebuilds Silver from the whole Bronze history as a first run: every listed file is incoming
-    and ends up in the ledger, including files with no records."""
-    return load_files(spark, bronze, lake, run_ts, run_id=run_id, use_ledger=False)
+    """Rebuilds Silver and the ledger from the whole Bronze history, as a first run: what they held
+    before no longer counts. Every listed file ends up in the ledger, including files with no records."""
+    return load_files(spark, bronze, lake, run_ts, run_id=run_id, anew=True)
 
 
 def replay_landings(spark: SparkSession, bronze, lake: Lake) -> list[LoadReport]:
@@ -192,74 +206,66 @@ def replay_landings(spark: SparkSession, bronze, lake: Lake) -> list[LoadReport]
     in day order, each stamped with the next day's midnight UTC, so later landings win.
 
     All runs are computed together. The valid records of the pending files are typed once and
-    reduced to one winner per (symbol, date, run), a single partially aggregated shuffle. Each key
-    is then expanded over the runs from its first appearance on, and a window ordered by run
-    carries the latest winner forward; keys and windows share one hash partitioning on
-    (symbol, date), and no window holds more rows than there are runs. The Silver after every run
-    is written in one partitioned write and committed in run order, then every run's files enter
-    the ledger under that run's id. A crash before the ledger write leaves the files pending, and a
-    rerun computes the same snapshots. Only the list of landing days reaches the driver.
+    reduced to one winner per (symbol, date, run), a single partially aggregated shuffle. As each load
+    rewrites just the months it touches, a key is expanded over the runs that touch its month, and a window
+    ordered by run carries the latest winner forward; keys and windows share one hash partitioning
+    on (symbol, date), and no window holds more rows than there are runs. The months of all runs are
+    written in one partitioned write and committed in run order with each run's files. A crash before
+    that leaves the files pending. Only the landing days and the touched months reach the driver.
     """
     started, started_at = time.time(), _now()
     listing = require_files(bronze.listing())
-    pending = new_files(listing, lake.read_ledger()).select(
-        "source_file", utc_date("landed_at").alias("landing_day")
-    ).distinct()
-    staging_root = lake.path("metadata", "replay_staging", uuid.uuid4().hex[:12])
-    pending.write.mode("errorifexists").parquet(f"{staging_root}/files")
-    pending = spark.read.parquet(f"{staging_root}/files")
+    pending = new_files(listing, lake.read_ledger()).select("source_file", utc_date("landed_at").alias("landing_day")).distinct()
+    work = lake.table_path(f"replays/{uuid.uuid4().hex[:12]}")
+    pending.write.mode("errorifexists").parquet(f"{work}/files")
+    pending = spark.read.parquet(f"{work}/files")
     days = [r["landing_day"] for r in pending.select("landing_day").distinct().orderBy("landing_day").collect()]
     if not days:
         return []
     runs = literal_frame(spark, [(d, i + 1) for i, d in enumerate(days)], "landing_day date, run int")
     run_ts = F.timestamp_seconds((F.unix_date("landing_day") + 1).cast("bigint") * 86_400)
-    files = pending.join(F.broadcast(runs), "landing_day").select(
-        "source_file",
-        "run",
-        F.concat(F.lit("run-"), F.date_format("landing_day", "yyyyMMdd")).alias("run_id"),
-        run_ts.alias("processed_at"),
-    )
-
-    typed = with_validity(typed_quotes(bronze.records(pending.select("source_file"))))
-    valid = typed.where("valid").select("source_file", "symbol", "date", "price", "volume")
-    file_runs = files.select("source_file", "run", "processed_at")
-    per_run = valid.join(F.broadcast(file_runs) if broadcastable_file_list(pending) else file_runs, "source_file")
-    winners = per_run.groupBy("symbol", "date", "run").agg(
-        F.max(F.struct("source_file", "price", "volume", "processed_at")).alias("w")
-    )
-    winners.write.mode("errorifexists").parquet(f"{staging_root}/winners")
-    winners = spark.read.parquet(f"{staging_root}/winners")
-
-    base = lake.read_silver().groupBy("symbol", "date").agg(
-        F.max(F.struct("processed_at", "source_file", "price", "volume")).alias("b")
-    )
-    firsts = winners.groupBy("symbol", "date").agg(F.min("run").alias("first_run"))
-    starts = firsts.join(base, ["symbol", "date"], "full_outer").select(
-        "symbol", "date", "b", F.when(F.col("b").isNotNull(), F.lit(1)).otherwise(F.col("first_run")).alias("start")
+    files = pending.join(runs, "landing_day").select(
+        "source_file", "run", F.date_format("landing_day", "'run-'yyyyMMdd").alias("run_id"), run_ts.alias("recorded_at")
     )
-    grid = starts.select("symbol", "date", "b", F.explode(F.sequence("start", F.lit(len(days)))).alias("run"))
-    joined = grid.join(winners, ["symbol", "date", "run"], "left")
+    files.write.mode("errorifexists").partitionBy("run").parquet(f"{work}/ledger")
+
+    winners = valid_quotes(bronze.records(pending.select("source_file"))).join(files, "source_file").groupBy(
+        "symbol", "date", month_label("date").alias("month"), "run"
+    ).agg(F.max(F.struct("source_file", "price", "volume", F.col("recorded_at").alias("processed_at"))).alias("winner"))
+    winners.write.mode("errorifexists").parquet(f"{work}/winners")
+    winners = spark.read.parquet(f"{work}/winners")
+
+    if lake.current_months() is None:
+        # Silver is not stored by month yet; the loads build on a copy that is.
+        months = lake.stage_silver(lake.read_silver()).months
+    else:
+        months = lake.current_months()
+    touched = winners.select("month", "run").distinct()
+    old_months = {r["month"] for r in touched.select("month").distinct().collect()} & set(months)
+    old = empty_frame(spark, SILVER_SNAPSHOT_SCHEMA)
+    if old_months:
+        old = spark.read.schema(SILVER_SNAPSHOT_SCHEMA).parquet(*[months[m] for m in sorted(old_months)])
+    values = F.struct("source_file", "price", "volume", "processed_at").alias("winner")
+    versions = winners.unionByName(old.select("symbol", "date", month_label("date").alias("month"), F.lit(0).alias("run"), values))
+    first = versions.groupBy("symbol", "date", "month").agg(F.min("run").alias("first"))
+    # One row per key and load that rewrites its month, once the key exists.
+    grid = first.join(touched, "month").where(F.col("run") >= F.col("first")).drop("first")
     upto_run = Window.partitionBy("symbol", "date").orderBy("run").rowsBetween(Window.unboundedPreceding, 0)
-    latest = F.last(F.col("w"), ignorenulls=True).over(upto_run)
-    filled = joined.select(
-        "run",
-        "symbol",
-        "date",
-        F.coalesce(latest.getField("price"), F.col("b.price")).alias("price"),
-        F.coalesce(latest.getField("volume"), F.col("b.volume")).alias("volume"),
-        F.coalesce(latest.getField("processed_at"), F.col("b.processed_at")).alias("processed_at"),
-        F.when(latest.isNotNull(), latest.getField("source_file")).otherwise(F.col("b.source_file")).alias("source_file"),
-    )
-    snapshots_root = lake.path("02-silver", f"replay-{uuid.uuid4().hex[:8]}")
-    filled.write.mode("errorifexists").partitionBy("run").parquet(snapshots_root)
-
-    run_ids = [f"run-{d:%Y%m%d}" for d in days]
-    lake.commit_snapshots([(f"{snapshots_root}/run={i + 1}", rid) for i, rid in enumerate(run_ids)])
-    lake.append_table("processed_files", files.select("source_file", "run_id", F.col("processed_at").alias("recorded_at")))
-
-    reports = []
-    for d, rid in zip(days, run_ids):
-        report = LoadReport(run_id=rid, run_ts=datetime(d.year, d.month, d.day) + timedelta(days=1))
-        reports.append(report)
+    filled = grid.unionByName(first.where("first = 0").select("symbol", "date", "month", F.lit(0).alias("run"))).join(
+        versions.drop("month"), ["symbol", "date", "run"], "left"
+    ).withColumn("winner", F.last("winner", ignorenulls=True).over(upto_run)).where("run > 0")
+    root = lake.path("02-silver", f"replay-{uuid.uuid4().hex[:12]}")
+    filled.select("run", "month", "symbol", "date", "winner.*").write.mode("errorifexists").partitionBy("run", "month").parquet(root)
+
+    loads, reports = [], []
+    written: dict[int, dict] = {}
+    for r in touched.collect():
+        written.setdefault(r["run"], {})[r["month"]] = f"{root}/run={r['run']}/month={r['month']}"
+    for i, day in enumerate(days):
+        months = {**months, **written.get(i + 1, {})}
+        run_id = f"run-{day:%Y%m%d}"
+        loads.append((run_id, Silver(f"{root}/run={i + 1}", months), f"{work}/ledger/run={i + 1}"))
+        reports.append(LoadReport(run_id=run_id, run_ts=datetime(day.year, day.month, day.day) + timedelta(days=1)))
+    lake.commit_all(loads)
     write_summaries(lake, [_summary_row(r, started, started_at, None) for r in reports])
     return reports

@@ -14,12 +14,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.operators import audits, coverage, files, gold, marts, quality, responses, risk, silver
+from quotelake.operators import audits, coverage, files, gold, history, marts, quality, responses, risk, silver
 from quotelake.plans import gold_build, landing, marts_build, pipeline, silver_load
 from quotelake.schemas import GOLD_COLUMNS, SILVER_COLUMNS, SchemaError, normalized_names
 from quotelake.session import configure, work_folder
 from quotelake.sources.bronze import BronzeTable
-from quotelake.sources.frames import literal_frame
+from quotelake.sources.frames import empty_frame, literal_frame
 from quotelake.sources.lake import Lake
 from quotelake.sources.tables import LakeTables
 from quotelake.streaming import jobs
@@ -120,6 +120,12 @@ def revisions(spark: SparkSession, folder: str) -> DataFrame:
     return silver.revised_quotes(quality.valid_quotes(_bronze(_tables(spark, folder)).records()))
 
 
+def known_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The history of every quote over Bronze files and API responses: which value was known from when until when."""
+    t = _tables(spark, folder)
+    return history.quote_versions(_bronze(t).records(), t.bronze_files, t.api_responses)
+
+
 def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze listing against the ledger: pending, consumed, rewritten and missing files."""
     t = _tables(spark, folder)
@@ -169,6 +175,16 @@ def merge_all_bronze(spark: SparkSession, folder: str, run_ts: datetime | None =
     return _silver_out(lake.read_silver())
 
 
+def strict_load_report(spark: SparkSession, folder: str, run_ts: datetime | None = None) -> DataFrame:
+    """Loads the unconsumed Bronze files unless a date is malformed; returns the files that stopped the load."""
+    t = _tables(spark, folder)
+    try:
+        silver_load.load_files(spark, _bronze(t), _lake(spark, t, "strict-load"), run_ts or _run_ts(t), strict_dates=True)
+    except silver_load.MalformedDatesError as stopped:
+        return stopped.report
+    return empty_frame(spark, "source_file string, malformed_dates bigint")
+
+
 def replayed_schedule(spark: SparkSession, folder: str) -> DataFrame:
     """Replays one load per landing day of the unconsumed files; returns Silver after the last."""
     t = _tables(spark, folder)
@@ -315,7 +331,7 @@ def landed_batches(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     lake = _lake(spark, t, "landing", seeded=False)
     report = landing.land_bronze(lake, t.api_responses)
-    return landing.landed_records(lake, report.batch_days).select(
+    return landing.landed_records(lake, report.batches).select(
         "batch_date", "symbol", "date", "open_text", "high_text", "low_text", "close_text", "volume_text"
     )
 
@@ -412,7 +428,9 @@ def streamed_landing(spark: SparkSession, folder: str) -> DataFrame:
         jobs.read_response_stream(spark, t.stream_path("api_responses")), lake, lake.path("checkpoints", "landing")
     )
     query.awaitTermination()
-    return jobs.landed_stream_records(spark, lake)
+    return landing.landed_records(lake).select(
+        "batch_date", "symbol", "date", "open_text", "high_text", "low_text", "close_text", "volume_text"
+    )
 
 
 def streamed_extraction_status(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,6 +69,13 @@ GOLD_COLUMNS = (
     "day",
 )
 
+GOLD_SCHEMA = T.StructType(
+    [T.StructField("symbol", T.StringType()), T.StructField("date", T.DateType())]
+    + [T.StructField(c, T.DoubleType()) for c in GOLD_COLUMNS[2:6]]
+    + [T.StructField("last_pipeline_run", T.TimestampType())]
+    + [T.StructField(c, T.IntegerType()) for c in GOLD_COLUMNS[7:]]
+)
+
 OHLCV_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "volume")
 
 RESPONSE_SCHEMA = T.StructType(

@@ -4,7 +4,7 @@ A source offers a listing of Bronze files (source_file, landed_at, size_bytes) a
 any set of them, always with the declared all-text schema. Two kinds exist:
 
 * :class:`BronzeTable`: Bronze kept as a table of records tagged with their file, plus a listing.
-* :class:`BronzeFolder`: raw JSON batches on storage, as the extraction lands them.
+* :class:`BronzeFolder`: raw JSON files on storage, and the batches that :func:`land_batches` adds to them.
 
 :class:`BronzeUnion` combines several sources, for example history kept as a table and new JSON
 batches.
@@ -12,7 +12,11 @@ batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+import uuid
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.schemas import API_FIELDS, BRONZE_JSON_SCHEMA, BRONZE_RECORD_SCHEMA, RAW_TEXT_COLUMNS
@@ -20,37 +24,21 @@ from quotelake.sources.frames import empty_frame
 
 BRONZE_FOLDER = "01-bronze"
 
-# Largest file list that may be broadcast to pick the records of some files: names are short, so
-# this stays far below a broadcast's memory budget.
-MAX_BROADCAST_FILES = 2_000_000
-MAX_BROADCAST_NAME_BYTES = 256 * 1024 * 1024
-
-
-def broadcastable_file_list(files: DataFrame) -> bool:
-    """Whether a file list is proven small enough to broadcast (one small aggregate job)."""
-    stats = files.agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("source_file")).alias("bytes")).first()
-    return stats["n"] <= MAX_BROADCAST_FILES and (stats["bytes"] or 0) <= MAX_BROADCAST_NAME_BYTES
+# Folder for the data of landed batches. Spark skips it when it lists the Bronze folder's own files.
+LANDED = "_landed"
 
+BATCH_SCHEMA = "source_file string, folder string, landed_at timestamp, size_bytes bigint, written_at timestamp"
 
-# Largest file list turned into an IN filter on the scan; above it a semi-join is used.
-MAX_IN_FILTER_FILES = 20_000
 
-
-def records_of_files(records: DataFrame, files: DataFrame, small: bool | None = None) -> DataFrame:
+def records_of_files(records: DataFrame, files: DataFrame) -> DataFrame:
     """Records whose source_file is in ``files``.
 
-    A short list (at most ``MAX_IN_FILTER_FILES`` names, the usual case of one load's new files)
-    becomes an IN filter: Parquet skips row groups whose file-name statistics miss it, and the
-    cheap set test runs before any typing of the records. A longer list is a semi-join, broadcast
-    when proven small (``small`` passes a bound the caller already proved).
+    The first and last name bound the scan, so Parquet skips row groups of other days; a semi-join does the
+    rest. File names begin with their day, which keeps the bounds of a load's new files narrow.
     """
     names = files.select("source_file").distinct()
-    few = names.limit(MAX_IN_FILTER_FILES + 1).collect()
-    if len(few) <= MAX_IN_FILTER_FILES:
-        return records.where(F.col("source_file").isin([r["source_file"] for r in few]))
-    if small is None:
-        small = broadcastable_file_list(names)
-    return records.join(F.broadcast(names) if small else names, "source_file", "left_semi")
+    first, last = names.agg(F.min("source_file"), F.max("source_file")).first()
+    return records.where(F.col("source_file").between(F.lit(first), F.lit(last))).join(names, "source_file", "left_semi")
 
 
 def text_records(records: DataFrame) -> DataFrame:
@@ -85,9 +73,9 @@ class BronzeTable:
             F.col("size_bytes").cast("bigint"),
         )
 
-    def records(self, files: DataFrame | None = None, small: bool | None = None) -> DataFrame:
+    def records(self, files: DataFrame | None = None) -> DataFrame:
         rec = text_records(self._records)
-        return rec if files is None else records_of_files(rec, files, small)
+        return rec if files is None else records_of_files(rec, files)
 
     def listed_records(self) -> DataFrame:
         """The records of every listed file; records of files missing from the listing are left out."""
@@ -97,10 +85,11 @@ class BronzeTable:
 
 
 class BronzeFolder:
-    """Raw JSON Bronze batches under ``<root>/01-bronze``, read with a declared all-text schema.
+    """Raw JSON Bronze files under ``<root>/01-bronze``, read with a declared all-text schema.
 
-    A file is named by its path relative to ``root``. Spark's writer names part files anew on every
-    write, so a batch that is landed again shows up as new files and is loaded again.
+    A file is named by its path relative to ``root``, exactly as it is written. Batches that
+    :func:`land_batches` wrote are listed under their own names, ``01-bronze/quotes_<day>.json``, however
+    many part files hold them; a batch landed again replaces the earlier one and keeps its name.
     Malformed JSON fails the read. Files may hold JSON Lines or one JSON array per line; set
     ``multi_line`` for pretty-printed arrays.
     """
@@ -114,41 +103,62 @@ class BronzeFolder:
         # (multi-line parsing of JSON Lines would keep only each file's first record).
         self.multi_line = multi_line
 
-    def _relative(self, c):
-        return F.concat(F.lit(self.folder + "/"), F.substring_index(c, f"/{self.folder}/", -1))
+    def _name(self, path: Column) -> Column:
+        """The listed name of the file or batch that a file path, as Spark reports it, belongs to."""
+        plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+        inside = F.substring_index(plain, f"/{self.folder}/", -1)
+        batch = F.regexp_extract(inside, rf"\A{LANDED}/[^/]+/batch=([^/]+)/", 1)
+        return F.concat(F.lit(self.folder + "/"), F.when(batch != "", batch).otherwise(inside))
 
-    def listing(self) -> DataFrame:
-        """Every file under the Bronze folder, without reading any content."""
+    def _own_files(self) -> DataFrame:
         try:
-            files = (
-                self.spark.read.format("binaryFile")
-                .option("recursiveFileLookup", "true")
-                .load(self.path)
-                .select("path", "modificationTime", "length")
-            )
+            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.path)
         except Exception as exc:
             if _is_missing_path(exc):
                 return empty_frame(self.spark, "source_file string, landed_at timestamp, size_bytes bigint")
             raise
         return files.select(
-            self._relative(F.col("path")).alias("source_file"),
+            self._name(F.col("_metadata.file_path")).alias("source_file"),
             F.col("modificationTime").alias("landed_at"),
             F.col("length").alias("size_bytes"),
         )
 
+    def batches(self) -> DataFrame:
+        """The landed batches, each with the folder that holds its latest landing."""
+        try:
+            landed = self.spark.read.schema(BATCH_SCHEMA).parquet(f"{self.root}/metadata/bronze_batches")
+        except Exception as exc:
+            if _is_missing_path(exc):
+                return empty_frame(self.spark, BATCH_SCHEMA)
+            raise
+        latest = F.max(F.struct("written_at", "folder", "landed_at", "size_bytes")).alias("latest")
+        return landed.groupBy("source_file").agg(latest).select("source_file", "latest.*")
+
+    def listing(self) -> DataFrame:
+        """Every file and landed batch under the Bronze folder, without reading any content."""
+        return self._own_files().unionByName(self.batches().select("source_file", "landed_at", "size_bytes"))
+
     def listed_records(self) -> DataFrame:
         """Every record under the Bronze folder: the folder is its own listing."""
         return self.records()
 
-    def records(self, files: DataFrame | None = None, small: bool | None = None) -> DataFrame:
-        if files is None:
-            paths = [self.path]
-        else:
-            # Only file names, never records, reach the driver; the list is one entry per file.
-            names = [r["source_file"] for r in files.select("source_file").distinct().collect()]
-            if not names:
-                return empty_frame(self.spark, BRONZE_RECORD_SCHEMA)
-            paths = [f"{self.root}/{n}" for n in names]
+    def records(self, files: DataFrame | None = None) -> DataFrame:
+        """The records of the listed files, or of some of them.
+
+        Only names reach the driver, one for each batch and file to read.
+        """
+        batches = self.batches()
+        if files is not None:
+            names = files.select("source_file").distinct()
+            batches = batches.join(names, "source_file", "left_semi")
+        landed = {r["source_file"]: r["folder"] for r in batches.select("source_file", "folder").collect()}
+        paths = [self.path] if files is None else [
+            # A name is a path, not a pattern.
+            re.sub(r"([\\{}\[\]*?])", r"\\\1", f"{self.root}/{r['source_file']}") for r in names.collect() if r["source_file"] not in landed
+        ]
+        paths += landed.values()
+        if not paths:
+            return empty_frame(self.spark, BRONZE_RECORD_SCHEMA)
         raw = (
             self.spark.read.schema(BRONZE_JSON_SCHEMA)
             .option("mode", "FAILFAST")
@@ -157,12 +167,31 @@ class BronzeFolder:
             .json(paths)
         )
         renamed = [F.col(f"`{api}`").alias(name) for api, name in zip(API_FIELDS, RAW_TEXT_COLUMNS[:5])]
-        return raw.select(
-            self._relative(F.col("_metadata.file_path")).alias("source_file"),
-            *renamed,
-            "symbol",
-            "date",
-        )
+        return raw.select(self._name(F.col("_metadata.file_path")).alias("source_file"), *renamed, "symbol", "date")
+
+
+def land_batches(spark: SparkSession, root: str, records: DataFrame, suffix: str = "") -> DataFrame:
+    """Writes raw records as one Bronze batch per ``batch_date`` and returns the batches' listing.
+
+    A batch is named ``01-bronze/quotes_<batch_date><suffix>.json`` and replaces an earlier one of that
+    name. All days are written at once into a new folder, each by as many tasks as its size needs; they
+    become visible together when they are entered in ``metadata/bronze_batches``.
+    """
+    folder = f"{root.rstrip('/')}/{BRONZE_FOLDER}/{LANDED}/{uuid.uuid4().hex[:12]}"
+    out = records.select(
+        F.concat(F.lit("quotes_"), "batch_date", F.lit(f"{suffix}.json")).alias("batch"),
+        *[F.col(text).alias(api) for text, api in zip(RAW_TEXT_COLUMNS, API_FIELDS)], "symbol", "date",
+    )
+    out.hint("rebalance", F.col("batch")).write.partitionBy("batch").option("ignoreNullFields", "false").json(folder)
+    parts = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    batch = F.regexp_extract("path", "/batch=([^/]+)/", 1)
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    landed = parts.groupBy(batch.alias("batch")).agg(F.max("modificationTime").alias("landed_at"), F.sum("length").alias("size_bytes")).select(
+        F.concat(F.lit(f"{BRONZE_FOLDER}/"), "batch").alias("source_file"), F.concat(F.lit(f"{folder}/batch="), "batch").alias("folder"),
+        "landed_at", "size_bytes", F.lit(now).alias("written_at"),
+    )
+    landed.write.mode("append").parquet(f"{root.rstrip('/')}/metadata/bronze_batches")
+    return landed.select("source_file", "landed_at", "size_bytes")
 
 
 class BronzeUnion:
@@ -183,11 +212,11 @@ class BronzeUnion:
             out = s.listing() if out is None else out.unionByName(s.listing())
         return out
 
-    def records(self, files: DataFrame | None = None, small: bool | None = None) -> DataFrame:
+    def records(self, files: DataFrame | None = None) -> DataFrame:
         out = None
         for s in self.sources:
             subset = None if files is None else files.join(s.listing().select("source_file"), "source_file", "left_semi")
-            part = s.records(subset, small)
+            part = s.records(subset)
             out = part if out is None else out.unionByName(part)
         return out
 

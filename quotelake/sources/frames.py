@@ -23,7 +23,7 @@ def _literal(value, data_type: T.DataType) -> Column:
         pairs = []
         for k, v in value.items():
             pairs += [F.lit(k), F.lit(v)]
-        return F.create_map(*pairs).cast(data_type) if pairs else F.lit(None).cast(data_type)
+        return F.create_map(*pairs).cast(data_type)
     return F.lit(value).cast(data_type)
 
 

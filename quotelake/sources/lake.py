@@ -3,16 +3,17 @@
 Layout under ``root``::
 
     01-bronze/                     raw JSON batches (see :mod:`quotelake.sources.bronze`)
-    02-silver/snapshot=<n>-<id>/   one complete Silver snapshot per load
+    02-silver/snapshot=<id>/month=YYYY-MM/
     03-gold/year=YYYY/month=MM/day=DD/
     04-analytics/<mart>/           one Parquet dataset per mart
-    metadata/silver_log/           one row per committed Silver snapshot
-    metadata/processed_files/      the ledger of consumed Bronze files
+    metadata/silver_log/           one row per commit
+    metadata/ledger/<id>/          consumed Bronze files, one folder per load
     metadata/<audit table>/        run summaries, per-file quality, response status
 
-Silver is never rewritten in place: each load writes a new snapshot folder and then appends one
-row to ``silver_log``. Readers take the newest logged snapshot, so a load that fails before its
-log row leaves the previous snapshot current. One writer at a time is assumed.
+Silver and the ledger are never rewritten in place. A load writes its months and its consumed files
+into new folders and then appends one row to ``silver_log``, which names every folder that now makes up
+Silver and the ledger. Readers take the newest row, so they see both changes or neither, and a load that
+fails before its row changes nothing. One writer at a time is assumed.
 
 A lake may start from tables kept elsewhere (``base_silver``, ``base_ledger``): they stand for the
 state before the lake's first own write, and are read but never modified.
@@ -21,6 +22,7 @@ state before the lake's first own write, and are read but never modified.
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +30,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.functions.dates import month_label, partition_labels
-from quotelake.schemas import LEDGER_SCHEMA, SILVER_SNAPSHOT_SCHEMA
+from quotelake.schemas import GOLD_SCHEMA, LEDGER_SCHEMA, SILVER_SNAPSHOT_SCHEMA
 from quotelake.sources.bronze import _is_missing_path
 from quotelake.sources.frames import empty_frame, literal_frame
 
 # Rows per Gold or mart file; keeps files a few hundred MB at most.
 MAX_RECORDS_PER_FILE = 5_000_000
 
+# Ledger folders that one commit names at most; beyond it they are merged into one.
+MAX_LEDGER_FOLDERS = 200
+
+LOG_SCHEMA = (
+    "version int, path string, run_id string, committed_at timestamp, months map<string, string>, "
+    "ledger array<string>, from_base boolean"
+)
+
+
+@dataclass
+class Silver:
+    """Silver data written but not yet committed: its folder, and the folder of each month."""
+
+    path: str
+    months: dict
+
 
 class Lake:
     def __init__(
@@ -48,7 +66,7 @@ class Lake:
         self.root = root.rstrip("/")
         self.base_silver = base_silver
         self.base_ledger = base_ledger
-        self._committed: tuple[int, str] | None = None
+        self._committed: dict | None = None
 
     # ---------------------------------------------------------------- paths
     def path(self, *parts: str) -> str:
@@ -70,9 +88,9 @@ class Lake:
 
     # ---------------------------------------------------------------- helpers
     def _write_tasks(self) -> int:
-        """Tasks for a partitioned write: the cluster's parallelism, so a write of many day or
-        month folders never falls to one task (an explicit count is not coalesced away)."""
-        return max(1, self.spark.sparkContext.defaultParallelism)
+        """Tasks for a partitioned write: the session's shuffle partitions, which are sized for the data.
+        An explicit count is not coalesced away, so a write of many folders never falls to one task."""
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
     def _read_or_none(self, path: str, schema=None) -> DataFrame | None:
         reader = self.spark.read
@@ -90,19 +108,13 @@ class Lake:
 
     # ---------------------------------------------------------------- Silver
     def silver_log(self) -> DataFrame | None:
-        return self._read_or_none(self.table_path("silver_log"))
+        return self._read_or_none(self.table_path("silver_log"), LOG_SCHEMA)
 
     def _current_entry(self) -> dict | None:
-        if self._committed is not None:
-            return self._committed
-        log = self.silver_log()
-        if log is None:
-            return None
-        row = log.orderBy(F.desc("version")).first()
-        if row is None:
-            return None
-        months = row.asDict().get("months")
-        self._committed = {"version": int(row["version"]), "path": row["path"], "months": dict(months) if months else None}
+        if self._committed is None:
+            log = self.silver_log()
+            row = None if log is None else log.orderBy(F.desc("version")).first()
+            self._committed = None if row is None else row.asDict()
         return self._committed
 
     def current_silver(self) -> tuple[int, str | None]:
@@ -110,47 +122,45 @@ class Lake:
         entry = self._current_entry()
         return (0, None) if entry is None else (entry["version"], entry["path"])
 
-    def has_month_snapshots(self) -> bool:
-        """Whether the current snapshot is stored by month, so a load may replace single months."""
-        entry = self._current_entry()
-        return entry is not None and entry["months"] is not None
-
     def read_silver(self, months: list[str] | None = None) -> DataFrame:
         """Current Silver with its lineage column ``source_file`` (NULL where unknown).
 
-        ``months`` (``YYYY-MM`` labels) restricts the read to those months; for a snapshot stored
-        by month only their folders are read. Only a missing table means empty; any other read
-        error propagates.
+        ``months`` (``YYYY-MM`` labels) restricts the read to those months; once the lake has a snapshot
+        of its own, only their folders are read.
         """
         entry = self._current_entry()
-        reader = self.spark.read.schema(SILVER_SNAPSHOT_SCHEMA)
         if entry is not None and entry["months"] is not None:
-            wanted = entry["months"] if months is None else {m: p for m, p in entry["months"].items() if m in set(months)}
+            wanted = [p for m, p in sorted(entry["months"].items()) if months is None or m in months]
             if not wanted:
                 return empty_frame(self.spark, SILVER_SNAPSHOT_SCHEMA)
-            return reader.parquet(*sorted(wanted.values()))
-        if entry is not None:
-            df = reader.parquet(entry["path"])
-        elif self.base_silver is not None:
-            base = self.base_silver
-            if "source_file" not in base.columns:
-                base = base.withColumn("source_file", F.lit(None).cast("string"))
-            df = base.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER_SNAPSHOT_SCHEMA.fields])
-        else:
+            return self.spark.read.schema(SILVER_SNAPSHOT_SCHEMA).parquet(*wanted)
+        if self.base_silver is None:
             return empty_frame(self.spark, SILVER_SNAPSHOT_SCHEMA)
+        base = self.base_silver
+        if "source_file" not in base.columns:
+            base = base.withColumn("source_file", F.lit(None).cast("string"))
+        df = base.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER_SNAPSHOT_SCHEMA.fields])
         return df if months is None else df.where(month_label("date").isin(list(months)))
 
-    def write_silver(self, df: DataFrame, run_id: str, replace_months: list[str] | None = None) -> int:
-        """Writes a new snapshot, then commits it in the log; returns its version.
+    def current_months(self) -> dict | None:
+        """Month label -> folder of the current snapshot, or None while Silver is still the base table."""
+        entry = self._current_entry()
+        return {} if entry is None and self.base_silver is None else entry and entry["months"]
+
+    def stage_silver(self, df: DataFrame, replace_months: list[str] | None = None) -> Silver:
+        """Writes Silver data that a later :meth:`commit` makes current.
 
-        The snapshot is stored by month (``month=YYYY-MM``), range-partitioned on (date, symbol) so
-        each task writes a few contiguous days. With ``replace_months``, ``df`` holds the complete
-        new rows of just those months, and every other month keeps the previous snapshot's folder:
-        a load then rewrites only the months it touched, never anything in place.
+        It is stored by month (``month=YYYY-MM``), range-partitioned on (date, symbol) so each task
+        writes a few contiguous days. With ``replace_months``, ``df`` holds the complete new rows of just
+        those months, and every other month keeps its current folder: a load then writes only the months
+        it touched.
         """
-        entry = self._current_entry()
-        version = (entry["version"] if entry else 0) + 1
-        root = self.path("02-silver", f"snapshot={version:06d}-{uuid.uuid4().hex[:8]}")
+        kept = {}
+        if replace_months is not None:
+            if self.current_months() is None:
+                raise ValueError("Replacing single months needs a current snapshot stored by month")
+            kept = {m: p for m, p in self.current_months().items() if m not in set(replace_months)}
+        root = self.path("02-silver", f"snapshot={uuid.uuid4().hex[:12]}")
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER_SNAPSHOT_SCHEMA.fields])
         (
             out.withColumn("month", month_label("date"))
@@ -160,66 +170,72 @@ class Lake:
             .partitionBy("month")
             .parquet(root)
         )
-        months = self._month_folders(root)
-        if replace_months is not None:
-            if entry is None or entry["months"] is None:
-                raise ValueError("Replacing single months needs a current snapshot stored by month")
-            kept = {m: p for m, p in entry["months"].items() if m not in set(replace_months)}
-            months = {**kept, **months}
-        self._commit([(version, root, run_id, months)])
-        return version
+        return Silver(root, {**kept, **self.month_folders(root)})
+
+    def write_silver(self, df: DataFrame, run_id: str, replace_months: list[str] | None = None) -> int:
+        """Writes Silver data and commits it as the new snapshot; returns its version."""
+        return self.commit(run_id, silver=self.stage_silver(df, replace_months))
 
-    def _month_folders(self, root: str) -> dict[str, str]:
-        """Month label -> folder of a snapshot just written, from its file list (no job)."""
+    def month_folders(self, root: str) -> dict[str, str]:
+        """Month label -> folder of data just written by month under ``root``, from its file list (no job)."""
         schema = T.StructType(SILVER_SNAPSHOT_SCHEMA.fields + [T.StructField("month", T.StringType())])
-        folders = {}
-        for f in self.spark.read.schema(schema).parquet(root).inputFiles():
-            folder = f.rsplit("/", 1)[0]
-            label = folder.rsplit("month=", 1)[-1]
-            folders[label] = folder
-        return folders
-
-    def _commit(self, rows) -> None:
-        committed = datetime.now(timezone.utc).replace(tzinfo=None)
-        log = literal_frame(
-            self.spark,
-            [(v, p, r, committed, m) for v, p, r, m in rows],
-            "version int, path string, run_id string, committed_at timestamp, months map<string, string>",
-        )
-        log.coalesce(1).write.mode("append").parquet(self.table_path("silver_log"))
-        v, p, _, m = rows[-1]
-        self._committed = {"version": v, "path": p, "months": m}
+        folders = {f.rsplit("/", 1)[0] for f in self.spark.read.schema(schema).parquet(root).inputFiles()}
+        return {f.rsplit("month=", 1)[-1]: f for f in folders}
 
-    def commit_snapshots(self, snapshots: list[tuple[str, str]]) -> int:
-        """Commits already written complete snapshot folders, in the given order, as the next versions.
+    # ---------------------------------------------------------------- commits and ledger
+    def commit(self, run_id: str, silver: Silver | None = None, ledger: str | None = None, anew: bool = False) -> int:
+        """Makes written Silver data and a written ledger folder current, both at once; returns the version.
 
-        ``snapshots`` lists (folder, run_id) pairs; all log rows are appended in one write.
-        Returns the version of the last one.
+        What is not given stays as it is. With ``anew``, the ledger starts over with the given folder
+        and the base tables no longer count.
         """
-        version, _ = self.current_silver()
-        self._commit([(version + i + 1, path, run_id, None) for i, (path, run_id) in enumerate(snapshots)])
-        return version + len(snapshots)
+        return self.commit_all([(run_id, silver, ledger)], anew)
+
+    def commit_all(self, loads: list[tuple[str, Silver | None, str | None]], anew: bool = False) -> int:
+        """Commits several loads, given as (run id, Silver, ledger folder), in one write; returns the last version."""
+        now = self._current_entry() or {"version": 0, "path": None, "months": None, "ledger": [], "from_base": True}
+        committed = datetime.now(timezone.utc).replace(tzinfo=None)
+        rows = []
+        for run_id, silver, ledger in loads:
+            folders = [] if anew else list(now["ledger"])
+            if len(folders) >= MAX_LEDGER_FOLDERS:
+                folders = [self._write_ledger(self.spark.read.schema(LEDGER_SCHEMA).parquet(*folders))]
+            now = {
+                "version": now["version"] + 1,
+                "path": silver.path if silver else now["path"],
+                "run_id": run_id,
+                "committed_at": committed,
+                "months": silver.months if silver else now["months"],
+                "ledger": folders + [ledger] * (ledger is not None),
+                "from_base": now["from_base"] and not anew,
+            }
+            rows.append(now)
+        literal_frame(self.spark, rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.table_path("silver_log"))
+        self._committed = now
+        return now["version"]
 
-    # ---------------------------------------------------------------- ledger
     def read_ledger(self) -> DataFrame:
-        """Every consumed-file record: the base ledger, then the lake's own appends."""
-        own = self._read_or_none(self.table_path("processed_files"))
-        parts = [p for p in (self.base_ledger, own) if p is not None]
-        if not parts:
-            return empty_frame(self.spark, LEDGER_SCHEMA)
-        out = parts[0].select("source_file", "run_id", F.col("recorded_at").cast("timestamp"))
-        for p in parts[1:]:
-            out = out.unionByName(p.select("source_file", "run_id", F.col("recorded_at").cast("timestamp")))
+        """Every consumed-file record: the base ledger, then the lake's own."""
+        entry = self._current_entry() or {"ledger": [], "from_base": True}
+        out = empty_frame(self.spark, LEDGER_SCHEMA)
+        if entry["ledger"]:
+            out = self.spark.read.schema(LEDGER_SCHEMA).parquet(*entry["ledger"])
+        if self.base_ledger is not None and entry["from_base"]:
+            out = out.unionByName(self.base_ledger.select("source_file", "run_id", F.col("recorded_at").cast("timestamp")))
         return out
 
-    def append_ledger(self, files: DataFrame, run_id: str, recorded_at) -> None:
-        """Records files as consumed by ``run_id``; called only after Silver is committed."""
-        rows = files.select(
+    def _write_ledger(self, rows: DataFrame) -> str:
+        folder = self.table_path(f"ledger/{uuid.uuid4().hex[:12]}")
+        rows.write.mode("errorifexists").parquet(folder)
+        return folder
+
+    def stage_ledger(self, files: DataFrame, run_id: str, recorded_at) -> str:
+        """Writes files as consumed by ``run_id`` into a ledger folder that a later :meth:`commit` makes current."""
+        return self._write_ledger(files.select(
             "source_file",
             F.lit(run_id).alias("run_id"),
             F.lit(recorded_at).cast("timestamp").alias("recorded_at"),
-        )
-        rows.write.mode("append").parquet(self.table_path("processed_files"))
+        ))
 
     # ---------------------------------------------------------------- Gold
     def write_gold(self, gold: DataFrame) -> None:
@@ -242,18 +258,23 @@ class Lake:
 
     def read_gold(self) -> DataFrame:
         """Every Gold day as one table; the date parts come back as INT from the paths."""
-        df = self._read_or_none(self.gold_path)
+        df = self._read_or_none(self.gold_path, GOLD_SCHEMA)
         if df is None:
             raise FileNotFoundError(f"No Gold data under {self.gold_path}")
         return df
 
     # ---------------------------------------------------------------- marts and audit tables
     def write_mart(self, name: str, mart: DataFrame) -> None:
-        """Replaces one mart with a single ordered dataset; the row order of ``mart`` is kept."""
-        mart.coalesce(1).write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(self.mart_path(name))
+        """Replaces one mart; its row order is that of the files' names and of the rows inside them.
+
+        A sorted ``mart`` is written by as many tasks as its sort has ranges.
+        """
+        mart.write.mode("overwrite").parquet(self.mart_path(name))
 
     def read_mart(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.mart_path(name))
+        """One mart in the row order in which it was written."""
+        mart = self.spark.read.parquet(self.mart_path(name))
+        return mart.orderBy("_metadata.file_name", "_metadata.row_index")
 
     def append_table(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.table_path(name))

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.functions.dates import utc_date
-from quotelake.operators.quality import QUOTE_KEY, typed_quotes, with_validity
+from quotelake.operators.quality import QUOTE_KEY, grouped_quotes, typed_quotes, with_validity
 from quotelake.operators.responses import landing_rows, response_status
-from quotelake.schemas import API_FIELDS, BRONZE_RECORD_SCHEMA, RESPONSE_SCHEMA
-from quotelake.sources.bronze import text_records
-from quotelake.plans.silver_load import merge_into_silver
+from quotelake.schemas import BRONZE_RECORD_SCHEMA, RESPONSE_SCHEMA
+from quotelake.plans.silver_load import merged_silver
+from quotelake.sources.bronze import land_batches, text_records
 from quotelake.sources.frames import literal_frame
 from quotelake.sources.lake import Lake
 from quotelake.streaming.counts import final_group_counts, start_group_counts
@@ -39,46 +40,32 @@ def read_response_stream(spark: SparkSession, path: str, max_files_per_trigger:
     return reader.parquet(path)
 
 
-def first_start(lake: Lake, checkpoint: str, run_ts: datetime, run_id: str) -> tuple[datetime, str]:
-    """The run time and id under which the stream of this checkpoint first started.
-
-    A restarted stream goes on as the same run: files it has read in part stay its own, and the
-    rows it wrote before keep competing by file name with those still to come.
-    """
-    known = lake.read_table("stream_runs")
-    saved = known.where(F.col("checkpoint") == checkpoint).first() if known is not None else None
-    if saved:
-        return saved["run_ts"], saved["run_id"]
-    row = (checkpoint, run_id, run_ts)
-    lake.append_table("stream_runs", literal_frame(lake.spark, [row], "checkpoint string, run_id string, run_ts timestamp"))
-    return run_ts, run_id
-
-
 def start_silver_stream(records: DataFrame, lake: Lake, run_ts: datetime, run_id: str, checkpoint: str) -> StreamingQuery:
-    """Loads a stream of Bronze records into Silver, one new snapshot per micro-batch.
-
-    Records of files already in the ledger from earlier runs are skipped. Every row this stream
-    writes is stamped ``run_ts``, and :func:`upsert_silver` lets rows with that stamp compete with
-    each batch's rows by (source_file, price, volume); the final Silver is therefore the same however
-    the files are split into micro-batches, and replaying a batch changes nothing. After each
-    snapshot the batch's files are appended to the ledger once. The query drains what is available
-    and stops; its checkpoint remembers the consumed files across restarts, and the run time and id
-    of its first start hold for all later ones.
+    """Loads a stream of Bronze records into Silver, committing Silver and ledger after each micro-batch.
+
+    Every start is a load run of its own, with its own time. A file belongs to the run that read its
+    first records: if a restart falls between two parts of a file, the later ones are stamped with that
+    earlier run too, and the whole file competes as one. Files that other loads consumed are skipped.
+    The final Silver is therefore the same however the files are split into micro-batches, and
+    repeating a batch changes nothing. The query drains what is available and stops; its checkpoint
+    remembers what it has read across restarts.
     """
-    run_ts, run_id = first_start(lake, checkpoint, run_ts, run_id)
+    started = literal_frame(lake.spark, [(checkpoint, run_id, run_ts)], "checkpoint string, run_id string, run_ts timestamp")
+    lake.append_table("stream_runs", started)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        ledger = lake.read_ledger()
-        consumed_before = ledger.where(F.col("run_id").isNull() | (F.col("run_id") != run_id)).select("source_file")
-        fresh = batch.join(consumed_before, "source_file", "left_anti")
-        typed = with_validity(typed_quotes(fresh))
-        incoming = typed.where("valid").select("source_file", "symbol", "date", "price", "volume")
-        merge_into_silver(lake, incoming, run_ts, f"{run_id}-batch{batch_id}")
-        already = ledger.where(F.col("run_id") == run_id).select("source_file")
-        new_names = fresh.select("source_file").distinct().join(already, "source_file", "left_anti")
-        lake.append_ledger(new_names, run_id, run_ts)
-        batch.unpersist()
+        groups = lake.table_path(f"load_groups/{run_id}-{batch_id}-{uuid.uuid4().hex[:6]}")
+        grouped_quotes(batch).write.parquet(groups)
+        grouped = lake.spark.read.parquet(groups)
+        own_runs = lake.read_table("stream_runs").where(F.col("checkpoint") == checkpoint).select("run_id", "run_ts").distinct()
+        consumed = lake.read_ledger().join(own_runs, "run_id", "left").groupBy("source_file").agg(
+            F.min("run_ts").alias("run_ts"), F.bool_or(F.col("run_ts").isNull()).alias("elsewhere")
+        )
+        fresh = grouped.join(consumed, "source_file", "left").where(~F.coalesce("elsewhere", F.lit(False)))
+        first_seen = F.coalesce("run_ts", F.lit(run_ts).cast("timestamp"))
+        silver = merged_silver(lake, fresh.where("valid"), first_seen)
+        new_files = fresh.where(F.col("run_ts").isNull()).select("source_file").distinct()
+        lake.commit(f"{run_id}-batch{batch_id}", silver, lake.stage_ledger(new_files, run_id, run_ts))
 
     return (
         records.writeStream.option("checkpointLocation", checkpoint)
@@ -111,43 +98,26 @@ def file_quality_from_stream(spark: SparkSession, sink: str) -> DataFrame:
     )
 
 
-def start_landing_stream(responses: DataFrame, lake: Lake, checkpoint: str, folder: str = "stream") -> StreamingQuery:
-    """Lands a stream of API responses as raw JSON Bronze records, appended under their batch day.
+def start_landing_stream(responses: DataFrame, lake: Lake, checkpoint: str) -> StreamingQuery:
+    """Lands a stream of API responses as raw Bronze batches, named by batch day.
 
-    The file sink commits each micro-batch exactly once, so a restart repeats nothing.
+    Each micro-batch adds its records under a name of its own, ``01-bronze/quotes_<day>_<stream>_<number>.json``,
+    so a load picks up what arrived since the last one. A repeated micro-batch has the same number and
+    replaces what it had landed, so no response is landed twice.
     """
-    rows = landing_rows(responses)
-    out = rows.select(
-        "batch_date",
-        *[F.col(t).alias(api) for t, api in zip(("open_text", "high_text", "low_text", "close_text", "volume_text"), API_FIELDS)],
-        "symbol",
-        "date",
-    )
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:8]
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        land_batches(lake.spark, lake.root, batch, suffix=f"_{stream}_{batch_id:08d}")
+
     return (
-        out.writeStream.format("json")
-        .option("path", f"{lake.bronze_path}/{folder}")
-        .option("checkpointLocation", checkpoint)
-        .option("ignoreNullFields", "false")
-        .partitionBy("batch_date")
+        landing_rows(responses).writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(land)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def landed_stream_records(spark: SparkSession, lake: Lake, folder: str = "stream") -> DataFrame:
-    """Records committed by :func:`start_landing_stream`, with the batch day as text."""
-    schema = "`1. open` string, `2. high` string, `3. low` string, `4. close` string, `5. volume` string, " \
-        "symbol string, date string, batch_date string"
-    df = spark.read.schema(schema).json(f"{lake.bronze_path}/{folder}")
-    names = ("open_text", "high_text", "low_text", "close_text", "volume_text")
-    return df.select(
-        "batch_date",
-        "symbol",
-        "date",
-        *[F.col(f"`{api}`").alias(n) for api, n in zip(API_FIELDS, names)],
-    )
-
-
 def start_extraction_status_stream(responses: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Streams response counts per (batch day, status, symbol); late responses update their day."""
     keyed = responses.select(

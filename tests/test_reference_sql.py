@@ -59,6 +59,8 @@ CASES = [
     (q.outdated_loads, ref.OUTDATED_LOADS, False),
     (q.silver_reconciliation, ref.SILVER_RECONCILIATION, False),
     (q.outlying_prices, ref.OUTLYING_PRICES, False),
+    (q.known_values, ref.KNOWN_VALUES, False),
+    (q.strict_load_report, ref.STRICT_LOAD_REPORT, False),
     (q.risk_by_symbol, ref.RISK_BY_SYMBOL, False),
 ]
 

@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from quotelake.operators.files import EmptyListingError
 from quotelake.plans.gold_build import build_gold, read_gold_range
-from quotelake.plans.silver_load import load_files
+from quotelake.plans.silver_load import MalformedDatesError, backfill_silver, load_files
 from quotelake.schemas import API_FIELDS, SchemaError
 from quotelake.sources.bronze import BronzeFolder
 from quotelake.sources.lake import Lake
@@ -95,32 +95,93 @@ def test_a_later_run_wins_even_for_an_older_file(spark):
     assert silver_values(lake)[("AAA", "2024-01-03")] == (11.0, 0)
 
 
-class CrashBeforeLedger(Lake):
-    """A lake whose first ledger append fails, as if the job died between the two writes."""
+class CrashBeforeCommit(Lake):
+    """A lake whose first commit fails, as if the job died after writing its data."""
 
     crashed = False
 
-    def append_ledger(self, files, run_id, recorded_at):
+    def commit(self, *args, **kwargs):
         if not self.crashed:
             self.crashed = True
             raise RuntimeError("lost the driver")
-        super().append_ledger(files, run_id, recorded_at)
+        return super().commit(*args, **kwargs)
 
 
-def test_replay_after_crash_gives_the_same_values(spark):
+def test_a_crashed_load_changes_neither_silver_nor_ledger_and_is_made_up_for(spark):
     root = tempfile.mkdtemp(prefix="quotelake-state-")
     write_bronze(root, "quotes_20240105_a.json", fixture_rows("a"))
     write_bronze(root, "quotes_20240106_b.json", fixture_rows("b"))
-    lake = CrashBeforeLedger(spark, root)
+    lake = CrashBeforeCommit(spark, root)
     with pytest.raises(RuntimeError):
         load_files(spark, BronzeFolder(spark, root), lake, dt.datetime(2024, 2, 1))
-    after_crash = silver_values(lake)
-    assert ledger_names(lake) == []
+    for reader in (lake, Lake(spark, root)):
+        assert silver_values(reader) == {} and ledger_names(reader) == []
     load_files(spark, BronzeFolder(spark, root), lake, dt.datetime(2024, 2, 2))
-    assert silver_values(lake) == after_crash
+    assert len(silver_values(lake)) == 6
+    assert silver_values(lake) == silver_values(Lake(spark, root))
     assert len(ledger_names(lake)) == 2
 
 
+def test_a_backfill_replaces_silver_and_ledger(spark):
+    root, lake, bronze = new_lake(spark)
+    gone = write_bronze(root, "quotes_20240105_a.json", [("GONE", "2024-01-02", "1.0", "1")])
+    load_files(spark, bronze, lake, dt.datetime(2024, 2, 1))
+    os.rename(gone, os.path.join(root, "taken-out.json"))
+    write_bronze(root, "quotes_20240106_b.json", [("KEPT", "2024-01-02", "2.0", "1")])
+    backfill_silver(spark, bronze, lake, dt.datetime(2024, 2, 2))
+    assert silver_values(lake) == {("KEPT", "2024-01-02"): (2.0, 1)}
+    assert ledger_names(lake) == ["01-bronze/quotes_20240106_b.json"]
+
+
+def test_one_malformed_date_stops_a_strict_load(spark):
+    root, lake, bronze = new_lake(spark)
+    write_bronze(root, "quotes_20240105_a.json", [("A", "2024-01-02", "1.0", "1"), ("A", "", "1.0", "1"), ("A", None, "1.0", "1")])
+    load_files(spark, bronze, lake, dt.datetime(2024, 2, 1), strict_dates=True)
+    before = silver_values(lake), ledger_names(lake), lake.current_silver()
+    write_bronze(root, "quotes_20240106_b.json", [("A", "2024-01-03", "5.0", "1"), ("A", "2024-02-30", "5.0", "1"), ("", " 2024-01-03", "x", "")])
+    write_bronze(root, "quotes_20240107_c.json", [("A", "2024-01-04", "5.0", "1")])
+    with pytest.raises(MalformedDatesError) as stopped:
+        load_files(spark, bronze, lake, dt.datetime(2024, 2, 2), strict_dates=True)
+    assert [tuple(r) for r in stopped.value.report.collect()] == [("01-bronze/quotes_20240106_b.json", 2)]
+    assert (silver_values(lake), ledger_names(lake), lake.current_silver()) == before
+    load_files(spark, bronze, lake, dt.datetime(2024, 2, 3))
+    assert len(silver_values(lake)) == 3
+
+
+def test_names_with_blanks_and_signs_are_counted_and_read(spark):
+    root, lake, bronze = new_lake(spark)
+    names = ["a b.json", "c+d%20[1].json", "é{x}.json"]
+    for i, name in enumerate(names):
+        write_bronze(root, name, [(f"S{i}", "2024-01-02", "1.0", "1")])
+    load_files(spark, bronze, lake, dt.datetime(2024, 2, 1))
+    assert ledger_names(lake) == sorted(f"01-bronze/{n}" for n in names)
+    assert [r.valid_records for r in lake.read_table("file_quality").collect()] == [1, 1, 1]
+    assert len(silver_values(lake)) == 3
+
+
+def test_many_loads_merge_their_ledger_folders(spark, monkeypatch):
+    monkeypatch.setattr("quotelake.sources.lake.MAX_LEDGER_FOLDERS", 2)
+    _, lake, _ = new_lake(spark)
+    for i in range(5):
+        files = spark.createDataFrame([(f"f{i}",)], "source_file string")
+        lake.commit(f"run{i}", ledger=lake.stage_ledger(files, f"run{i}", dt.datetime(2024, 2, 1)))
+    assert sorted((r.source_file, r.run_id) for r in Lake(spark, lake.root).read_ledger().collect()) == [(f"f{i}", f"run{i}") for i in range(5)]
+
+
+def test_gold_of_an_empty_silver_is_empty(spark):
+    _, lake, _ = new_lake(spark)
+    assert build_gold(lake).count() == 0
+
+
+def test_replay_of_files_without_valid_records(spark):
+    from quotelake.plans.silver_load import replay_landings
+
+    root, lake, bronze = new_lake(spark)
+    write_bronze(root, "quotes_20240105_a.json", [("A", "2024-01-02", "bad", "1")])
+    assert len(replay_landings(spark, bronze, lake)) == 1
+    assert silver_values(lake) == silver_values(Lake(spark, root)) == {} and len(ledger_names(lake)) == 1
+
+
 def test_empty_file_is_ledgered(spark):
     root, lake, bronze = new_lake(spark)
     write_bronze(root, "quotes_20240105_a.json", fixture_rows("a"))
@@ -230,7 +291,7 @@ def test_new_files_filter_reaches_the_scan(spark):
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
-    assert "In(source_file" in pushed
+    assert f"GreaterThanOrEqual(source_file,{file_name('a')})" in pushed and f"LessThanOrEqual(source_file,{file_name('b')})" in pushed
     assert bronze.records(files).count() == 15
 
 

@@ -8,9 +8,10 @@ import tempfile
 
 from quotelake.operators.quality import file_quality_counts
 from quotelake.operators.responses import classify_responses, landing_rows
+from quotelake.plans.landing import land_bronze, landed_records
 from quotelake.plans.silver_load import load_files
 from quotelake.schemas import RESPONSE_SCHEMA
-from quotelake.sources.bronze import BronzeTable
+from quotelake.sources.bronze import BronzeFolder, BronzeTable
 from quotelake.sources.lake import Lake
 from quotelake.streaming import jobs
 from tests.conftest import assert_same_rows
@@ -101,24 +102,26 @@ def test_landing_stream_lands_each_response_once(spark):
     checkpoint = os.path.join(root, "checkpoint")
     for _ in range(2):
         jobs.start_landing_stream(jobs.read_response_stream(spark, source), lake, checkpoint).awaitTermination()
-    landed = jobs.landed_stream_records(spark, lake).collect()
-    assert_same_rows(landed, landing_rows(_responses(spark)).collect())
+    expected = landing_rows(_responses(spark))
+    assert_same_rows(landed_records(lake).select(*expected.columns).collect(), expected.collect())
+    names = sorted(r.source_file for r in BronzeFolder(spark, lake.root).listing().collect())
+    assert [n[:26] for n in names] == ["01-bronze/quotes_20260102_", "01-bronze/quotes_20260103_"]
 
 
-def test_landing_again_replaces_the_days_batch(spark):
-    from quotelake.plans.landing import land_bronze, landed_records
-    from quotelake.sources.bronze import BronzeFolder
-
+def test_landing_again_replaces_the_days_batch_under_its_name(spark):
     lake = Lake(spark, tempfile.mkdtemp(prefix="quotelake-landing-"))
-    first = land_bronze(lake, _responses(spark), run_id="first")
-    names_first = {r.source_file for r in BronzeFolder(spark, lake.root).listing().collect()}
-    land_bronze(lake, _responses(spark), run_id="second")
-    land_bronze(lake, _responses(spark))
-    land_bronze(lake, _responses(spark))
-    names_last = {r.source_file for r in BronzeFolder(spark, lake.root).listing().collect()}
-    assert first.batch_days == ["20260102", "20260103"]
-    # Each day's batch is one file, replaced on every landing under a new name, so loads see it as new.
-    assert len(names_first) == len(names_last) == 2 and names_last.isdisjoint(names_first)
-    assert landed_records(lake, first.batch_days).count() == 2
+    names = ["01-bronze/quotes_20260102.json", "01-bronze/quotes_20260103.json"]
+    for run in ("first", "second", "landing", "landing"):
+        report = land_bronze(lake, _responses(spark), run_id=run)
+        assert sorted(r.source_file for r in report.batches.collect()) == names
+    bronze = BronzeFolder(spark, lake.root)
+    assert sorted(r.source_file for r in bronze.listing().collect()) == names
+    assert sorted((r.source_file, r.batch_date) for r in landed_records(lake).collect()) == [(n, n[17:25]) for n in names]
     statuses = lake.read_table("response_status").groupBy("run_id").count().collect()
     assert sorted((r.run_id, r["count"]) for r in statuses) == [("first", 6), ("landing", 12), ("second", 6)]
+
+    # A load knows the batch by its name, so landing the day again does not load it again.
+    load_files(spark, bronze, lake, RUN_TS)
+    assert sorted(r.source_file for r in lake.read_ledger().collect()) == names
+    land_bronze(lake, _responses(spark))
+    assert load_files(spark, bronze, lake, RUN_TS).counts["files_new"] == 0
