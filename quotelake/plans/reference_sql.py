@@ -360,6 +360,15 @@ SELECT symbol, date, avg(price) AS avg_price, max(price) AS max_price, min(price
 FROM new_silver WHERE symbol IS NOT NULL AND date IN (SELECT d FROM touched) GROUP BY symbol, date
 """
 
+# Marts of the symbols touched by one incremental load, over their whole history.
+REFRESHED_MARTS = f"""
+WITH {INCREMENTAL_SILVER_CTES},
+gold AS (SELECT symbol, date, avg(price) AS avg_price, avg(volume) AS avg_volume FROM new_silver GROUP BY symbol, date),
+{SYMBOL_METRICS}
+SELECT symbol, avg_price, total_volume, first_price, last_price, change_pct FROM variation
+WHERE symbol IN (SELECT symbol FROM flagged WHERE valid AND source_file IN (SELECT source_file FROM new_files))
+"""
+
 SERIES_KEYS = r"""
 parsed AS (
   SELECT response_id, symbol, requested_at, body,
@@ -657,6 +666,7 @@ def reference_sql() -> dict[str, str]:
         "flatten_payloads": RESPONSE_RECORDS,
         "land_bronze": LANDED_BATCHES,
         "extraction_status": EXTRACTION_REPORT,
+        "refresh_marts": REFRESHED_MARTS,
         "quote_versions": KNOWN_VALUES,
         "strict_load": STRICT_LOAD_REPORT,
         "ledger_audit": LEDGER_RECONCILIATION,

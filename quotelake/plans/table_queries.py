@@ -296,6 +296,18 @@ def marts_build_job(spark: SparkSession, folder: str) -> DataFrame:
     return marts_build.build_marts(lake)
 
 
+def refreshed_marts(spark: SparkSession, folder: str, run_ts: datetime | None = None) -> DataFrame:
+    """Incremental load, then a refresh of Gold and the marts by what it changed; returns the loaded symbols' measures."""
+    t = _tables(spark, folder)
+    lake = _lake(spark, t, "marts-refresh")
+    marts_build.build_marts(lake, gold_build.build_gold(lake))
+    report = silver_load.load_files(spark, _bronze(t), lake, run_ts or _run_ts(t))
+    if report.incoming is None:
+        return marts.metrics_of_parts(lake.read_month_parts()).limit(0)
+    gold_build.refresh_gold_days(lake, report.touched_dates)
+    return marts_build.refresh_marts(lake, report.incoming)
+
+
 def refresh_everything(spark: SparkSession, folder: str, run_ts: datetime | None = None) -> DataFrame:
     """Backfills Silver from all of Bronze, recomputes Gold and builds the marts."""
     t = _tables(spark, folder)

@@ -45,6 +45,11 @@ LOG_SCHEMA = (
     "ledger array<string>, from_base boolean"
 )
 
+MONTH_PARTS_SCHEMA = (
+    "symbol string, price_sum double, priced_days bigint, volume_sum double, "
+    "first struct<date: date, avg_price: double>, last struct<date: date, avg_price: double>, month string"
+)
+
 
 @dataclass
 class Silver:
@@ -264,6 +269,17 @@ class Lake:
         return df
 
     # ---------------------------------------------------------------- marts and audit tables
+    def write_month_parts(self, parts: DataFrame, months: list[str] | None = None) -> None:
+        """Stores the marts' partial results by month; with ``months``, those of other months stay."""
+        (
+            parts.repartition("month").write.mode("overwrite")
+            .option("partitionOverwriteMode", "static" if months is None else "dynamic")
+            .partitionBy("month").parquet(self.table_path("mart_parts"))
+        )
+
+    def read_month_parts(self) -> DataFrame:
+        return self.spark.read.schema(MONTH_PARTS_SCHEMA).parquet(self.table_path("mart_parts"))
+
     def write_mart(self, name: str, mart: DataFrame) -> None:
         """Replaces one mart; its row order is that of the files' names and of the rows inside them.
 

@@ -38,7 +38,7 @@ def data_root():
 
 def _norm(v):
     if isinstance(v, float):
-        return ("f", round(v, 6)) if math.isfinite(v) else ("f", str(v))
+        return ("f", -math.inf if math.isnan(v) else round(v, 6))
     if v is None:
         return ("", "")
     if isinstance(v, (dt.datetime, dt.date)):
