@@ -1,8 +1,8 @@
 """Similarity join of documents on word shingles, exact for a Jaccard threshold.
 
 Two sets can only reach the threshold if most of either set's shingles occur elsewhere too. A first
-pass over all shingles counts, per document, those that do, and sets the other documents aside.
-The rest are joined by prefix filtering: shingles are ordered from rare to frequent, and two similar
+pass over all shingles counts, per document, those that do, and sets the other documents aside; a
+second one does the same after copies have been reduced to one. The rest are joined by prefix filtering: shingles are ordered from rare to frequent, and two similar
 documents must share one of their first few. Documents that share such a shingle, directly or
 through others, form a family; the pairs of a family are filtered by length, by the position of
 their first common shingle and by the spread of the remaining ones, and what passes is verified
@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.common import input_splits, keep_listed, stored, whole_text
 from quotelake.llm.components import components
-from quotelake.llm.shingles import shingle_set
+from quotelake.llm.shingles import BASE, shingle_set, spread
 
 #: Larger families are compared block by block, each pair of blocks in its own group.
 BLOCK_DOCUMENTS = 1000
 #: Documents whose shingles travel together in the counting pass.
-CHUNK_DOCUMENTS = 4096
+CHUNK_DOCUMENTS = 4096  # at most 65536
 CHUNK_SHINGLES = 2_000_000
 #: Slices of the shingle space whose counts bound the overlap of two sets.
 SLICES = 16
@@ -37,32 +37,38 @@ def _binary(array: np.ndarray) -> bytes:
     return np.ascontiguousarray(array).tobytes()
 
 
+def set_hash(shingles: np.ndarray) -> bytes:
+    """128-bit hash of a set of shingles."""
+    return _binary(np.array([spread(shingles).sum(), spread(shingles ^ BASE).sum()], np.uint64))
+
+
 def shingle_repeats(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``repeated``: how many of them occur in another document.
+    """``doc_id``, ``n_shingles``, ``repeated``: how many of them occur in another document, and ``class``.
 
-    Shingle hashes travel as packed arrays, one per chunk of documents and hash range, with 32 bits
-    below the range's own; a rare collision can only raise ``repeated``. Ranges grow in number with
-    the input. ``docs`` must give the same rows in the same order if a task is run again, as a table
-    read from storage does.
+    Documents of one class have the same shingles. Shingle hashes travel as packed arrays, one per chunk
+    of documents and hash range, with 32 bits below the range's own; a rare collision can only raise
+    ``repeated``. Ranges grow in number with the input, but a chunk sends an array only where it has
+    shingles, and names only the documents they belong to. ``docs`` must give the same rows in the same
+    order if a task is run again, as a table read from storage does.
     """
     ranges = input_splits(docs)
 
-    def pack(first: int, ids: list, sets: list[np.ndarray]) -> pa.RecordBatch:
+    def pack(chunk: int, ids: list, sets: list[np.ndarray]) -> pa.RecordBatch:
         sizes = np.array([len(s) for s in sets], np.uint32)
         hashes = np.concatenate([*sets, np.zeros(0, np.uint64)])
         where = ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
         order = np.argsort(where.astype(np.uint16) if ranges < 65536 else where, kind="stable")
-        owner = np.repeat(np.arange(len(sets)), sizes)[order]
-        low, cuts = hashes[order].astype(np.uint32), np.searchsorted(where[order], np.arange(ranges + 1))
-        rows = []
-        for r in range(ranges):
-            part = slice(cuts[r], cuts[r + 1])
-            if r == 0 or part.start < part.stop:
-                counts = np.bincount(owner[part], minlength=len(sets)).astype(np.uint32)
-                rows.append((first, r, _binary(low[part]), _binary(counts), _binary(np.array(ids, np.int64)) if r == 0 else None, _binary(sizes) if r == 0 else None))
+        owner, where = np.repeat(np.arange(len(sets), dtype=np.uint16), sizes)[order], where[order]
+        low, cuts = hashes[order].astype(np.uint32), np.flatnonzero(np.r_[True, where[1:] != where[:-1], True]) if len(where) else np.zeros(1, int)
+        # What is known of the documents themselves travels once, along any range.
+        known = _binary(np.array(ids, np.int64)), _binary(sizes), b"".join(map(set_hash, sets))
+        rows = [(chunk, chunk % ranges, b"", b"", b"", *known)]
+        for start, end in zip(cuts, cuts[1:]):
+            owners, counts = np.unique(owner[start:end], return_counts=True)
+            rows.append((chunk, int(where[start]), _binary(low[start:end]), _binary(owners), _binary(counts.astype(np.uint32)), None, None, None))
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.binary()] * 4))],
-            ["chunk", "range", "low", "counts", "ids", "sizes"],
+            [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.binary()] * 6))],
+            ["chunk", "range", "low", "owners", "counts", "ids", "sizes", "classes"],
         )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,32 +84,45 @@ def shingle_repeats(docs: DataFrame, width: int) -> DataFrame:
         if ids:
             yield pack(chunk, ids, sets)
 
-    def count(table: pa.Table) -> pa.Table:
-        lows = [np.frombuffer(x.as_py(), np.uint32) for x in table["low"]]
-        every = np.concatenate(lows)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One task has one whole range."""
+        batches = list(batches)
+        lows = [np.frombuffer(x.as_py(), np.uint32) for batch in batches for x in batch["low"]]
+        every = np.concatenate([np.zeros(0, np.uint32), *lows])
         order = np.argsort(every, kind="stable")
         same = every[order][1:] == every[order][:-1]
         repeated = np.zeros(len(every), bool)
-        repeated[order] = np.concatenate([[False], same]) | np.concatenate([same, [False]]) if len(every) else False
-        found, at = [], 0
-        for low, counts in zip(lows, table["counts"]):
-            counts = np.frombuffer(counts.as_py(), np.uint32)
-            sums = np.concatenate([[0], np.cumsum(repeated[at : at + len(low)], dtype=np.int64)])
-            ends = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
-            found.append(_binary(np.diff(sums[ends]).astype(np.uint32)))
-            at += len(low)
-        return pa.table({"chunk": table["chunk"], "repeated": pa.array(found, pa.binary()), "ids": table["ids"], "sizes": table["sizes"]})
+        repeated[order] = np.r_[False, same] | np.r_[same, False] if len(every) else False
+        at = 0
+        for batch in batches:
+            found = []
+            for counts in batch["counts"]:
+                counts = np.frombuffer(counts.as_py(), np.uint32).astype(np.int64)
+                starts = at + np.cumsum(counts) - counts
+                found.append(_binary(np.add.reduceat(repeated, starts, dtype=np.uint32)) if len(counts) else b"")
+                at += int(counts.sum())
+            yield pa.RecordBatch.from_arrays(
+                [batch["chunk"], batch["owners"], pa.array(found, pa.binary()), *(batch[c] for c in ("ids", "sizes", "classes"))],
+                ["chunk", "owners", "repeated", "ids", "sizes", "classes"],
+            )
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py(), np.uint32).astype(np.int64) for x in table["repeated"])
-        ids, sizes = (next(x.as_py() for x in table[c] if x.is_valid) for c in ("ids", "sizes"))
-        return pa.table({"doc_id": np.frombuffer(ids, np.int64), "n_shingles": np.frombuffer(sizes, np.uint32).astype(np.int64), "repeated": total})
+        ids, sizes, classes = (next(x.as_py() for x in table[c] if x.is_valid) for c in ("ids", "sizes", "classes"))
+        total = np.zeros(len(ids) // 8, np.int64)
+        for owners, repeated in zip(table["owners"], table["repeated"]):
+            total[np.frombuffer(owners.as_py(), np.uint16)] += np.frombuffer(repeated.as_py(), np.uint32)
+        return pa.table({
+            "doc_id": np.frombuffer(ids, np.int64), "n_shingles": np.frombuffer(sizes, np.uint32).astype(np.int64), "repeated": total,
+            "class": pa.array([classes[i : i + 16] for i in range(0, len(classes), 16)], pa.binary()),
+        })
 
     packed = docs.select("doc_id", whole_text().cast("binary").alias("text")).mapInArrow(
-        cut, "chunk long, range int, low binary, counts binary, ids binary, sizes binary"
+        cut, "chunk long, range int, low binary, owners binary, counts binary, ids binary, sizes binary, classes binary"
     )
-    counted = packed.groupBy("range").applyInArrow(count, "chunk long, repeated binary, ids binary, sizes binary")
-    return counted.groupBy("chunk").applyInArrow(add, "doc_id long, n_shingles long, repeated long")
+    counted = packed.repartitionById(ranges, "range").mapInArrow(
+        count, "chunk long, owners binary, repeated binary, ids binary, sizes binary, classes binary"
+    )
+    return counted.groupBy("chunk").applyInArrow(add, "doc_id long, n_shingles long, repeated long, class binary")
 
 
 def link_family(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -173,25 +192,27 @@ def similar_documents(docs: DataFrame, *, width: int = 5, percent: int = 80) ->
     Equal sets are joined as one, so copies cost one comparison. Ids must not be null; rows that
     repeat an id are linked through it and return one row each.
     """
-    counts = stored(shingle_repeats(docs.filter("doc_id is not null"), width), "shingle-counts")
-    likely = counts.filter(F.col("n_shingles") > 0).filter(F.col("repeated") * 100 >= F.col("n_shingles") * percent)
+    docs = docs.select("doc_id", "text").filter("doc_id is not null")
+    could_link = (F.col("n_shingles") > 0) & (F.col("repeated") * 100 >= F.col("n_shingles") * percent)
+    counts = stored(shingle_repeats(docs, width), "shingle-counts")
+    likely = counts.filter(could_link)
+    classes = likely.groupBy("class").agg(F.min("doc_id").alias("class_id"))
+    members = stored(likely.select("doc_id", "class").distinct().join(classes, "class").select("doc_id", "class_id"), "classes")
+    # Without its copies, a document often has few shingles in common with others, and needs no comparison.
+    apart = stored(shingle_repeats(keep_listed(docs, members.select("class_id").distinct()), width), "class-counts")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                made = [shingle_set(t.as_py(), width).view(np.int64) for t in part.column(1)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(made, pa.list_(pa.int64()))], ["doc_id", "shingles"])
-
-    chosen = keep_listed(docs.select("doc_id", whole_text().cast("binary").alias("text")), likely.select("doc_id"))
-    candidates = stored(
-        chosen.mapInArrow(sets, "doc_id long, shingles array<long>")
-        .withColumn("class", F.struct(F.xxhash64("shingles").alias("a"), F.xxhash64(F.lit(1), "shingles").alias("b"))),
-        "shingle-sets",
-    )
-    classes = candidates.groupBy("class").agg(F.min("doc_id").alias("class_id"))
-    members = stored(candidates.select("doc_id", "class").distinct().join(classes, "class").select("doc_id", "class_id"), "classes")
-    one_each = candidates.join(members.filter("doc_id = class_id").distinct(), "doc_id", "left_semi").dropDuplicates(["class"])
+                made = [shingle_set(t.as_py(), width) for t in part.column(1)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([x.view(np.int64) for x in made], pa.list_(pa.int64())), pa.array(map(set_hash, made), pa.binary())],
+                    ["doc_id", "shingles", "class"],
+                )
+
+    chosen = keep_listed(docs.select("doc_id", whole_text().cast("binary").alias("text")), apart.filter(could_link).select("doc_id").distinct())
+    one_each = stored(chosen.mapInArrow(sets, "doc_id long, shingles array<long>, class binary").dropDuplicates(["class"]), "shingle-sets")
 
     shingles = one_each.select("doc_id", F.explode("shingles").alias("shingle"))
     frequency = shingles.groupBy("shingle").agg(F.count("*").alias("documents"))
