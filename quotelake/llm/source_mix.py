@@ -1,10 +1,10 @@
 """Mixing sources to target weights by weighted fair queueing.
 
-Each source is a queue of its documents in shuffled order. A document's virtual finish time is the
-number of words its source has served up to its end, divided by the source's weight. Serving all
-queues in order of finish time gives every source words in proportion to its weight at any moment;
-a source leaves when it has been served ``max_repeats`` times over. The mix ends when the total
-budget is reached.
+Each source is a queue of its documents in shuffled order, and starts over when it is through, at most
+``max_repeats`` times in all. A serving's virtual finish time is the number of words its source has
+served up to its end, divided by the source's weight. All servings of all sources are sorted by finish
+time, and the mix is what comes before the total budget is used up. At any moment, every source that
+still has servings has then given words in proportion to its weight.
 """
 
 from __future__ import annotations
@@ -14,25 +14,39 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.common import WORD, stored, whole_text
 
-#: Documents of one source are summed in runs of about this many, so no source fills one task.
-RUN_ROWS = 20_000
+
+def running_total(rows: DataFrame, group: str, order: list[str], amount: str) -> DataFrame:
+    """Adds ``total``: the sum of ``amount`` over the group's rows up to this one, in the given order.
+
+    Rows are sorted into ranges over all tasks and written; a total is that of the earlier ranges plus the
+    one inside the range, so a group that holds most rows is still spread out.
+    """
+    ranged = stored(rows.repartitionByRange(group, *order).withColumn("range", F.spark_partition_id()), "mix-ranges")
+    earlier = Window.partitionBy(group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy(group, "range").agg(F.sum(amount).alias("part")).select(
+        group, "range", F.coalesce(F.sum("part").over(earlier), F.lit(0)).alias("before")
+    )
+    inside = Window.partitionBy(group, "range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.withColumn("inside", F.sum(amount).over(inside)).join(before, [group, "range"]).withColumn(
+        "total", F.col("before") + F.col("inside")
+    ).drop("range", "inside", "before")
 
 
 def source_targets(sized: DataFrame, weights: tuple[float, ...], budget: float, max_repeats: int) -> DataFrame:
-    """Per source: documents, words, weight and the words the mix should take from it.
+    """Per source, known by its ``queue``: words, weight, the words the mix takes from it, and all that it takes.
 
     ``weights`` are dealt to the sources in code point order, null last, and repeat. The budget is a
     multiple of all words. A source's share stops at ``max_repeats`` times its words; what it cannot
     use goes to the others by weight.
     """
-    everything = Window.orderBy(F.col("source").isNull(), "source")
-    by_level = Window.orderBy("full_at", F.col("source").isNull(), "source")
+    everything = Window.orderBy("queue")
+    by_level = Window.orderBy("full_at", "queue")
     to_end = by_level.rowsBetween(1, Window.unboundedFollowing)
     all_rows = by_level.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     options = F.array(*[F.lit(float(w)) for w in weights])
     queues = (
-        sized.groupBy("source")
-        .agg(F.count("*").alias("source_rows"), F.sum("size").alias("source_size"))
+        sized.groupBy("queue")
+        .agg(F.sum("words").alias("source_size"))
         .withColumn("weight", F.element_at(options, (F.row_number().over(everything) - 1) % len(weights) + 1))
         .withColumn("most", F.col("source_size") * F.lit(float(max_repeats)))
         .withColumn("full_at", F.col("most") / F.col("weight"))
@@ -46,11 +60,11 @@ def source_targets(sized: DataFrame, weights: tuple[float, ...], budget: float,
     sharing = F.sum(F.when(F.col("full"), 0.0).otherwise(F.col("weight"))).over(all_rows)
     share = F.try_divide(F.col("weight") * (F.col("budget") - used), sharing)
     return levels.select(
-        F.col("source").alias("queue"), "source_rows", "source_size", "weight", F.when(F.col("full"), F.col("most")).otherwise(share).alias("target")
+        "queue", "source_size", "weight", F.when(F.col("full"), F.col("most")).otherwise(share).alias("target"), "budget"
     )
 
 
-def serving_plan(
+def servings(
     docs: DataFrame,
     *,
     weights: tuple[float, ...] = (5.0, 2.0, 1.0),
@@ -59,57 +73,58 @@ def serving_plan(
     size: Column | None = None,
     seed: int = 17,
 ) -> DataFrame:
-    """One row per document with how often the mix serves it.
-
-    Columns: ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``, ``weight``,
-    ``finish_time`` (of its first serving) and ``times`` (0 to ``max_repeats``).
+    """One row for each time that a document could be served, with its ``finish_time`` and whether it is ``served``.
 
-    A serving belongs to the mix when at least half of it lies within its source's target, so a
-    source ends within half a document of it. Documents are shuffled by a seeded hash of their id:
-    the same input gives the same mix. Null sources form one source. Empty texts have size 0 and are
-    never served. Repeated ids are ordered by size.
+    The last serving belongs to the mix when at least half of it lies within the budget. Documents are
+    shuffled by a seeded hash of their id: the same input gives the same mix. A document is known by its id and
+    ``text_hash``; repeated rows of it are served together, as ``copies``.
     """
     if size is None:
         size = F.regexp_count(whole_text(), F.lit(WORD))
+    queue = F.coalesce(F.concat(F.lit("="), "source"), F.lit("~"))  # in code point order, null last
     sized = stored(
-        docs.select("doc_id", "source", size.cast("long").alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("ticket")),
+        docs.select("doc_id", "source", queue.alias("queue"), size.cast("long").alias("size"), text_hash().alias("text_hash"))
+        .groupBy("doc_id", "source", "queue", "size", "text_hash").agg(F.count("*").alias("copies"))
+        .withColumns({"words": F.col("size") * F.col("copies"), "ticket": F.xxhash64(F.lit(seed), "doc_id")}),
         "sized-documents",
     )
     targets = source_targets(sized, weights, budget, max_repeats)
-    # A ticket is uniform over 64 bits; equal stretches of it hold about RUN_ROWS documents each.
-    runs = F.ceil(F.col("source_rows") / RUN_ROWS)
-    queued = sized.join(targets, F.col("source").eqNullSafe(F.col("queue"))).select(
-        "doc_id", "source", "size", "ticket", "source_size", "weight", "target",
-        F.floor((F.col("ticket") / F.lit(2.0**64) + 0.5) * runs).alias("run"),
-    )
-    by_run = Window.partitionBy("source").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    before = (
-        queued.groupBy("source", "run").agg(F.sum("size").alias("run_size"))
-        .select(F.col("source").alias("s"), F.col("run").alias("r"), F.coalesce(F.sum("run_size").over(by_run), F.lit(0)).alias("before"))
-    )
-    inside = Window.partitionBy("source", "run").orderBy("ticket", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    ends = queued.withColumn("inside", F.sum("size").over(inside)).join(
-        before, F.col("source").eqNullSafe(F.col("s")) & (F.col("run") == F.col("r"))
-    ).withColumn("end", F.col("before") + F.col("inside"))
-    room = F.try_divide(F.col("target") - F.col("end") + F.col("size") / 2, F.col("source_size").cast("double"))
-    times = F.least(F.lit(max_repeats), F.greatest(F.lit(0), F.floor(room).cast("int") + 1))
-    return ends.select(
-        "doc_id", "source", "size", "source_size", "target", "weight",
-        (F.col("end") / F.col("weight")).alias("finish_time"),
-        F.when(F.col("size") > 0, times).otherwise(0).alias("times"),
-    )
+    queued = running_total(sized, "queue", ["ticket", "doc_id", "text_hash", "size"], "words").withColumnRenamed("total", "end")
+    each = queued.join(targets, "queue").withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
+    timed = each.withColumns({"finish_time": (F.col("end") + F.col("round") * F.col("source_size")) / F.col("weight"), "mix": F.lit("")})
+    ordered = running_total(timed, "mix", ["finish_time", "queue", "round", "ticket", "doc_id", "text_hash"], "words")
+    within = F.col("total") - F.col("words") / 2 <= F.col("budget")
+    return ordered.withColumn("served", (F.col("size") > 0) & within)
+
+
+def serving_plan(docs: DataFrame, **options) -> DataFrame:
+    """One row per document with how often the mix serves it; options as in :func:`servings`.
+
+    Columns: ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` (the words that fair shares
+    take from its source), ``weight``, ``finish_time`` (of its first serving) and ``times`` (0 to
+    ``max_repeats``). Null sources form one source. Empty texts have size 0 and are never served.
+    """
+    plan = servings(docs, **options).groupBy(
+        "doc_id", "source", "size", "text_hash", "copies", "source_size", "target", "weight"
+    ).agg(F.min("finish_time").alias("finish_time"), F.count_if("served").cast("int").alias("times"))
+    return plan.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("copy", "copies", "text_hash")
+
+
+def text_hash() -> Column:
+    return F.xxhash64(whole_text())
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
-    """The mixed corpus: documents in the order served, repeated ones repeated, columns unchanged."""
-    plan = serving_plan(docs, **options).filter("times > 0")
-    servings = plan.select(
-        F.col("doc_id").alias("served_id"),
-        F.posexplode(F.array_repeat(F.col("source_size") / F.col("weight"), F.col("times"))).alias("serving", "cycle"),
-        "finish_time",
-    ).select("served_id", (F.col("finish_time") + F.col("serving") * F.col("cycle")).alias("served_at"))
-    return (
-        docs.join(servings, docs["doc_id"] == servings["served_id"])
-        .orderBy(servings["served_at"], servings["served_id"])
-        .select(*[docs[f"`{c}`"] for c in docs.columns])
+    """The mixed corpus: documents in the order served, repeated ones repeated, columns unchanged.
+
+    Rows without an id are served like others.
+    """
+    chosen = servings(docs, **options).filter("served").select(
+        F.col("doc_id").alias("served_id"), F.col("source").alias("served_source"), F.col("text_hash").alias("served_hash"), "finish_time", "queue"
+    )
+    same = (
+        docs["doc_id"].eqNullSafe(chosen["served_id"]) & (text_hash() == chosen["served_hash"]) & docs["source"].eqNullSafe(chosen["served_source"])
+    )
+    return docs.join(chosen, same).orderBy(chosen["finish_time"], chosen["queue"], chosen["served_id"], chosen["served_hash"]).select(
+        *[docs[f"`{c}`"] for c in docs.columns]
     )

@@ -1,6 +1,8 @@
+from collections import Counter
+
 import pytest
 
-from quotelake.llm.source_mix import mix_sources, serving_plan
+from quotelake.llm.source_mix import mix_sources, serving_plan, servings
 from tests.llm.samples import ODD, documents
 
 
@@ -39,6 +41,21 @@ def test_mix_is_ordered_repeatable_and_keeps_columns(spark):
     assert sum(r.source == "a" for r in first[:24]) == 17
 
 
+def test_servings_are_the_first_by_finish_time(spark):
+    rows = [(i, "w " * (1 + i % 7), "abc"[i % 5 % 3]) for i in range(400)]
+    found = servings(documents(spark, rows), budget=0.9).collect()
+    first, last = min(r.finish_time for r in found if not r.served), max(r.finish_time for r in found if r.served)
+    assert last <= first and len(found) == 800
+    assert abs(sum(r["size"] for r in found if r.served) - 0.9 * sum(len(t.split()) for _, t, _ in rows)) <= 7
+
+
+def test_no_text_is_served_more_often_than_allowed(spark):
+    # Different texts under one id, a repeated row, and one text under two ids.
+    rows = [(1, "one a"), (1, "two b"), (2, "c d"), (2, "c d"), (None, "e f"), (3, "g h"), (4, "g h")]
+    mixed = mix_sources(documents(spark, rows), budget=9.0).collect()
+    assert Counter((r.doc_id, r.text) for r in mixed) == {k: 2 * n for k, n in Counter(rows).items()}
+
+
 def test_odd_rows_and_empty_tables(spark):
     plan = {(r.doc_id, r["size"]): r.times for r in serving_plan(documents(spark, ODD)).collect()}
     assert plan[1, 0] == plan[2, 0] == plan[5, 0] == 0 and (8, 4) in plan
