@@ -1,11 +1,8 @@
-"""Exact grouped counts kept by a streaming aggregation and folded into a final table.
-
-A streaming ``groupBy(keys).count()`` keeps one state entry per group in Spark's state store,
-spread over the shuffle partitions. In update mode each micro-batch emits the groups it changed,
-with their running counts; the batch is written to its own folder (overwritten on replay, so a
-replayed batch changes nothing). A group's final count is the largest count ever emitted for it.
-Counts of distinct values per coarser key then come from a plain aggregation over those groups,
-which a single streaming query cannot chain.
+"""Exact grouped counts of a stream, kept on storage instead of in a state store.
+
+Each micro-batch counts its own rows per group and writes them to a folder of its own, which a repeated
+micro-batch writes again, so nothing is counted twice. A group's count is the sum over all folders. No state
+grows with the stream's history, and counts of distinct values per coarser key follow from the same groups.
 """
 
 from __future__ import annotations
@@ -15,20 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def start_group_counts(stream: DataFrame, keys, sink: str, checkpoint: str, drain: bool = True) -> StreamingQuery:
-    """Starts a streaming count of rows per ``keys`` that writes changed groups under ``sink``."""
-    counts = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias("_count"))
+def start_group_counts(stream: DataFrame, keys, sink: str, checkpoint: str) -> StreamingQuery:
+    """Drains the stream and writes the rows of each micro-batch counted per ``keys`` under ``sink``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{sink}/batch={batch_id:09d}")
+        counts = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_count"))
+        counts.write.mode("overwrite").parquet(f"{sink}/batch={batch_id:09d}")
 
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    if drain:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch).trigger(availableNow=True).start()
 
 
 def final_group_counts(spark: SparkSession, sink: str, keys) -> DataFrame:
-    """The final count of every group written by :func:`start_group_counts`."""
-    emitted = spark.read.option("recursiveFileLookup", "true").parquet(sink)
-    return emitted.groupBy(*keys).agg(F.max("_count").alias("_count"))
+    """The count of every group over all that :func:`start_group_counts` has written."""
+    written = spark.read.option("recursiveFileLookup", "true").parquet(sink)
+    return written.groupBy(*keys).agg(F.sum("_count").alias("_count"))

@@ -76,7 +76,7 @@ def start_silver_stream(records: DataFrame, lake: Lake, run_ts: datetime, run_id
 
 
 def start_file_quality_stream(records: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    """Streams per-file record counts: one state entry per (file, distinct valid quote), plus one per
+    """Streams per-file record counts: one group per file and distinct valid quote, plus one per
     file for all of its invalid records."""
     typed = with_validity(typed_quotes(records))
     keyed = typed.select("source_file", "valid", *[F.when(F.col("valid"), F.col(c)).alias(c) for c in QUOTE_KEY])
