@@ -9,6 +9,8 @@ the latest landing, ledger and Silver time.
 
 from __future__ import annotations
 
+from quotelake.operators.symbols import BLANKS, PLAIN, VARIANTS
+
 # Raw records typed like the quality rules: strict number, whole number and YYYY-MM-DD parsing.
 TYPED_BRONZE = r"""
 typed AS (
@@ -216,6 +218,17 @@ best AS (
 SELECT symbol, date, price, volume, (SELECT run_ts FROM run) AS processed_at FROM best WHERE rn = 1
 """
 
+# A backfill whose records first take the watchlist's spelling of their symbol.
+_SYMBOL_KEY = f"trim(translate(symbol, '{VARIANTS}', '{PLAIN.replace(chr(39), chr(39) * 2)}'), '{BLANKS}')"
+BACKFILL_BY_SHARE = BACKFILL.replace("WITH ", f"""WITH spellings AS (
+  SELECT {_SYMBOL_KEY} AS key, min(symbol) AS spelling FROM watchlist GROUP BY 1 HAVING count(DISTINCT symbol) = 1
+),
+renamed AS (
+  SELECT q.* REPLACE (CASE WHEN q.symbol IN (SELECT symbol FROM watchlist) THEN q.symbol ELSE coalesce(s.spelling, q.symbol) END AS symbol)
+  FROM (SELECT *, {_SYMBOL_KEY} AS key FROM bronze_quotes) q LEFT JOIN spellings s USING (key)
+),
+""", 1).replace("FROM bronze_quotes\n)", "FROM renamed\n)")
+
 MERGE_ALL_BRONZE = f"""
 WITH {TYPED_BRONZE},
 run AS (SELECT CAST(date_trunc('day', CAST(max(processed_at) AS TIMESTAMP)) + INTERVAL 1 DAY AS TIMESTAMP) AS run_ts FROM silver_quotes),
@@ -666,6 +679,7 @@ def reference_sql() -> dict[str, str]:
         "flatten_payloads": RESPONSE_RECORDS,
         "land_bronze": LANDED_BATCHES,
         "extraction_status": EXTRACTION_REPORT,
+        "unify_symbols": BACKFILL_BY_SHARE,
         "refresh_marts": REFRESHED_MARTS,
         "quote_versions": KNOWN_VALUES,
         "strict_load": STRICT_LOAD_REPORT,

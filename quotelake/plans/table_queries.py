@@ -14,7 +14,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.operators import audits, coverage, files, gold, history, marts, quality, responses, risk, silver
+from quotelake.operators import audits, coverage, files, gold, history, marts, quality, responses, risk, silver, symbols
 from quotelake.plans import gold_build, landing, marts_build, pipeline, silver_load
 from quotelake.schemas import GOLD_COLUMNS, SILVER_COLUMNS, SchemaError, normalized_names
 from quotelake.session import configure, work_folder
@@ -165,6 +165,15 @@ def backfill(spark: SparkSession, folder: str, run_ts: datetime | None = None) -
     return _silver_out(lake.read_silver())
 
 
+def backfill_by_share(spark: SparkSession, folder: str, run_ts: datetime | None = None) -> DataFrame:
+    """Rebuilds Silver from all of Bronze with each ticker in its watchlist spelling; returns the new Silver."""
+    t = _tables(spark, folder)
+    lake = _lake(spark, t, "unified-symbols", seeded=False)
+    bronze = BronzeTable(symbols.unify_symbols(t.bronze_quotes, t.watchlist), t.bronze_files)
+    silver_load.backfill_silver(spark, bronze, lake, run_ts or _run_ts(t))
+    return _silver_out(lake.read_silver())
+
+
 def merge_all_bronze(spark: SparkSession, folder: str, run_ts: datetime | None = None) -> DataFrame:
     """Merges every Bronze record, whatever the ledger says, into the existing Silver."""
     t = _tables(spark, folder)

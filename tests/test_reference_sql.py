@@ -59,6 +59,7 @@ CASES = [
     (q.outdated_loads, ref.OUTDATED_LOADS, False),
     (q.silver_reconciliation, ref.SILVER_RECONCILIATION, False),
     (q.outlying_prices, ref.OUTLYING_PRICES, False),
+    (q.backfill_by_share, ref.BACKFILL_BY_SHARE, False),
     (q.refreshed_marts, ref.REFRESHED_MARTS, False),
     (q.known_values, ref.KNOWN_VALUES, False),
     (q.strict_load_report, ref.STRICT_LOAD_REPORT, False),
