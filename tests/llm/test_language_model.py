@@ -1,6 +1,7 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,43 +10,72 @@ from quotelake.llm.language_model import score_texts
 from tests.llm.samples import ODD, documents
 
 
-def direct(rows, strength=100.0):
-    """Scores token by token from plain dictionaries; even ids are for training."""
+def automaton(texts, order=4, strength=30.0):
+    """Counts of single tokens, and the weight of a token in a state, from plain dictionaries."""
+    one, arcs = Counter(), {}
+    for words in texts:
+        one.update(words)
+        history = (None, *words)
+        for i in range(1, len(history)):
+            for length in range(1, min(order - 1, i) + 1):
+                arcs.setdefault(history[i - length : i], Counter())[history[i]] += 1
+    unknown = (sum(c == 1 for c in one.values()) + 1) / (one.total() + 2)
+
+    def weight(state, word):
+        if not state:
+            return (1 - unknown) * one[word] / one.total() if one[word] else unknown
+        if state not in arcs:
+            return weight(state[1:], word)
+        return (arcs[state][word] + strength * weight(state[1:], word)) / (arcs[state].total() + strength)
+
+    return one, weight
+
+
+def direct(rows, order=4):
+    """Walks every text token by token; even ids are for training."""
     texts = {d: [*(t or "").encode().lower().split(), None] for d, t, *_ in rows}
-    one, two = Counter(), Counter()
+    one, weight = automaton([ws for d, ws in texts.items() if d % 2 == 0], order)
+    n, v, scores = one.total(), len(one), {}
     for d, words in texts.items():
-        if d % 2 == 0:
-            one.update(words)
-            two.update(zip([None, *words], words))
-    n, v, unknown = one.total(), len(one), (sum(c == 1 for c in one.values()) + 1) / (one.total() + 2)
-    alone = lambda w: (1 - unknown) * one[w] / n if one[w] else unknown
-    return {
-        d: (len(ws), sum(one[w] > 0 for w in ws), n, sum(math.log10((one[w] + 1) / (n + v + 1)) for w in ws),
-            sum(math.log10((two[h, w] + strength * alone(w)) / (one[h] + strength)) for h, w in zip([None, *ws], ws)))
-        for d, ws in texts.items()
-    }
-
-
-@pytest.mark.parametrize("chunk", [2048, 3])
-def test_scores_match_direct_counting(spark, monkeypatch, chunk):
-    monkeypatch.setattr(language_model, "CHUNK_DOCUMENTS", chunk)
+        state, score = (None,), 0.0
+        for word in words:
+            score += math.log10(weight(state, word))
+            state = (*state, word)[-(order - 1) :]
+        scores[d] = len(words), sum(one[w] > 0 for w in words), n, sum(math.log10((one[w] + 1) / (n + v + 1)) for w in words), score
+    return scores
+
+
+@pytest.mark.parametrize(("chunk", "order"), [(4 << 20, 3), (40, 3), (200, 2), (200, 5)])
+def test_scores_match_a_walk_through_dictionaries(spark, monkeypatch, chunk, order):
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", chunk)
     rows = [(i, t) for i, (_, t, *_) in enumerate(ODD)] + [(i, f"one two three {i % 5} the End the") for i in range(20, 60)]
-    got = {r.doc_id: tuple(r)[1:] for r in score_texts(documents(spark, rows), F.col("doc_id") % 2 == 0).collect()}
-    want = direct(rows)
+    got = {r.doc_id: tuple(r)[1:] for r in score_texts(documents(spark, rows), F.col("doc_id") % 2 == 0, order=order).collect()}
+    want = direct(rows, order)
     assert got.keys() == want.keys()
     for doc in want:
         assert got[doc] == pytest.approx(want[doc])
 
 
-def test_probabilities_of_all_next_words_add_up(spark):
-    # Words a, b and the end are known; "zz" stands for all unknown words.
-    train = [(0, "a b a a b")]
-    after_a = [(1, "a"), (3, "a a"), (5, "a b"), (7, "a zz")]
-    texts = score_texts(documents(spark, train + after_a + [(9, "")]), F.col("doc_id") == 0)
-    assert all(r.score < 0 for r in texts.collect())
-    want = direct(train + after_a + [(9, "")])
-    steps = [want[1][4]]  # a, then the end
-    assert steps[0] == pytest.approx(next(r.score for r in texts.collect() if r.doc_id == 1))
+def test_weights_of_all_next_tokens_add_up():
+    one, weight = automaton([["a", "b", "a", "b", "c", None], ["b", None]])
+    for state in [(None,), ("a",), ("a", "b"), ("c", "a"), ("zz", "zz")]:
+        assert sum(weight(state, w) for w in [*one, "unknown"]) == pytest.approx(1)
+
+
+def test_counts_beyond_32_bits_add_up():
+    keys = np.array([3, 5, 3], np.uint64)
+    distinct, total, _ = language_model._totals(keys, np.array([3 << 40, 1, 3 << 40], np.uint64))
+    assert distinct.tolist() == [3, 5] and total.tolist() == [6 << 40, 1]
+    assert language_model._unpacked(language_model._packed(total)).tolist() == total.tolist()
+
+
+def test_repeated_documents_stand_out(spark):
+    # Made-up texts of the same words in different order; two of them occur twice.
+    order = np.random.default_rng(5)
+    texts = [" ".join(f"w{x}" for x in order.permutation(60)) for _ in range(40)]
+    rows = list(enumerate([*texts, texts[7], texts[8]]))
+    scores = {r.doc_id: r.score for r in score_texts(documents(spark, rows), F.lit(True)).collect()}
+    assert set(sorted(scores, key=scores.get)[-4:]) == {7, 8, 40, 41}
 
 
 def test_empty_table_and_no_training_rows(spark):
