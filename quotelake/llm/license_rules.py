@@ -52,6 +52,8 @@ NAMED = [
     ("python", "python software", "python software foundation licen[sc]e", ["2"]),
     ("cecill", "cecill", "cecill(?: free software)?(?: licen[sc]e)?", ["1 0", "1 1", "2 0", "2 1"]),
 ]
+#: Identifiers after "SPDX-License-Identifier:" that no other rule knows without the word "license".
+SPDX = ["mit", "isc", "zlib", "unlicense", "wtfpl"]
 #: Single signatures: label, keyword, pattern, certainty.
 SINGLE = [
     ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy", 1.0),
@@ -75,6 +77,7 @@ SINGLE = [
     ("wtfpl", "public license", "do what the f\\S+ you want to public license", 1.0),
     ("wtfpl", "wtfpl", "wtfpl", 0.9),
     ("cc0", "cc0", "cc0(?: 1 0)?(?: universal)?", 1.0),
+    ("cc0", "creativecommons", "creativecommons org publicdomain zero(?: 1 0)?", 1.0),
     ("cc0", "creative commons", "creative commons (?:cc0|zero|public domain dedication)(?: 1 0)?(?: universal)?", 1.0),
     ("public-domain", "public domain", "(?:dedicated|released|placed) (?:in )?(?:to|into|in) the public domain", 0.9),
     ("public-domain", "public domain", "(?:is|are) (?:now )?in the public domain", 0.8),
@@ -93,7 +96,8 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 
 def signature_rules() -> list[Rule]:
     """All rules, the most specific first: numbered versions, then names, then single signatures."""
-    numbered, named = [], []
+    numbered, named = [Rule(name, "spdx", f"spdx license identifier {name}", 1.0) for name in SPDX], []
+    published = "(?: as published by the free software foundation)?(?: either)?"
     for short, label, long in CC_KINDS:
         for version in CC_VERSIONS:
             numbered.append(Rule(f"{label}-{version.replace(' ', '.')}", "cc", f"cc {short} {version}", 1.0))
@@ -101,6 +105,8 @@ def signature_rules() -> list[Rule]:
                 f"{label}-{version.replace(' ', '.')}", "creative commons",
                 f"creative commons {long}(?: (?:un|inter)[a-z]+)?(?: licen[sc]e)?(?: version)? {version}", 1.0,
             ))
+            numbered.append(Rule(f"{label}-{version.replace(' ', '.')}", "creativecommons", f"creativecommons org licen[sc]es {short} {version}", 1.0))
+        named.append(Rule(label, "creativecommons", f"creativecommons org licen[sc]es {short}", 0.9))
         named.append(Rule(label, "cc", f"cc {short}", 0.9))
         named.append(Rule(label, "creative commons", f"creative commons {long}", 0.9))
     for short, before in GNU_KINDS:
@@ -108,9 +114,9 @@ def signature_rules() -> list[Rule]:
         for version in GNU_VERSIONS:
             exact = f"{version}(?: 0)?"
             label = f"{short}-{version.replace(' ', '.')}"
-            numbered.append(Rule(f"{label}-or-later", "general public", f"{long}(?: version| v)? {exact} or(?: at your option)?(?: any)? later(?: version)?", 1.0))
+            numbered.append(Rule(f"{label}-or-later", "general public", f"{long}{published}(?: version| v)? {exact}(?: of the licen[sc]e)? or(?: at your option)?(?: any)? later(?: version)?", 1.0))
             numbered.append(Rule(f"{label}-or-later", short, f"{short}(?: version| v)? ?v?{exact} or later", 1.0))
-            numbered.append(Rule(label, "general public", f"{long}(?: as published by the free software foundation)?(?: either)?(?: version| v)? {exact}", 1.0))
+            numbered.append(Rule(label, "general public", f"{long}{published}(?: version| v)? {exact}", 1.0))
             numbered.append(Rule(label, short, f"{short}(?: version| v)? ?v?{exact}(?: only)?", 1.0))
         named.append(Rule(short, "general public", long, 0.9))
         named.append(Rule(short, short, f"(?:gnu )?{short}(?: licen[sc]e)?", 0.8))

@@ -1,8 +1,8 @@
 """Licence statements in texts, found by ordered signature rules with built-in functions only.
 
 A document is searched when it has one of the rules' keywords, and a rule is tried when its own
-keyword occurs. Of overlapping detections, one that lies inside a detection of higher priority, or
-inside a longer one of the same rule group, is suppressed.
+keyword occurs. A detection that lies inside a longer one is suppressed, and of detections of the
+same words only that of the highest priority stays.
 """
 
 from __future__ import annotations
@@ -18,6 +18,12 @@ from quotelake.llm.license_rules import PHRASES, Rule, signature_rules
 #: Runs of ASCII characters that are neither letters nor digits.
 GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+#: Marks around a match; reduced texts have no control characters.
+OPEN, CLOSE = "\x01", "\x02"
+DETECTION = "struct<first:int,last:int,priority:int,label:string,certainty:double>"
+#: Detections that are gathered before they are set aside.
+BLOCK = 256
+
 
 def _blanks(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
@@ -25,23 +31,34 @@ def _blanks(text: Column) -> Column:
 
 def _places(text: Column, pattern: Column) -> Column:
     """First and last word of every match, as an array of structs."""
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    # Before a match stand the pieces between earlier matches and the matches themselves.
-    steps = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), found, lambda gap, match: F.struct(
-        _blanks(gap).alias("gap"), _blanks(match).alias("match")
-    ))
-    place = "array<struct<first:int,last:int>>"
-    walked = F.aggregate(
-        steps,
-        F.struct(F.lit(-1).alias("at"), F.array().cast(place).alias("places")),
-        lambda done, step: F.struct(
-            (done["at"] + step["gap"] + step["match"]).alias("at"),
-            F.concat(done["places"], F.array(F.struct(
-                (done["at"] + step["gap"]).alias("first"), (done["at"] + step["gap"] + step["match"]).alias("last")
-            ))).cast(place).alias("places"),
-        ),
-    )
-    return walked["places"]
+    marked = F.regexp_replace(text, pattern, F.lit(f"{OPEN}$0{CLOSE}"))
+    words = F.when(F.contains(marked, F.lit(OPEN)), F.split(marked, " ")).otherwise(F.array().cast("array<string>"))
+    # Every text begins with a blank, so its words count from 1 here.
+    firsts = F.array_compact(F.transform(words, lambda word, i: F.when(F.startswith(word, F.lit(OPEN)), i - 1)))
+    lasts = F.array_compact(F.transform(words, lambda word, i: F.when(F.endswith(word, F.lit(CLOSE)), i - 1)))
+    return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("first"), last.alias("last")))
+
+
+def _outermost(detections: Column) -> Column:
+    """The detections that no better one contains, found in one sweep from the first word to the last.
+
+    Of detections that start together the longest comes first, so one that ends no later than any
+    before it lies inside that one. Kept ones are gathered in blocks, as adding to an array copies it.
+    """
+    ordered = F.array_sort(F.transform(detections, lambda d: F.struct(d["first"].alias("first"), (-d["last"]).alias("back"), d["priority"].alias("priority"), d.alias("found"))))
+    none = F.array().cast(f"array<{DETECTION}>")
+
+    def step(done: Column, d: Column) -> Column:
+        full = F.size(done["block"]) >= BLOCK
+        kept = F.struct(
+            (-d["back"]).alias("reach"),
+            F.when(full, F.array(d["found"])).otherwise(F.array_append(done["block"], d["found"])).alias("block"),
+            F.when(full, F.array_append(done["blocks"], done["block"])).otherwise(done["blocks"]).alias("blocks"),
+        )
+        return F.when(-d["back"] > done["reach"], kept).otherwise(done)
+
+    start = F.struct(F.lit(-1).alias("reach"), none.alias("block"), F.array().cast(f"array<array<{DETECTION}>>").alias("blocks"))
+    return F.aggregate(ordered, start, step, lambda done: F.flatten(F.array_append(done["blocks"], done["block"])))
 
 
 def _detections(text: Column, rules: list[Rule]) -> Column:
@@ -84,7 +101,4 @@ def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None, phrases: dic
     found = gated.select(
         "doc_id", "n_words", _detections(F.col("searched"), counted).alias("phrases"), _detections(F.col("searched"), rules).alias("every")
     )
-    inside = lambda a, b: (b["first"] <= a["first"]) & (b["last"] >= a["last"])
-    longer = lambda a, b: (b["last"] - b["first"]) > (a["last"] - a["first"])
-    best = F.filter("every", lambda a: ~F.exists("every", lambda b: inside(a, b) & ((b["priority"] < a["priority"]) | longer(a, b))))
-    return found.select("doc_id", "n_words", "phrases", best.alias("detections"))
+    return found.select("doc_id", "n_words", "phrases", _outermost(F.col("every")).alias("detections"))

@@ -1,9 +1,10 @@
+import random
 import re
 
 from pyspark.sql import functions as F
 
 from quotelake.llm.license_rules import PHRASES, signature_rules
-from quotelake.llm.license_scan import scan_licenses
+from quotelake.llm.license_scan import DETECTION, _outermost, scan_licenses
 from tests.llm.samples import ODD, documents
 
 # Made-up notices for the test.
@@ -35,6 +36,27 @@ def test_better_detections_suppress_those_inside_them(spark):
     assert got[23] == ["apache-2.0", "cc-by"] and got[1] == got[24] == []
 
 
+def test_common_notices_have_their_labels(spark):
+    notices = {
+        "// SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: ISC": "isc",
+        "see https://creativecommons.org/licenses/by-sa/3.0/": "cc-by-sa-3.0",
+        "GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.": "gpl-3-or-later",
+        "GNU General Public License as published by the Free Software Foundation, version 2.": "gpl-2",
+    }
+    found = scan_licenses(documents(spark, list(enumerate(notices)))).collect()
+    assert {r.doc_id: [d.label for d in r.detections] for r in found} == {i: [label] for i, label in enumerate(notices.values())}
+
+
+def test_sweep_keeps_what_no_better_detection_contains(spark):
+    choose = random.Random(3)
+    rows = [[(a := choose.randrange(n), a + choose.randrange(6), p, "x", 1.0) for p in range(n)] for n in (0, 1, 5, 40, 900)]
+    frame = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], f"id int, every array<{DETECTION}>")
+    for row in frame.select("id", _outermost(F.col("every")).alias("kept")).collect():
+        every = rows[row.id]
+        inside = lambda a, b: b[0] <= a[0] and a[1] <= b[1] and (b[1] - b[0] > a[1] - a[0] or b[2] < a[2])
+        assert sorted(map(tuple, row.kept)) == sorted(a for a in every if not any(inside(a, b) for b in every))
+
+
 def test_rules_are_many_and_valid():
     rules = signature_rules()
     assert len(rules) > 200 and all(re.compile(r.pattern) for r in rules)
