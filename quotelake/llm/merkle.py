@@ -1,7 +1,8 @@
 """Document fingerprints as Merkle trees over paragraphs and sections.
 
-A text is cut into paragraphs (lines and sentences), and these are gathered into sections that end
-where a paragraph's own hash says so: an edit moves no border outside its surroundings. A leaf is the hash of a paragraph, a
+A text is cut into paragraphs (lines and sentences; very long ones are cut where the hash of a few
+bytes says so), and these are gathered into sections that end where a paragraph's own hash says so:
+an edit moves no border outside its surroundings. A leaf is the hash of a paragraph, a
 section is the hash of its leaves, and the root is the hash of the sections: equal texts have equal
 roots, and where roots differ, equal sections are skipped and only differing ones are opened to find
 the edited paragraphs.
@@ -15,17 +16,21 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.common import input_splits, whole_text
+from quotelake.llm.shingles import spread
 
 #: Hex digits that a fingerprint shows of a leaf and of a section; its root shows all 32.
 LEAF, NODE = 8, 16
-#: A paragraph: a line, or a sentence of it, or as much of one as 300 bytes hold.
-PARAGRAPH = re.compile(rb"(?s).{1,300}?(?:[.!?] +|\n+|\Z)|.{300}")
+#: A line, or a sentence of it; full-width stops need no blank after them.
+SENTENCE = re.compile(rb"(?s).+?(?:[.!?] +|\n+|\xe3\x80\x82|\xef\xbc\x81|\xef\xbc\x9f|\Z)")
+#: Longer sentences are cut into pieces of about this many bytes.
+PIECE = 256
 #: A section ends after a paragraph whose hash is divisible by this.
 SECTION = 8
 
@@ -40,6 +45,30 @@ def _digest(data: bytes) -> bytes:
     return hashlib.blake2b(data, digest_size=16).digest()
 
 
+def _pieces(sentence: bytes) -> Iterator[bytes]:
+    """Cuts a long sentence after every 8 bytes whose hash is divisible by ``PIECE``.
+
+    Monotonous text may have no such place for long; it is cut evenly there.
+    """
+    data = np.frombuffer(sentence, np.uint8).astype(np.uint64)
+    windows = sum(data[i : len(data) - 7 + i] << np.uint64(8 * i) for i in range(8))
+    start = 0
+    for end in [*(np.flatnonzero(spread(windows) % np.uint64(PIECE) == 0) + 8).tolist(), len(sentence)]:
+        step = PIECE if end - start > 8 * PIECE else end - start
+        for at in range(start, end, step or 1):
+            yield sentence[at : min(at + step, end)]
+        start = end
+
+
+def paragraphs(text: bytes) -> Iterator[bytes]:
+    """The text in order, cut into its paragraphs."""
+    for sentence in SENTENCE.findall(text):
+        if len(sentence) > 2 * PIECE:
+            yield from _pieces(sentence)
+        else:
+            yield sentence
+
+
 def fingerprint(text: bytes) -> str:
     """``root:section=leaves;section=leaves``: the tree as text, from the root to the leaves."""
     sections, names, leaves = [], [], []
@@ -49,7 +78,7 @@ def fingerprint(text: bytes) -> str:
         names.append(f"{sections[-1].hex()[:NODE]}={''.join(x.hex()[:LEAF] for x in leaves)}")
         leaves.clear()
 
-    for part in PARAGRAPH.findall(text):
+    for part in paragraphs(text):
         leaves.append(_digest(part))
         if leaves[-1][-1] % SECTION == 0:
             close()

@@ -1,6 +1,7 @@
 import hashlib
+import random
 
-from quotelake.llm.merkle import edited_paragraphs, fingerprint, fingerprints, likeness, splice_test
+from quotelake.llm.merkle import PIECE, edited_paragraphs, fingerprint, fingerprints, likeness, paragraphs, splice_test
 from tests.llm.samples import ODD, documents
 
 SENTENCES = [f"Sentence number {i} says {i * i}. " for i in range(200)]
@@ -14,6 +15,20 @@ def test_differing_branches_locate_an_edit():
     assert 0.98 < likeness(one, other) < 1 and likeness(one, fingerprint(b"Another text.")) == 0
 
 
+def test_edits_in_unspaced_text_stay_local():
+    choose = random.Random(1)
+    for stops in ("", "。"):
+        # Made-up text of random Chinese characters.
+        text = "".join(chr(choose.randrange(0x4E00, 0x9FA0)) + (stops if i % 40 == 39 else "") for i in range(6000))
+        one, other = fingerprint(text.encode()), fingerprint((text[:20] + "新" + text[20:]).encode())
+        assert 1 <= len(edited_paragraphs(one, other)) <= 3 and likeness(one, other) > 0.9
+
+
+def test_paragraphs_join_to_the_text():
+    for text in [b"", b"\n", b"a. b", b"x" * 5000, b"ab" * 3000 + b". " + b"word " * 900, "語。".encode() * 300, bytes(range(256)) * 9]:
+        assert b"".join(paragraphs(text)) == text and all(len(p) <= 8 * PIECE for p in paragraphs(text))
+
+
 def test_equal_texts_have_equal_fingerprints(spark):
     rows = [(i, t) for i, (_, t, *_) in enumerate(ODD)]
     trees = {r.doc_id: r.fingerprint for r in fingerprints(documents(spark, rows)).collect()}
