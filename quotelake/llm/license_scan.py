@@ -8,6 +8,7 @@ same words only that of the highest priority stays.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +21,8 @@ GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 #: Marks around a match; reduced texts have no control characters.
 OPEN, CLOSE = "\x01", "\x02"
-DETECTION = "struct<first:int,last:int,priority:int,label:string,certainty:double>"
-#: Detections that are gathered before they are set aside.
-BLOCK = 256
+#: Detections of a text that are compared with each other directly.
+BLOCK = 32
 
 
 def _blanks(text: Column) -> Column:
@@ -39,26 +39,30 @@ def _places(text: Column, pattern: Column) -> Column:
     return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("first"), last.alias("last")))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _outermost(detections: Column) -> Column:
     """The detections that no better one contains, found in one sweep from the first word to the last.
 
     Of detections that start together the longest comes first, so one that ends no later than any
-    before it lies inside that one. Kept ones are gathered in blocks, as adding to an array copies it.
+    before it lies inside that one. Each is compared with those before it in its block, and with how
+    far all earlier blocks reach.
     """
     ordered = F.array_sort(F.transform(detections, lambda d: F.struct(d["first"].alias("first"), (-d["last"]).alias("back"), d["priority"].alias("priority"), d.alias("found"))))
-    none = F.array().cast(f"array<{DETECTION}>")
-
-    def step(done: Column, d: Column) -> Column:
-        full = F.size(done["block"]) >= BLOCK
-        kept = F.struct(
-            (-d["back"]).alias("reach"),
-            F.when(full, F.array(d["found"])).otherwise(F.array_append(done["block"], d["found"])).alias("block"),
-            F.when(full, F.array_append(done["blocks"], done["block"])).otherwise(done["blocks"]).alias("blocks"),
-        )
-        return F.when(-d["back"] > done["reach"], kept).otherwise(done)
 
-    start = F.struct(F.lit(-1).alias("reach"), none.alias("block"), F.array().cast(f"array<array<{DETECTION}>>").alias("blocks"))
-    return F.aggregate(ordered, start, step, lambda done: F.flatten(F.array_append(done["blocks"], done["block"])))
+    def sweep(blocks: Column) -> Column:
+        ends = F.transform(blocks, lambda block: F.array_min(F.transform(block, lambda d: d["back"])))
+        earlier = _let(ends, lambda ends: F.transform(ends, lambda _, k: F.array_min(F.slice(ends, F.lit(1), k))))
+        return F.flatten(F.zip_with(blocks, earlier, lambda block, back: F.filter(block, lambda d, i: (
+            (back.isNull() | (d["back"] < back)) & ~F.exists(F.slice(block, F.lit(1), i), lambda e: e["back"] <= d["back"])
+        ))))
+
+    last_block = F.floor(F.greatest(F.size(detections) - 1, F.lit(0)) / BLOCK).cast("int")
+    blocks = _let(ordered, lambda every: F.transform(F.sequence(F.lit(0), last_block), lambda k: F.slice(every, k * BLOCK + 1, F.lit(BLOCK))))
+    return F.transform(_let(blocks, sweep), lambda d: d["found"])
 
 
 def _detections(text: Column, rules: list[Rule]) -> Column:

@@ -4,7 +4,7 @@ import re
 from pyspark.sql import functions as F
 
 from quotelake.llm.license_rules import PHRASES, signature_rules
-from quotelake.llm.license_scan import DETECTION, _outermost, scan_licenses
+from quotelake.llm.license_scan import _outermost, scan_licenses
 from tests.llm.samples import ODD, documents
 
 # Made-up notices for the test.
@@ -50,7 +50,7 @@ def test_common_notices_have_their_labels(spark):
 def test_sweep_keeps_what_no_better_detection_contains(spark):
     choose = random.Random(3)
     rows = [[(a := choose.randrange(n), a + choose.randrange(6), p, "x", 1.0) for p in range(n)] for n in (0, 1, 5, 40, 900)]
-    frame = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], f"id int, every array<{DETECTION}>")
+    frame = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "id int, every array<struct<first:int,last:int,priority:int,label:string,certainty:double>>")
     for row in frame.select("id", _outermost(F.col("every")).alias("kept")).collect():
         every = rows[row.id]
         inside = lambda a, b: b[0] <= a[0] and a[1] <= b[1] and (b[1] - b[0] > a[1] - a[0] or b[2] < a[2])
