@@ -27,9 +27,11 @@ from quotelake.llm.common import input_splits, stored, whole_text
 from quotelake.llm.shingles import BASE, spread, word_hashes
 
 #: Bytes of text that are scored together; a longer text is a chunk of its own.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 ONE = np.uint64(1)
 END = ONE
+#: Ranges of keys for each split of the input; a task holds one range at a time.
+RANGES = 4
 #: Keys have 56 bits, so that a table of 10^13 runs of words answers one unseen run in 7,000 wrongly.
 KEY_BITS = 56
 KEY = np.uint64((1 << KEY_BITS) - 1)
@@ -38,12 +40,15 @@ SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_scor
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """64-bit values byte place by byte place: high bytes of sorted keys and of counts compress well."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit values, compressed byte place by byte place, as the high bytes of small values are all 0."""
+    places = values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(places, "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+    size = int.from_bytes(data[:8], "little")
+    places = pa.decompress(data[8:], 8 * size, "zstd", asbytes=True)
+    return np.frombuffer(places, np.uint8).reshape(8, size).T.copy().view("<u8").ravel()
 
 
 def _runs(texts: list[bytes], order: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
@@ -98,7 +103,7 @@ def score_texts(docs: DataFrame, learn: Column, *, order: int = 4, strength: flo
     alone. A null ``learn`` is false. ``docs`` must give the same rows in the same order when read
     twice, as a stored table does.
     """
-    ranges = input_splits(docs)
+    ranges = RANGES * input_splits(docs)
     texts = docs.select(whole_text().cast("binary").alias("text"), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"))
 
     def ask(chunk: int, texts: list[bytes], learnt: list[bool]) -> pa.RecordBatch:
@@ -110,7 +115,7 @@ def score_texts(docs: DataFrame, learn: Column, *, order: int = 4, strength: flo
         parts = [slice(a, b) for a, b in zip(first, [*first[1:], len(where)])]
         return pa.RecordBatch.from_arrays(
             [pa.array([chunk] * len(found), pa.int64()), pa.array(found.astype(np.int32)),
-             pa.array([_packed(distinct[p]) for p in parts]), pa.array([_packed(counts[p]) for p in parts])],
+             pa.array([_packed(np.diff(distinct[p], prepend=np.uint64(0))) for p in parts]), pa.array([_packed(counts[p]) for p in parts])],
             ["chunk", "range", "keys", "counts"],
         )
 
@@ -128,7 +133,7 @@ def score_texts(docs: DataFrame, learn: Column, *, order: int = 4, strength: flo
             yield ask(now, held, learnt)
 
     def answer(table: pa.Table) -> pa.Table:
-        keys = [_unpacked(x.as_py()) for x in table["keys"]]
+        keys = [np.cumsum(_unpacked(x.as_py())) for x in table["keys"]]  # sent as distances
         distinct, total, place = _totals(np.concatenate(keys), np.concatenate([_unpacked(x.as_py()) for x in table["counts"]]))
         ends = np.cumsum([len(k) for k in keys])
         words = total[(distinct & ONE).astype(bool)]
