@@ -14,7 +14,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.operators import audits, coverage, files, gold, history, marts, quality, responses, risk, silver, symbols
+from quotelake.operators import audits, coverage, files, gold, history, marts, quality, responses, risk, silver, symbols, trends
 from quotelake.plans import gold_build, landing, marts_build, pipeline, silver_load
 from quotelake.schemas import GOLD_COLUMNS, SILVER_COLUMNS, SchemaError, normalized_names
 from quotelake.session import configure, work_folder
@@ -415,6 +415,11 @@ def risk_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
     return risk.risk_metrics(_tables(spark, folder).silver_quotes)
 
 
+def trends_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Moving averages, the range of 52 weeks and relative strength of every symbol and day."""
+    return trends.trend_indicators(_tables(spark, folder).silver_quotes)
+
+
 # ------------------------------------------------------------------ streams
 
 
