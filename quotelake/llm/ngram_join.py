@@ -4,9 +4,8 @@ Two sets can only reach the threshold if most of either set's shingles occur els
 pass over all shingles counts, per document, those that do, and sets the other documents aside; a
 second one does the same after copies have been reduced to one. The rest are joined by prefix filtering: shingles are ordered from rare to frequent, and two similar
 documents must share one of their first few. Documents that share such a shingle, directly or
-through others, form a family; the pairs of a family are filtered by length, by the position of
-their first common shingle and by the spread of the remaining ones, and what passes is verified
-once, inside the task that holds the family. Pairs never leave it: a task returns one row per
+through others, form a family; the common shingles of all its pairs are counted together, by whole-array
+arithmetic inside the task that holds the family. Pairs never leave it: a task returns one row per
 document.
 """
 
@@ -29,8 +28,10 @@ BLOCK_DOCUMENTS = 1000
 #: Documents whose shingles travel together in the counting pass.
 CHUNK_DOCUMENTS = 4096  # at most 65536
 CHUNK_SHINGLES = 2_000_000
-#: Slices of the shingle space whose counts bound the overlap of two sets.
-SLICES = 16
+#: Shingles that at most so many documents of a group share are counted pair by pair.
+FEW_HOLDERS = 64
+#: Shingles that a matrix product takes together.
+PRODUCT_COLUMNS = 2048
 
 
 def _binary(array: np.ndarray) -> bytes:
@@ -125,59 +126,58 @@ def shingle_repeats(docs: DataFrame, width: int) -> DataFrame:
     return counted.groupBy("chunk").applyInArrow(add, "doc_id long, n_shingles long, repeated long, class binary")
 
 
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles documents i < j have in common, at place (i, j).
+
+    Pairs are counted one by one for the shingles of few documents, and by a matrix product for the
+    others, so a large group of near copies costs little more than reading it.
+    """
+    flat = np.concatenate(sets)
+    order = np.argsort(flat, kind="stable")
+    flat, owner = flat[order], np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order]
+    starts = np.flatnonzero(np.r_[True, flat[1:] != flat[:-1]])
+    holders = np.diff(np.r_[starts, len(flat)])
+    shingle, holders = np.repeat(np.arange(len(starts)), holders), np.repeat(holders, holders)
+    common = np.zeros((len(sets), len(sets)), np.int32)
+    few = (holders > 1) & (holders <= FEW_HOLDERS)
+    few_shingle, few_owner = shingle[few], owner[few]
+    at = np.arange(len(few_owner))
+    for step in range(1, FEW_HOLDERS):
+        at = at[at < len(few_owner) - step]
+        at = at[few_shingle[at] == few_shingle[at + step]]
+        if not len(at):
+            break
+        np.add.at(common.reshape(-1), few_owner[at] * len(sets) + few_owner[at + step], 1)
+    column, many = np.unique(shingle[holders > FEW_HOLDERS], return_inverse=True)[1], owner[holders > FEW_HOLDERS]
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, PRODUCT_COLUMNS):
+        lo, hi = np.searchsorted(column, [first, first + PRODUCT_COLUMNS])
+        held = np.zeros((len(sets), PRODUCT_COLUMNS), np.float32)
+        held[many[lo:hi], column[lo:hi] - first] = 1
+        common += (held @ held.T).astype(np.int32)
+    return common
+
+
 def link_family(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Smallest linked id within the group and number of links of each document.
 
-    ``sets`` hold shingles from rare to frequent. With two values in ``side``, only pairs across it
-    are compared. Documents are visited by size, each against the smaller ones.
+    With two values in ``side``, only pairs across it are compared.
     """
-    order = np.lexsort((ids, [len(s) for s in sets]))
-    sizes = np.array([len(sets[i]) for i in order])
-    flat = np.concatenate([sets[i] for i in order])
-    values, dense = np.unique(flat, return_inverse=True)
-    ends = np.cumsum(sizes)
-    own = [dense[e - n : e] for e, n in zip(ends, sizes)]
-    spread = np.stack([np.bincount(x * SLICES // len(values), minlength=SLICES) for x in own])
-    prefix = sizes - -(-sizes * percent // 100) + 1
-    # Postings of the prefixes: for each shingle, the documents that have it there and its position.
-    tokens = np.concatenate([x[:p] for x, p in zip(own, prefix)])
-    holder = np.repeat(np.arange(len(own)), prefix)
-    place = np.arange(len(tokens)) - np.repeat(np.cumsum(prefix) - prefix, prefix)
-    by_token = np.argsort(tokens, kind="stable")
-    tokens, holder, place = tokens[by_token], holder[by_token], place[by_token]
-    side, ids = side[order], ids[order]
-    one_side = len(np.unique(side)) < 2
-    group, links, mark = np.arange(len(ids)), np.zeros(len(ids), np.int64), np.zeros(len(values), bool)
-    for x in range(1, len(ids)):
-        mine = own[x][: prefix[x]]
-        lo, hi = np.searchsorted(tokens, mine), np.searchsorted(tokens, mine, "right")
-        hits = np.concatenate([np.arange(a, b) for a, b in zip(lo, hi)])
-        at_x = np.repeat(np.arange(len(mine)), hi - lo)
-        fits = (holder[hits] < x) & (100 * sizes[holder[hits]] >= percent * sizes[x])
-        if not one_side:
-            fits &= side[holder[hits]] != side[x]
-        other, first = np.unique(holder[hits][fits], return_index=True)
-        if not len(other):
-            continue
-        need = -(-percent * (sizes[other] + sizes[x]) // (100 + percent))
-        after = np.minimum(sizes[other] - place[hits][fits][first], sizes[x] - at_x[fits][first])
-        passed = (after >= need) & (np.minimum(spread[other], spread[x]).sum(1) >= need)
-        other, need = other[passed], need[passed]
-        if not len(other):
-            continue
-        mark[own[x]] = True
-        common = np.array([np.count_nonzero(mark[own[y]]) for y in other])
-        mark[own[x]] = False
-        linked = other[common >= need]
-        if len(linked):
-            links[linked] += 1
-            links[x] += len(linked)
-            joined = np.unique(np.append(group[linked], group[x]))
-            group[np.isin(group, joined)] = joined[0]
-    least = np.full(len(ids), np.iinfo(np.int64).max)
-    np.minimum.at(least, group, ids)
+    order = np.argsort(ids, kind="stable")
+    side, sizes = side[order], np.array([len(sets[i]) for i in order])
+    need = -(-percent * np.add.outer(sizes, sizes) // (100 + percent))
+    linked = np.triu(common_shingles([sets[i] for i in order]) >= need, 1)
+    if len(np.unique(side)) > 1:
+        linked &= side[:, None] != side
+    low, high = np.nonzero(linked)
+    links = np.bincount(low, minlength=len(ids)) + np.bincount(high, minlength=len(ids))
+    before, group = None, np.arange(len(ids))
+    while before is None or (before != group).any():
+        before, group = group, group.copy()
+        np.minimum.at(group, high, before[low])
+        np.minimum.at(group, low, before[high])
+        group = group[group]
     back = np.argsort(order)
-    return least[group][back], links[back]
+    return ids[order][group][back], links[back]
 
 
 def similar_documents(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:

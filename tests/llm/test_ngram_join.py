@@ -1,5 +1,7 @@
 import random
+import time
 
+import numpy as np
 import pytest
 
 from quotelake.llm import ngram_join
@@ -60,3 +62,27 @@ def test_one_document_of_each_group_stays(spark):
     kept = drop_similar_documents(docs)
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5] and kept.columns == docs.columns
     assert similar_documents(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize(("few", "columns"), [(64, 2048), (2, 5)])
+def test_common_shingles_of_all_pairs(monkeypatch, few, columns):
+    monkeypatch.setattr(ngram_join, "FEW_HOLDERS", few)
+    monkeypatch.setattr(ngram_join, "PRODUCT_COLUMNS", columns)
+    rng = np.random.default_rng(2)
+    sets = [np.unique(rng.integers(0, 90, rng.integers(1, 60))).astype(np.int64) for _ in range(80)]
+    common = ngram_join.common_shingles(sets)
+    assert all(common[i, j] == len(np.intersect1d(sets[i], sets[j])) for j in range(80) for i in range(j))
+
+
+def test_comparing_a_large_group_of_near_copies_is_quick():
+    # Made-up near copies: one shingle set, with up to 11 stretches of each replaced.
+    rng, sets = np.random.default_rng(1), []
+    for _ in range(2000):
+        copy = np.arange(400)
+        for at in rng.integers(0, 395, rng.integers(0, 12)):
+            copy[at : at + 5] = rng.integers(10**7, 10**9, 5)
+        sets.append(np.unique(copy)[::-1])
+    began = time.perf_counter()
+    least, links = ngram_join.link_family(np.arange(2000), sets, np.zeros(2000, int), 80)
+    assert time.perf_counter() - began < 4
+    assert links.sum() > 10**6 and least.min() == 0
