@@ -20,13 +20,12 @@ def unify_symbols(records: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Bronze records with each symbol spelt as in the watchlist.
 
     A symbol that is not in the watchlist as written takes the spelling of the one watchlist symbol with
-    the same :func:`symbol_key`. Where there is none, or more than one, it stays. The spellings are found for
-    distinct symbols, so only the symbols to change are joined with the records.
+    the same :func:`symbol_key`. Where there is none, or more than one, it stays. The watchlist is sent to
+    every task, so records stay where they are read, however many of them one symbol has.
     """
     listed = watchlist.select("symbol").distinct()
-    unique = listed.groupBy(symbol_key("symbol").alias("key")).agg(F.min("symbol").alias("spelling"), F.count("*").alias("n")).where("n = 1")
-    changes = (
-        records.select("symbol").distinct().join(listed, "symbol", "left_anti").withColumn("key", symbol_key("symbol"))
-        .join(unique, "key").select("symbol", "spelling")
-    )
-    return records.join(changes, "symbol", "left").withColumn("symbol", F.coalesce("spelling", "symbol")).select(*records.columns)
+    unique = listed.groupBy(symbol_key("symbol").alias("listed_key")).agg(F.min("symbol").alias("spelling"), F.count("*").alias("n"))
+    unique = unique.where("n = 1").select("listed_key", "spelling")
+    # A listed symbol that alone has its key is its own spelling.
+    spelt = records.join(F.broadcast(unique), symbol_key(records["symbol"]) == unique["listed_key"], "left")
+    return spelt.withColumn("symbol", F.coalesce("spelling", "symbol")).select(*records.columns)
