@@ -329,3 +329,18 @@ def test_union_batches_aligns_by_name(spark):
     b = spark.createDataFrame([("y",)], "s string")
     got = {(r.n, r.s) for r in union_batches(a, b).collect()}
     assert got == {(1, "x"), (None, "y")}
+
+
+def test_replayed_rows_are_repeated_over_runs_after_their_last_shuffle(spark):
+    from quotelake.plans.silver_load import rows_after_runs
+
+    versions = spark.createDataFrame(
+        [("A", 1, "m", 0, "old"), ("A", 1, "m", 0, "old"), ("A", 1, "m", 3, "new"), ("B", 1, "m", 2, "b"), ("C", 1, "n", 0, "c")],
+        "symbol string, date int, month string, run int, winner string",
+    )
+    touched = spark.createDataFrame([("m", 1), ("m", 2), ("m", 3), ("m", 4)], "month string, run int")
+    rows = rows_after_runs(versions, touched, 3)
+    got = sorted((r.run, r.symbol, r.winner) for r in rows.collect())
+    assert got == [(1, "A", "old"), (2, "A", "old"), (2, "B", "b"), (3, "A", "new"), (3, "B", "b"), (4, "A", "new"), (4, "B", "b")]
+    above = rows._jdf.queryExecution().optimizedPlan().toString().split("Generate")[0]
+    assert not any(step in above for step in ("Repartition", "Window", "Join"))
