@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from quotelake.operators.quality import grouped_quotes
+from quotelake.operators.silver import choose_incoming
 
 
 def before_and_after_shuffle(group, spark, columns):
@@ -18,3 +19,9 @@ def test_records_are_grouped_after_the_shuffle(spark):
     columns = dict.fromkeys(["source_file", "symbol", "date", "close_text", "volume_text"], "string")
     before, after = before_and_after_shuffle(grouped_quotes, spark, columns)
     assert "Aggregate" in after and "Aggregate" not in before
+
+
+def test_winners_are_chosen_after_the_shuffle(spark):
+    columns = {"source_file": "string", "symbol": "string", "date": "date", "price": "double", "volume": "bigint"}
+    before, after = before_and_after_shuffle(choose_incoming, spark, columns)
+    assert "Aggregate" in after and "Aggregate" not in before and "Sort" not in before
