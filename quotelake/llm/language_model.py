@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from quotelake.llm.common import input_splits, stored, whole_text
 from quotelake.llm.shingles import BASE, spread, word_hashes
 
-#: Bytes of text that are scored together; a longer text is a chunk of its own.
-CHUNK_BYTES = 2 << 20
+#: Bytes of text that are scored together; a longer text is a chunk of its own. A larger chunk asks for fewer runs
+#: twice and has its keys closer together, so less is shuffled; its arrays take dozens of times its size in memory.
+CHUNK_BYTES = 6 << 20
 ONE = np.uint64(1)
 END = ONE
 #: Ranges of keys for each split of the input; a task holds one range at a time.
@@ -35,24 +36,31 @@ RANGES = 4
 #: Keys have 56 bits, so that a table of 10^13 runs of words answers one unseen run in 7,000 wrongly.
 KEY_BITS = 56
 KEY = np.uint64((1 << KEY_BITS) - 1)
+#: Low bytes of the distances between keys that are random, so that compressing them gains nothing.
+RANDOM_BYTES = 4
 
 SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """64-bit values, compressed byte place by byte place, as the high bytes of small values are all 0."""
+def _packed(values: np.ndarray, plain: int = 0) -> bytes:
+    """64-bit values, compressed byte place by byte place, as the high bytes of small values are all 0.
+
+    The lowest ``plain`` places are left as they are: random bytes would spoil the code of the others.
+    """
     places = values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(values).to_bytes(8, "little") + pa.compress(places, "zstd", asbytes=True)
+    cut = plain * len(values)
+    return len(values).to_bytes(8, "little") + places[:cut] + pa.compress(places[cut:], "zstd", asbytes=True)
 
 
-def _unpacked(data: bytes) -> np.ndarray:
+def _unpacked(data: bytes, plain: int = 0) -> np.ndarray:
     size = int.from_bytes(data[:8], "little")
-    places = pa.decompress(data[8:], 8 * size, "zstd", asbytes=True)
+    cut = 8 + plain * size
+    places = data[8:cut] + pa.decompress(data[cut:], (8 - plain) * size, "zstd", asbytes=True)
     return np.frombuffer(places, np.uint8).reshape(8, size).T.copy().view("<u8").ravel()
 
 
-def _runs(texts: list[bytes], order: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """Sizes of the texts in tokens, and per length the places where a run of that length ends, with its keys.
+def _runs(texts: list[bytes], order: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Sizes of the texts in tokens, per length the places where a run of that length ends, and the keys of all these.
 
     A text starts in the state of an ended one. Keys of single tokens are odd, all others even.
     """
@@ -61,14 +69,15 @@ def _runs(texts: list[bytes], order: int) -> tuple[np.ndarray, list[tuple[np.nda
     tokens = (np.concatenate(words) | ONE) & KEY
     starts = np.cumsum(sizes) - sizes
     offset = np.arange(len(tokens)) - np.repeat(starts, sizes)
-    runs, keys = [(np.arange(len(tokens)), tokens)], tokens
+    places, found, keys = [np.arange(len(tokens))], [tokens], tokens
     for length in range(2, order + 1):
         before = np.roll(keys, 1)
         before[starts] = END
         keys = spread(before * BASE + tokens) & KEY & ~ONE
         at = np.flatnonzero(offset >= length - 2)
-        runs.append((at, keys[at]))
-    return sizes, runs
+        places.append(at)
+        found.append(keys[at])
+    return sizes, places, np.concatenate(found)
 
 
 def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,15 +116,19 @@ def score_texts(docs: DataFrame, learn: Column, *, order: int = 4, strength: flo
     texts = docs.select(whole_text().cast("binary").alias("text"), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"))
 
     def ask(chunk: int, texts: list[bytes], learnt: list[bool]) -> pa.RecordBatch:
-        sizes, runs = _runs(texts, order)
+        sizes, places, keys = _runs(texts, order)
         known = np.repeat(np.array(learnt, np.uint64), sizes)
-        distinct, counts, _ = _totals(np.concatenate([k for _, k in runs]), np.concatenate([known[at] for at, _ in runs]))
+        # The lowest bit tells whether the run is learnt, so one plain sort brings equal runs together.
+        keys = keys << ONE | np.concatenate([known[at] for at in places])
+        keys.sort()
+        first = np.flatnonzero(np.diff(keys >> ONE, prepend=~KEY))
+        distinct, counts = keys[first] >> ONE, np.add.reduceat(keys & ONE, first)
         where = (distinct >> np.uint64(KEY_BITS - 32)) * np.uint64(ranges) >> np.uint64(32)
         found, first = np.unique(where, return_index=True)
         parts = [slice(a, b) for a, b in zip(first, [*first[1:], len(where)])]
         return pa.RecordBatch.from_arrays(
             [pa.array([chunk] * len(found), pa.int64()), pa.array(found.astype(np.int32)),
-             pa.array([_packed(np.diff(distinct[p], prepend=np.uint64(0))) for p in parts]), pa.array([_packed(counts[p]) for p in parts])],
+             pa.array([_packed(np.diff(distinct[p], prepend=np.uint64(0)), RANDOM_BYTES) for p in parts]), pa.array([_packed(counts[p]) for p in parts])],
             ["chunk", "range", "keys", "counts"],
         )
 
@@ -133,7 +146,7 @@ def score_texts(docs: DataFrame, learn: Column, *, order: int = 4, strength: flo
             yield ask(now, held, learnt)
 
     def answer(table: pa.Table) -> pa.Table:
-        keys = [np.cumsum(_unpacked(x.as_py())) for x in table["keys"]]  # sent as distances
+        keys = [np.cumsum(_unpacked(x.as_py(), RANDOM_BYTES)) for x in table["keys"]]  # sent as distances
         distinct, total, place = _totals(np.concatenate(keys), np.concatenate([_unpacked(x.as_py()) for x in table["counts"]]))
         ends = np.cumsum([len(k) for k in keys])
         words = total[(distinct & ONE).astype(bool)]
@@ -155,19 +168,19 @@ def score_texts(docs: DataFrame, learn: Column, *, order: int = 4, strength: flo
     unknown = (singles + 1) / (seen + 2)
 
     def traverse(texts: pa.Table, model: pa.Table) -> pa.Table:
-        sizes, runs = _runs([t.as_py() for t in texts["text"]], order)
+        sizes, places, keys = _runs([t.as_py() for t in texts["text"]], order)
         starts = np.cumsum(sizes) - sizes
         # The chunk asked for its keys in order, range by range, so the answers line up with them.
-        keys = np.unique(np.concatenate([k for _, k in runs]))
+        _, place = np.unique(keys, return_inverse=True)
         slices = model["counts"].to_pylist()
         counts = np.concatenate([_unpacked(slices[i]) for i in np.argsort(model["range"].to_numpy())]).astype(float)
-        count = counts[np.searchsorted(keys, runs[0][1])]
+        count, *longer = np.split(counts[place], np.cumsum([len(at) for at in places[:-1]]))
         weight = np.where(count > 0, (1 - unknown) * count / max(seen, 1), unknown)  # arcs of the empty state
         state = np.roll(count, 1)
         state[starts] = count[starts + sizes - 1]  # texts begin where others end
-        for at, own in runs[1:]:
+        for at, own in zip(places[1:], longer):
             followed = np.zeros(len(count))
-            followed[at] = counts[np.searchsorted(keys, own)]
+            followed[at] = own
             # A state that training never saw has a count of 0: its failure arc weighs 1.
             failure = strength / (state + strength)
             weight = followed / (state + strength) + failure * weight

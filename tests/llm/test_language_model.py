@@ -69,6 +69,15 @@ def test_counts_beyond_32_bits_add_up():
     assert language_model._unpacked(language_model._packed(total)).tolist() == total.tolist()
 
 
+def test_distances_between_keys_take_little_more_than_their_random_bits():
+    keys = np.sort(np.random.default_rng(1).integers(0, 1 << 49, 8000, np.uint64))
+    distances = np.diff(keys, prepend=np.uint64(0))
+    packed = language_model._packed(distances, language_model.RANDOM_BYTES)
+    assert language_model._unpacked(packed, language_model.RANDOM_BYTES).tolist() == distances.tolist()
+    entropy = np.log2(np.e * (1 << 49) / 8000) / 8  # of exponentially distributed distances, in bytes
+    assert len(packed) < 1.02 * entropy * 8000
+
+
 def test_repeated_documents_stand_out(spark):
     # Made-up texts of the same words in different order; two of them occur twice.
     order = np.random.default_rng(5)
