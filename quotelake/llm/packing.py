@@ -10,11 +10,12 @@ keeps the reachable fill levels as the bits of one integer, so adding a length i
 from __future__ import annotations
 
 import functools
-import re
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,12 @@ from quotelake.llm.common import whole_text
 
 #: Remainders are packed once this many tokens of them wait; bounds a task's memory.
 BLOCK_TOKENS = 2_000_000
+#: Bytes of text whose words are looked up together; a longer text is looked up alone.
+LOOKUP_BYTES = 4 << 20
+#: Words tokenized in one call.
+CALL_WORDS = 100
 #: Words remembered with their ids before the memory is cleared.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 
 PIECE_SCHEMA = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()),
@@ -32,53 +37,59 @@ PIECE_SCHEMA = pa.schema([
 ])
 
 
-#: Latin letters that lower-casing and normalisation keep as single letters.
-LETTERS = "A-Za-zÀ-ÖØ-öø-įĲ-ɏ"
-#: Runs of letters and of other signs, which the vocabulary's split pattern never joins...
-RUNS = re.compile(f"[{LETTERS}]+|[^{LETTERS}]+")
-#: ...unless a word has contractions, special tokens, combining marks or other scripts.
-OTHER = re.compile(f"[^!-&(-{{}}~{LETTERS}]")
+#: A letter and a sign after it, which the vocabulary's split pattern never joins. The letters are those that
+#: lower-casing and normalisation keep as single ones; the signs are not those of contractions and special tokens.
+LETTER_SIGN = r"([A-Za-zÀ-ÖØ-öø-įĲ-ɏ])([!-&(-@\[-`{}~])"
 
 
 class WordIds(dict):
     """Token ids of text between blanks, as little-endian 32-bit bytes.
 
     The vocabulary's tokens never span white space, so a text's ids are those of its words in turn.
-    Plain words are also split between letters and signs, so that a word is tokenized once however
-    it is punctuated.
+    Signs are parted from the letters before them, so that a word is tokenized once however it is
+    punctuated.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.tokenizer, self.runs = Tokenizer.from_file(path), {}
-
-    def learn(self, runs: list[str]) -> None:
-        """Tokenizes new runs in one call and cuts its ids at their borders."""
-        starts = np.cumsum([0, *(len(w) + 1 for w in runs)])
-        made = self.tokenizer.encode(" ".join(runs), add_special_tokens=False)
-        where = np.array([start for start, _ in made.offsets], np.int64)
-        cuts = (np.searchsorted(where, starts) * 4).tolist()
-        ids = np.array(made.ids, "<u4").tobytes()
-        self.runs.update(zip(runs, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
-
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self]
-        if new:
-            if len(self) + len(new) > REMEMBERED_WORDS:
-                self.clear()
-                new = list(set(words))
-            parts = [[w] if OTHER.search(w) else RUNS.findall(w) for w in new]
-            unknown = {r for p in parts for r in p if r not in self.runs}
-            if len(self.runs) + len(unknown) > 2 * REMEMBERED_WORDS:
-                self.runs.clear()
-                unknown = {r for p in parts for r in p}
-            if unknown:
-                self.learn(list(unknown))
-            self.update((w, b"".join([self.runs[r] for r in p])) for w, p in zip(new, parts))
-        return b"".join(map(self.__getitem__, words))
+        self.tokenizer = Tokenizer.from_file(path)
+
+    def learn(self, words: list[str]) -> None:
+        """Tokenizes new words together and cuts the ids at their borders."""
+        for at in range(0, len(words), CALL_WORDS):
+            some = words[at : at + CALL_WORDS]
+            starts = np.cumsum([0, *(len(w) + 1 for w in some)])
+            made = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            where = np.array([start for start, _ in made.offsets], np.int64)
+            cuts = (np.searchsorted(where, starts) * 4).tolist()
+            ids = np.array(made.ids, "<u4").tobytes()
+            self.update(zip(some, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; a word is looked up once for all texts."""
+        parted = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), LETTER_SIGN, r"\1 \2")
+        split = pc.split_pattern(parted, " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in words if w not in self]
+        if len(self) + len(new) > REMEMBERED_WORDS:
+            self.clear()
+            new = words
+        self.learn(new)
+        ids = [self[w] for w in words]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts = np.cumsum(sizes) - sizes
+        # Where the ids of each word of the texts stand among those of the distinct words.
+        code = coded.indices.to_numpy()
+        size = sizes[code]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        place = np.repeat(starts[code] - ends[:-1], size) + np.arange(ends[-1])
+        made = np.frombuffer(b"".join(ids), "<u4")[place].tobytes()
+        borders = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
+        cuts = (ends[borders] * 4).tolist()
+        return [made[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 @functools.lru_cache(maxsize=1)
@@ -207,6 +218,17 @@ class Packer:
         return made
 
 
+def lookups(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cuts a batch with the texts as second column where ``LOOKUP_BYTES`` of them are reached."""
+    ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy().astype(np.int64))
+    at = 0
+    while at < len(ends):
+        before = ends[at - 1] if at else 0
+        end = max(at + 1, int(np.searchsorted(ends, before + LOOKUP_BYTES, "right")))
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, *, window: int = 2048, end_id: int = 1) -> DataFrame:
     """Packs all documents into sequences of at most ``window`` tokens; one row per placed piece.
 
@@ -225,9 +247,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, *, window: int = 2048,
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_ids(tokenizer_file)
         packer = Packer(window, TaskContext.get().partitionId() << 36)
-        for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                packer.add(doc, words.encode(text.as_py()) + end)
+        for batch in itertools.chain.from_iterable(map(lookups, batches)):
+            for doc, ids in zip(batch.column(0).to_pylist(), words.encode(batch.column(1))):
+                packer.add(doc, ids + end)
                 if packer.waiting >= BLOCK_TOKENS:
                     packer.pack(last=False)
                 if packer.bytes >= 8 << 20:

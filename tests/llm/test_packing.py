@@ -3,9 +3,10 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from quotelake.llm.packing import fullest, pack_documents, plan_bins
+from quotelake.llm.packing import WordIds, fullest, pack_documents, plan_bins
 from quotelake.llm.queries import vocabulary_file
 from tests.llm.samples import ODD, documents
 
@@ -55,6 +56,18 @@ def test_sequences_give_back_every_document(spark):
             assert len(got) == 2 * len(want)
 
 
+@needs_vocabulary
+def test_a_word_is_tokenized_once_for_all_texts(monkeypatch):
+    words = WordIds(vocabulary_file())
+    learnt, learn = [], words.learn
+    monkeypatch.setattr(words, "learn", lambda new: (learnt.extend(new), learn(new)))
+    texts = ["Some words, some WORDS.", "words! (some) x=<y don't", "", "İ, a≮ b,̀ é1st don't."]
+    for _ in range(2):
+        ids = words.encode(pa.array(texts))
+        assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [words.tokenizer.encode(t).ids for t in texts]
+    assert len(learnt) == len(set(learnt)) and "words" in learnt and "words," not in learnt
+
+
 @needs_vocabulary
 def test_empty_table(spark):
     assert pack_documents(documents(spark, []), vocabulary_file()).count() == 0
